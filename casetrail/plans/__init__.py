@@ -1 +1 @@
-"""Composed jobs: the lazy track pipeline, the daily jobs with dated storage, and the query catalogue."""
+"""Composed jobs: the lazy track plan, the daily jobs with dated storage, and the query catalogue."""

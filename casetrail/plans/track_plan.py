@@ -1,4 +1,4 @@
-"""The track pipeline as one lazy chain of DataFrames.
+"""The track job as one lazy chain of DataFrames.
 
 ``TrackPlan`` wires the operators together in job order; each attribute is a
 DataFrame computed on first use. The daily job swaps in materialised stage
