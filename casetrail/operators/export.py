@@ -164,3 +164,24 @@ def export_name_collisions(device: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_devices"),
         F.array_sort(F.collect_list("id")).alias("device_ids"),
     ).where(F.col("n_devices") >= 2)
+
+
+def grown_cases(summary: DataFrame, etl_meta: DataFrame) -> DataFrame:
+    """Cases of ``summary`` that are the last loaded case of their device and now end later."""
+    last = etl_meta.select(F.col("device_id").alias("_d"), F.col("last_case_id").alias("_c"),
+                           F.col("last_end_ts").alias("_end"))
+    cond = (summary["device_id"] == last["_d"]) & (summary["case_id"] == last["_c"]) & (summary["end_ts"] > last["_end"])
+    return summary.join(last, cond, "left_semi")
+
+
+def open_case_reexport(points: DataFrame, summary: DataFrame, device: DataFrame, etl_meta: DataFrame,
+                       tz: str = "UTC") -> DataFrame:
+    """Records of cases that were still open at an earlier run and have grown since.
+
+    A case that was the last loaded case of its device in ``etl_meta`` and
+    whose joined packets now reach past its stored end is rebuilt from all of
+    its packets in ``points`` and exported again, regardless of the ledger.
+    Pair it with the per-device load so the whole case is reloaded.
+    """
+    names = export_names(grown_cases(summary, etl_meta), device, tz)
+    return case_records(points, names.select("device_id", "case_id", "start_stamp", "path"))

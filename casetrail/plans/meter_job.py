@@ -32,15 +32,10 @@ class MeterJob:
         store, t = self.store, self.tables
         prior = store.newest_before("meter_meta", ds)
         meta = t.meter_meta if prior is None else prior
-        store.write("device_snapshot", t.device.select("id", "name"), ds)
-        store.write("dictionary_snapshot", t.dictionary.select("key", "key_id"), ds)
-        device = store.read("device_snapshot", ds)
-        dictionary = store.read("dictionary_snapshot", ds)
-        store.write("raw_meter", incremental.raw_meter_load(t.ts_kv, dictionary, meta, self.default_mark), ds)
-        raw = store.read("raw_meter", ds)
-        store.write("meter_summary", meters.meter_device_summary(raw), ds)
-        summary = store.read("meter_summary", ds)
+        device = store.write_read("device_snapshot", t.device.select("id", "name"), ds)
+        dictionary = store.write_read("dictionary_snapshot", t.dictionary.select("key", "key_id"), ds)
+        raw = store.write_read("raw_meter", incremental.raw_meter_load(t.ts_kv, dictionary, meta, self.default_mark), ds)
+        summary = store.write_read("meter_summary", meters.meter_device_summary(raw), ds)
         fresh = state.refresh_meter_meta(meta, summary, device)
         check_unique_key(fresh, "meter_meta")
-        store.write("meter_meta", fresh, ds)
-        return store.read("meter_meta", ds)
+        return store.write_read("meter_meta", fresh, ds)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def session_storage_root(spark: SparkSession) -> str:
@@ -50,25 +51,37 @@ class DatedStore:
             .parquet(self.path(name))
         )
 
-    def read_all(self, name: str) -> DataFrame | None:
-        """All partitions of ``name`` (with ``ds``), or None when it was never written."""
+    def write_read(self, name: str, frame: DataFrame, ds: str) -> DataFrame:
+        """Write ``frame`` as the ``ds`` partition of ``name`` and return the written rows."""
+        self.write(name, frame, ds)
+        return self.read(name, ds, frame.schema)
+
+    def read_all(self, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """All partitions of ``name`` (with ``ds``), or None when it was never written.
+
+        With ``schema`` (the columns written, without ``ds``) a table that
+        holds no rows reads as empty.
+        """
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(StructType(list(schema.fields) + [StructField("ds", StringType(), True)]))
         try:
-            return self.spark.read.parquet(self.path(name))
+            return reader.parquet(self.path(name))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
 
-    def read(self, name: str, ds: str) -> DataFrame:
+    def read(self, name: str, ds: str, schema: StructType | None = None) -> DataFrame:
         """The ``ds`` partition of ``name`` without the ``ds`` column."""
-        frame = self.read_all(name)
+        frame = self.read_all(name, schema)
         if frame is None:
             raise FileNotFoundError(self.path(name))
         return frame.where(F.col("ds") == F.lit(ds)).drop("ds")
 
-    def newest_before(self, name: str, ds: str) -> DataFrame | None:
-        """The newest partition of ``name`` with a date before ``ds``, or None."""
-        frame = self.read_all(name)
+    def newest_before(self, name: str, ds: str, schema: StructType | None = None) -> DataFrame | None:
+        """The newest partition of ``name`` with a date before ``ds`` that holds rows, or None."""
+        frame = self.read_all(name, schema)
         if frame is None:
             return None
         newest = frame.where(F.col("ds") < F.lit(ds)).agg(F.max("ds")).first()[0]
@@ -76,9 +89,9 @@ class DatedStore:
             return None
         return frame.where(F.col("ds") == F.lit(newest)).drop("ds")
 
-    def before(self, name: str, ds: str) -> DataFrame | None:
+    def before(self, name: str, ds: str, schema: StructType | None = None) -> DataFrame | None:
         """All partitions of ``name`` dated before ``ds`` (``ds`` column kept), or None."""
-        frame = self.read_all(name)
+        frame = self.read_all(name, schema)
         return None if frame is None else frame.where(F.col("ds") < F.lit(ds))
 
     def finished_stages(self, ds: str) -> set[str]:
