@@ -87,33 +87,53 @@ def _track_element(packets: Column) -> Column:
     )
 
 
-def case_records(points: DataFrame, export_cases: DataFrame) -> DataFrame:
-    """One nested record per case of ``export_cases`` (device_id, case_id, start_stamp, path).
+def case_key(frame: DataFrame) -> DataFrame:
+    """``frame`` plus ``_ck`` = struct(case_id): a join key under which NULL case ids match each other.
 
-    ``points`` are the joined packets (points_in_cases). A case whose groups
-    are all dropped gets empty arrays.
+    Joining and grouping on (device_id, _ck) instead of a null-safe condition
+    keeps the key a plain column, so one hash partitioning on it serves the
+    joins and aggregates of the export without further shuffles.
     """
-    targets = export_cases.select(
-        F.col("device_id").alias("_d"), F.col("case_id").alias("_c"), "start_stamp", "path"
-    )
-    matched = points.join(
-        targets, (points["device_id"] == targets["_d"]) & points["case_id"].eqNullSafe(targets["_c"]), "inner"
-    ).select("device_id", "case_id", "start_stamp", "path", *TRACK_ATTRIBUTES, "ts", "val")
-    groups = matched.groupBy("device_id", "case_id", "start_stamp", "path", *TRACK_ATTRIBUTES).agg(
-        sorted_packets().alias("_p")
-    )
+    return frame.withColumn("_ck", F.struct("case_id"))
+
+
+def export_points(points: DataFrame, export_cases: DataFrame) -> DataFrame:
+    """Packets of the cases being exported, hash-partitioned by (device_id, _ck)."""
+    keyed = case_key(points).repartition("device_id", "_ck")
+    targets = case_key(export_cases).select(F.col("device_id").alias("_d"), F.col("_ck").alias("_tk"))
+    return keyed.join(targets, (keyed["device_id"] == targets["_d"]) & (keyed["_ck"] == targets["_tk"]), "left_semi")
+
+
+def track_groups(points: DataFrame) -> DataFrame:
+    """Per (case, track) of keyed points: the sorted (ts, val) packets as ``_p``."""
+    return points.groupBy("device_id", "_ck", *TRACK_ATTRIBUTES).agg(sorted_packets().alias("_p"))
+
+
+def case_records_from_groups(groups: DataFrame, export_cases: DataFrame) -> DataFrame:
+    """Records from :func:`track_groups` output and the cases' start stamps and paths."""
     keyed = groups.select(
-        "device_id", "case_id", "start_stamp", "path",
+        "device_id", "_ck",
         F.when(usable(F.transform("_p", lambda p: p["val"])),
                F.struct(F.struct(*TRACK_ATTRIBUTES).alias("k"), _track_element(F.col("_p")).alias("e")))
         .alias("_kept"),
     )
-    per_case = keyed.groupBy("device_id", "case_id", "start_stamp", "path").agg(
-        F.array_sort(F.collect_list("_kept")).alias("_tracks")
-    )
+    per_case = keyed.groupBy("device_id", "_ck").agg(F.array_sort(F.collect_list("_kept")).alias("_tracks"))
+    names = case_key(export_cases).select(F.col("device_id").alias("_d"), F.col("_ck").alias("_tk"),
+                                          "start_stamp", "path")
+    named = per_case.join(names, (per_case["device_id"] == names["_d"]) & (per_case["_ck"] == names["_tk"]))
     tracks = F.transform("_tracks", lambda t: t["e"])
     tag = F.transform("_tracks", lambda t: F.struct(F.lit("").alias("key"), F.lit("").alias("value")))
-    return per_case.select("device_id", "case_id", "start_stamp", "path", tag.alias("tag"), tracks.alias("track"))
+    return named.select("device_id", F.col("_ck.case_id").alias("case_id"), "start_stamp", "path",
+                        tag.alias("tag"), tracks.alias("track"))
+
+
+def case_records(points: DataFrame, export_cases: DataFrame) -> DataFrame:
+    """One nested record per case of ``export_cases`` (device_id, case_id, start_stamp, path).
+
+    ``points`` are the joined packets (points_in_cases). A case whose groups
+    are all dropped gets empty arrays.
+    """
+    return case_records_from_groups(track_groups(export_points(points, export_cases)), export_cases)
 
 
 def case_record_export(points: DataFrame, summary: DataFrame, device: DataFrame, uploaded: DataFrame,

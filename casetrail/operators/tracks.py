@@ -30,9 +30,10 @@ def explode_tracks(raw_tracks: DataFrame) -> DataFrame:
     from packet seconds) and val (ARRAY<DOUBLE>). Packets without a numeric ts
     are left out; tracks with empty, null or absent data give no rows.
     """
-    tracks = raw_tracks.where(is_json_array(F.col("track_data"))).select(
-        "device_id", F.explode(parse_message(F.col("track_data"))).alias("t")
-    )
+    # The array check sits inside the generator rather than in a filter, so it
+    # runs after any repartition of the input instead of being pushed below it.
+    text = F.col("track_data")
+    tracks = raw_tracks.select("device_id", F.explode(F.when(is_json_array(text), parse_message(text))).alias("t"))
     packets = tracks.select(
         "device_id", *[F.col(f"t.{a}").alias(a) for a in TRACK_ATTRIBUTES],
         F.explode(F.col("t.data")).alias("p"),

@@ -226,7 +226,7 @@ def track_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 
 def track_group_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return arrays.track_group_quarantine(arrays.track_arrays_per_case(plan(spark, root).points))
+    return arrays.track_group_quarantine_from_points(plan(spark, root).points)
 
 
 def newest_case_request(summary: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Every table is a Parquet dataset partitioned by the run date ``ds``
 (``yyyyMMdd``). Writing replaces only the partition of that date (dynamic
 partition overwrite), so a rerun of a date is idempotent and other dates are
-never touched. Stage completion is recorded in a small ``_stages`` table so
-that an interrupted run can resume after its last finished stage.
+never touched. Stage completion is recorded as empty marker files under
+``_stages/ds=<ds>/attempt=<n>/`` so that an interrupted run can resume after
+its last finished stage; a fresh run of a date opens a new attempt.
 """
 
 from __future__ import annotations
@@ -27,10 +28,6 @@ def session_storage_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-STARTED = "_started"
-"""Stage marker written when a run of a date starts from scratch."""
-
-
 class DatedStore:
     """Parquet tables partitioned by ``ds`` below ``root``."""
 
@@ -94,18 +91,39 @@ class DatedStore:
         frame = self.read_all(name, schema)
         return None if frame is None else frame.where(F.col("ds") < F.lit(ds))
 
-    def finished_stages(self, ds: str) -> set[str]:
-        """Stages recorded as finished for ``ds``."""
-        frame = self.read_all("_stages")
-        if frame is None:
-            return set()
-        return {row.stage for row in frame.where(F.col("ds") == F.lit(ds)).select("stage").distinct().collect()}
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _attempts(self, ds: str) -> list[int]:
+        fs, folder = self._fs(f"{self.path('_stages')}/ds={ds}")
+        if not fs.exists(folder):
+            return []
+        return sorted(int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(folder)
+                      if st.isDirectory() and st.getPath().getName().startswith("attempt="))
 
-    def mark_finished(self, ds: str, stages: set[str]) -> None:
-        """Record the finished stages of ``ds`` (the whole set, replacing the partition)."""
-        rows = self.spark.createDataFrame([(s,) for s in sorted(stages)], "stage string")
-        self.write("_stages", rows, ds)
+    def _attempt_folder(self, ds: str, attempt: int) -> str:
+        return f"{self.path('_stages')}/ds={ds}/attempt={attempt}"
 
-    def start_stages(self, ds: str) -> None:
-        """Forget finished stages of ``ds``: the partition is replaced by a lone start marker."""
-        self.mark_finished(ds, {STARTED})
+    def finished_stages(self, ds: str) -> set[str]:
+        """Stages recorded as finished by the latest attempt of ``ds``."""
+        attempts = self._attempts(ds)
+        if not attempts:
+            return set()
+        fs, folder = self._fs(self._attempt_folder(ds, attempts[-1]))
+        return {st.getPath().getName() for st in fs.listStatus(folder) if st.isFile()}
+
+    def mark_finished(self, ds: str, stage: str) -> None:
+        """Record ``stage`` as finished in the latest attempt of ``ds`` (an empty marker file)."""
+        attempts = self._attempts(ds) or [self.start_stages(ds)]
+        fs, marker = self._fs(f"{self._attempt_folder(ds, attempts[-1])}/{stage}")
+        fs.create(marker, True).close()
+
+    def start_stages(self, ds: str) -> int:
+        """Open a new attempt of ``ds`` with no finished stage; earlier attempts stay as history."""
+        attempts = self._attempts(ds)
+        attempt = attempts[-1] + 1 if attempts else 0
+        fs, folder = self._fs(self._attempt_folder(ds, attempt))
+        fs.mkdirs(folder)
+        return attempt

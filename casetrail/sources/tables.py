@@ -40,6 +40,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(frame: DataFrame) -> DataFrame:
+    """``frame`` spread over the session's parallelism when its scan yields fewer partitions.
+
+    A large table stored in few files or row groups would otherwise be read,
+    filtered and parsed by a handful of tasks. Filters and column pruning of
+    later steps are pushed below the round-robin repartition, so only the rows
+    and columns a query uses are moved. A scan that already has enough
+    partitions, as on a cluster reading many files, is returned unchanged.
+    """
+    target = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= target:
+        return frame
+    return frame.repartition(target)
+
+
 def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ledger kept as CSV with a ``datetimestring`` header, all text."""
     return spark.read.schema(LEDGER_CSV_SCHEMA).csv(path, header=True)
@@ -85,7 +100,7 @@ class TelemetryTables:
         return cls(
             device=read_table(spark, root, "device"),
             dictionary=read_table(spark, root, "ts_kv_dictionary"),
-            ts_kv=read_table(spark, root, "ts_kv"),
+            ts_kv=spread_small_scan(read_table(spark, root, "ts_kv")),
             etl_meta=state("etl_meta", empty_etl_meta),
             meter_meta=state("meter_meta", empty_meter_meta),
             uploaded=read_table(spark, root, "uploaded"),
