@@ -97,3 +97,46 @@ def overlapping_cases(cases: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> D
         overlap_start.alias("overlap_start"),
         overlap_end.alias("overlap_end"),
     )
+
+
+# Reference SQL (DuckDB) of the default calls (default mark 1648738800000).
+
+CASE_READINGS_BOUNDED_SQL = """
+WITH m AS (SELECT CASE WHEN max(last_start_ts) > 1 THEN max(last_start_ts) ELSE 1648738800000 END AS mark
+           FROM etl_meta),
+     b AS (SELECT min(ts) AS lo, max(ts) AS hi FROM ts_kv
+           WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'tracks')
+             AND ts > (SELECT mark FROM m))
+SELECT entity_id AS device_id, str_v AS case_id, ts
+FROM ts_kv, b
+WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'caseid') AND ts BETWEEN b.lo AND b.hi
+"""
+
+CASE_INTERVALS_SQL = (
+    "SELECT device_id, case_id, min(ts) AS start_ts, max(ts) AS end_ts FROM ("
+    + CASE_READINGS_BOUNDED_SQL + ") r GROUP BY device_id, case_id"
+)
+
+CASE_WORK_ITEMS_SQL = "SELECT DISTINCT device_id, case_id FROM (" + CASE_READINGS_BOUNDED_SQL + ") r"
+
+OVERLAPPING_CASES_SQL = "WITH c AS (" + CASE_INTERVALS_SQL + """)
+SELECT a.device_id, a.case_id AS case_a, b.case_id AS case_b,
+       greatest(a.start_ts, b.start_ts) AS overlap_start, least(a.end_ts, b.end_ts) AS overlap_end
+FROM c a JOIN c b ON a.device_id = b.device_id AND a.case_id < b.case_id
+WHERE greatest(a.start_ts, b.start_ts) <= least(a.end_ts, b.end_ts)
+"""
+
+CASE_ID_VARIANTS_SQL = """
+SELECT entity_id AS device_id, lower(regexp_replace(str_v, '^\\s+|\\s+$', '', 'g')) AS norm,
+       list_sort(list(DISTINCT str_v)) AS variants, count(*) AS n_readings
+FROM ts_kv
+WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'caseid') AND str_v IS NOT NULL
+GROUP BY 1, 2
+HAVING count(DISTINCT str_v) >= 2
+"""
+
+NUMERIC_CASE_IDS_SQL = """
+SELECT entity_id AS device_id, ts, long_v
+FROM ts_kv
+WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'caseid') AND str_v IS NULL AND long_v IS NOT NULL
+"""

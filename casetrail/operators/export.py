@@ -205,3 +205,13 @@ def open_case_reexport(points: DataFrame, summary: DataFrame, device: DataFrame,
     """
     names = export_names(grown_cases(summary, etl_meta), device, tz)
     return case_records(points, names.select("device_id", "case_id", "start_stamp", "path"))
+
+
+# Reference SQL (DuckDB) over the device table.
+
+EXPORT_NAME_COLLISIONS_SQL = """
+SELECT replace(name, '/', '-') AS fname, count(*) AS n_devices, list_sort(list(id)) AS device_ids
+FROM device
+GROUP BY 1
+HAVING count(*) >= 2
+"""

@@ -107,3 +107,69 @@ def devices_without_new_tracks(device: DataFrame, ts_kv: DataFrame, dictionary:
         .agg(F.max("ts").alias("last_track_ts"))
     idle = device.select("id", "name").join(loaded, F.col("id") == F.col("_loaded"), "left_anti")
     return idle.join(last, F.col("id") == F.col("_dev"), "left").select("id", "name", "last_track_ts")
+
+
+# Reference SQL (DuckDB) of the default calls (default mark 1648738800000).
+
+_MARK_CTE = """
+WITH m AS (SELECT CASE WHEN max(last_start_ts) > 1 THEN max(last_start_ts) ELSE 1648738800000 END AS mark
+           FROM etl_meta),
+     tk AS (SELECT key_id FROM ts_kv_dictionary WHERE key = 'tracks')
+"""
+
+INCREMENTAL_MARK_SQL = """
+SELECT CAST(CASE WHEN max(last_start_ts) > 1 THEN max(last_start_ts) ELSE 1648738800000 END AS BIGINT) AS mark
+FROM etl_meta
+"""
+
+METER_MARK_SQL = """
+SELECT CAST(CASE WHEN max(last_ts) > 1 THEN max(last_ts) ELSE 1648738800000 END AS BIGINT) AS mark
+FROM meter_meta
+"""
+
+RAW_TRACK_LOAD_SQL = _MARK_CTE + """
+SELECT entity_id AS device_id, ts, json_v AS track_data
+FROM ts_kv
+WHERE key = (SELECT key_id FROM tk) AND ts > (SELECT mark FROM m)
+"""
+
+RAW_TRACK_LOAD_PER_DEVICE_MARK_SQL = """
+SELECT t.entity_id AS device_id, t.ts, t.json_v AS track_data
+FROM ts_kv t LEFT JOIN etl_meta e ON t.entity_id = e.device_id
+WHERE t.key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'tracks')
+  AND t.ts > coalesce(e.last_start_ts, 1648738800000)
+"""
+
+GLOBAL_MARK_MISSES_SQL = _MARK_CTE + """
+SELECT t.entity_id AS device_id, t.ts, CAST(coalesce(e.last_start_ts, 1648738800000) AS BIGINT) AS device_mark
+FROM ts_kv t LEFT JOIN etl_meta e ON t.entity_id = e.device_id
+WHERE t.key = (SELECT key_id FROM tk)
+  AND t.ts > coalesce(e.last_start_ts, 1648738800000)
+  AND t.ts <= (SELECT mark FROM m)
+"""
+
+RAW_METER_LOAD_SQL = """
+SELECT entity_id AS device_id, ts, long_v AS meter_serial_no
+FROM ts_kv
+WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'meter_serial_no')
+  AND ts > (SELECT CASE WHEN max(last_ts) > 1 THEN max(last_ts) ELSE 1648738800000 END FROM meter_meta)
+"""
+
+METER_GLOBAL_MARK_MISSES_SQL = """
+SELECT t.entity_id AS device_id, t.ts, t.long_v AS meter_serial_no,
+       CAST(coalesce(m.last_ts, 1648738800000) AS BIGINT) AS device_mark
+FROM ts_kv t LEFT JOIN meter_meta m ON t.entity_id = m.device_id
+WHERE t.key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'meter_serial_no')
+  AND t.ts > coalesce(m.last_ts, 1648738800000)
+  AND t.ts <= (SELECT CASE WHEN max(last_ts) > 1 THEN max(last_ts) ELSE 1648738800000 END FROM meter_meta)
+"""
+
+DEVICES_WITHOUT_NEW_TRACKS_SQL = _MARK_CTE + """,
+     loaded AS (SELECT DISTINCT entity_id FROM ts_kv
+                WHERE key = (SELECT key_id FROM tk) AND ts > (SELECT mark FROM m)),
+     last AS (SELECT entity_id, max(ts) AS last_track_ts FROM ts_kv
+              WHERE key = (SELECT key_id FROM tk) GROUP BY entity_id)
+SELECT d.id, d.name, l.last_track_ts
+FROM device d LEFT JOIN last l ON d.id = l.entity_id
+WHERE d.id NOT IN (SELECT entity_id FROM loaded)
+"""

@@ -28,3 +28,31 @@ def meter_serial_intervals(ts_kv: DataFrame, dictionary: DataFrame) -> DataFrame
     return readings(ts_kv, dictionary, METER_SERIAL_KEY).groupBy(
         F.col("entity_id").alias("device_id"), F.col("long_v").alias("meter_serial_no")
     ).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n_readings"))
+
+
+# Reference SQL (DuckDB) of the default calls (default mark 1648738800000).
+
+METER_DEVICE_SUMMARY_SQL = """
+SELECT entity_id AS device_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_readings
+FROM ts_kv
+WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'meter_serial_no')
+  AND ts > (SELECT CASE WHEN max(last_ts) > 1 THEN max(last_ts) ELSE 1648738800000 END FROM meter_meta)
+GROUP BY entity_id
+"""
+
+METER_LATEST_READING_SQL = """
+WITH ranked AS (
+  SELECT entity_id, ts, long_v,
+         row_number() OVER (PARTITION BY entity_id ORDER BY ts DESC, long_v DESC NULLS LAST) AS rn
+  FROM ts_kv
+  WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'meter_serial_no'))
+SELECT entity_id AS device_id, ts, long_v AS meter_serial_no FROM ranked WHERE rn = 1
+"""
+
+METER_SERIAL_INTERVALS_SQL = """
+SELECT entity_id AS device_id, long_v AS meter_serial_no, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) AS n_readings
+FROM ts_kv
+WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'meter_serial_no')
+GROUP BY entity_id, long_v
+"""

@@ -112,3 +112,60 @@ def unknown_entity_readings(ts_kv: DataFrame, device: DataFrame) -> DataFrame:
     )
     ids = device.select(F.col("id"))
     return per_entity.join(ids, per_entity["entity_id"] == ids["id"], "left_anti")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) of the
+# catalogue's default calls, used by the tests as an independent statement of
+# the results.
+
+TRACKS_KEY_LOOKUP_SQL = "SELECT key, key_id FROM ts_kv_dictionary WHERE key = 'tracks'"
+"""attribute_key_lookup of the name 'tracks'."""
+
+HEART_RATE_HISTORY_SQL = """
+SELECT entity_id, ts, bool_v, str_v, long_v, dbl_v, json_v
+FROM ts_kv
+WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'hr')
+"""
+"""attribute_history of the name 'hr' without a mark."""
+
+ATTRIBUTE_LATEST_VALUES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY entity_id, key
+    ORDER BY ts DESC, str_v DESC NULLS LAST, long_v DESC NULLS LAST, dbl_v DESC NULLS LAST,
+             bool_v DESC NULLS LAST, json_v DESC NULLS LAST) AS rn
+  FROM ts_kv)
+SELECT r.entity_id, r.key, d.key AS attr, r.ts, r.bool_v, r.str_v, r.long_v, r.dbl_v, r.json_v
+FROM ranked r LEFT JOIN ts_kv_dictionary d ON r.key = d.key_id
+WHERE r.rn = 1
+"""
+
+RAW_DUPLICATE_ROWS_SQL = """
+SELECT entity_id, key, ts, bool_v, str_v, long_v, dbl_v, json_v, count(*) AS n
+FROM ts_kv
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+TS_KV_DEDUP_SQL = "SELECT DISTINCT entity_id, key, ts, bool_v, str_v, long_v, dbl_v, json_v FROM ts_kv"
+
+CLOCK_FAULT_READINGS_SQL = """
+SELECT entity_id, key, ts, CASE WHEN ts < 1735689600000 THEN 'early' ELSE 'late' END AS reason
+FROM ts_kv
+WHERE ts < 1735689600000 OR ts >= 1782864000000
+"""
+"""clock_fault_readings for the window [2025-01-01, 2026-07-01) UTC."""
+
+UNKNOWN_KEY_READINGS_SQL = """
+SELECT key, count(*) AS readings, count(DISTINCT entity_id) AS entities, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ts_kv
+WHERE key NOT IN (SELECT key_id FROM ts_kv_dictionary)
+GROUP BY key
+"""
+
+UNKNOWN_ENTITY_READINGS_SQL = """
+SELECT entity_id, count(*) AS readings, count(DISTINCT key) AS keys, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ts_kv
+WHERE entity_id NOT IN (SELECT id FROM device)
+GROUP BY entity_id
+"""
