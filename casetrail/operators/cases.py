@@ -140,3 +140,19 @@ SELECT entity_id AS device_id, ts, long_v
 FROM ts_kv
 WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'caseid') AND str_v IS NULL AND long_v IS NOT NULL
 """
+
+
+def case_duration_stats(cases: DataFrame) -> DataFrame:
+    """Per monitor and UTC day of the case start: number of cases and their durations in ms.
+
+    Duration is end_ts - start_ts of the case interval; the median is
+    approximate (percentile_approx, accuracy 10000).
+    """
+    duration = F.col("end_ts") - F.col("start_ts")
+    return cases.groupBy("device_id", utc_day(F.col("start_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_cases"),
+        F.min(duration).alias("min_duration_ms"),
+        F.max(duration).alias("max_duration_ms"),
+        F.avg(duration).alias("mean_duration_ms"),
+        F.percentile_approx(duration, 0.5, 10000).alias("median_duration_ms"),
+    )

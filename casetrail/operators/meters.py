@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.operators.incremental import METER_SERIAL_KEY
@@ -56,3 +56,39 @@ FROM ts_kv
 WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'meter_serial_no')
 GROUP BY entity_id, long_v
 """
+
+
+DAY_MS = 24 * 60 * 60 * 1000
+
+
+def meter_reading_gaps(ts_kv: DataFrame, dictionary: DataFrame, span_ms: int = 2 * DAY_MS,
+                       bucket_ms: int = DAY_MS) -> DataFrame:
+    """Per water meter, silences longer than ``span_ms`` between consecutive serial readings.
+
+    Columns device_id, gap_start (the reading before the silence), gap_end
+    (the reading after it) and gap_ms. A meter's readings are never sorted in
+    one task: gaps inside a time bucket come from a window over
+    (device, bucket); gaps across buckets from the small per-bucket first and
+    last times, ordered per device.
+    """
+    rows = readings(ts_kv, dictionary, METER_SERIAL_KEY).select(
+        F.col("entity_id").alias("device_id"), "ts", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("_b"))
+    inside = rows.withColumn(
+        "gap_start", F.lag("ts").over(Window.partitionBy("device_id", "_b").orderBy("ts"))
+    ).select("device_id", "gap_start", F.col("ts").alias("gap_end"))
+    per_bucket = rows.groupBy("device_id", "_b").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    across = per_bucket.withColumn(
+        "gap_start", F.lag("_last").over(Window.partitionBy("device_id").orderBy("_b"))
+    ).select("device_id", "gap_start", F.col("_first").alias("gap_end"))
+    gaps = inside.unionByName(across).withColumn("gap_ms", F.col("gap_end") - F.col("gap_start"))
+    return gaps.where(F.col("gap_ms") > F.lit(span_ms))
+
+
+METER_READING_GAPS_SQL = """
+WITH r AS (
+  SELECT entity_id AS device_id, ts, lag(ts) OVER (PARTITION BY entity_id ORDER BY ts) AS gap_start
+  FROM ts_kv
+  WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'meter_serial_no'))
+SELECT device_id, gap_start, ts AS gap_end, ts - gap_start AS gap_ms FROM r WHERE ts - gap_start > 172800000
+"""
+"""meter_reading_gaps with the default span of two days."""

@@ -149,6 +149,10 @@ def overlapping_cases(spark: SparkSession, root: str) -> DataFrame:
     return cases.overlapping_cases(plan(spark, root).cases)
 
 
+def case_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    return cases.case_duration_stats(plan(spark, root).cases)
+
+
 def case_id_variants(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return cases.case_id_variants(t.ts_kv, t.dictionary)
@@ -371,6 +375,11 @@ def meter_serial_intervals(spark: SparkSession, root: str) -> DataFrame:
     return meters.meter_serial_intervals(t.ts_kv, t.dictionary)
 
 
+def meter_reading_gaps(spark: SparkSession, root: str, span_ms: int = 2 * meters.DAY_MS) -> DataFrame:
+    t = tables(spark, root)
+    return meters.meter_reading_gaps(t.ts_kv, t.dictionary, span_ms)
+
+
 def meta_bootstrap(spark: SparkSession, root: str, ds: str = RUN_DATE,
                    default_mark: int = DEFAULT_MARK) -> DataFrame:
     """First run of the track job with no state: etl_meta starts empty and the default mark applies."""
