@@ -47,6 +47,12 @@ def plan(spark: SparkSession, root: str, **options) -> TrackPlan:
     return TrackPlan(tables(spark, root), **options)
 
 
+def materialized_plan(spark: SparkSession, root: str, **options) -> TrackPlan:
+    """The track plan with its case summary written once below the shared storage."""
+    store = DatedStore(spark, job_root(spark, root, "reports"))
+    return plan(spark, root, **options).materialize(store, RUN_DATE)
+
+
 def job_root(spark: SparkSession, root: str, job: str) -> str:
     """Storage folder of one job over one input folder, below the session's shared storage."""
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
@@ -254,11 +260,11 @@ def case_point_lookup(spark: SparkSession, root: str, device_id: str | None = No
 # --- ranking and state --------------------------------------------------------------------------
 
 def case_rank(spark: SparkSession, root: str) -> DataFrame:
-    return ranking.case_rank(plan(spark, root).summary)
+    return ranking.case_rank(materialized_plan(spark, root).summary)
 
 
 def latest_case_ranked(spark: SparkSession, root: str) -> DataFrame:
-    p = plan(spark, root)
+    p = materialized_plan(spark, root)
     return ranking.latest_case_ranked(p.summary, p.tables.device)
 
 
@@ -311,26 +317,26 @@ def export_name_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_skip(spark: SparkSession, root: str) -> DataFrame:
-    p = plan(spark, root)
+    p = materialized_plan(spark, root)
     return export.ledger_skip(p.names, p.tables.uploaded)
 
 
 def ledger_stamp_collisions(spark: SparkSession, root: str) -> DataFrame:
-    return export.ledger_stamp_collisions(plan(spark, root).names)
+    return export.ledger_stamp_collisions(materialized_plan(spark, root).names)
 
 
 def case_record_export(spark: SparkSession, root: str) -> DataFrame:
-    return plan(spark, root).records
+    return materialized_plan(spark, root).records
 
 
 def case_record_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return export.case_record_sizes(plan(spark, root).records)
+    return export.case_record_sizes(materialized_plan(spark, root).records)
 
 
 def single_case_export(spark: SparkSession, root: str, device_id: str | None = None,
                        case_id: str | None = None) -> DataFrame:
     """The record of one case as the daily export builds it; without parameters, of the newest case."""
-    p = plan(spark, root)
+    p = materialized_plan(spark, root)
     if device_id is not None:
         points = export.case_point_lookup(p.points, device_id, case_id)
     else:
@@ -418,7 +424,7 @@ def restart_after_stop(spark: SparkSession, root: str, ds: str = RUN_DATE) -> Da
 
 def open_case_reexport(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:
     """Records of cases that grew since their earlier export, as the re-export option writes them."""
-    p = plan(spark, root, per_device_mark=True)
+    p = materialized_plan(spark, root, per_device_mark=True)
     return export.open_case_reexport(p.points, p.summary, p.tables.device, p.tables.etl_meta)
 
 

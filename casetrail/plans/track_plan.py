@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from casetrail import DEFAULT_MARK
 from casetrail.operators import cases as case_ops
 from casetrail.operators import export, incremental, intervals, ranking, tracks
+from casetrail.plans.storage import DatedStore
 from casetrail.sources.tables import TelemetryTables
 
 
@@ -34,6 +35,17 @@ class TrackPlan:
     bucket_ms: int = intervals.DEFAULT_BUCKET_MS
     tz: str = "UTC"
 
+    def materialize(self, store: DatedStore, ds: str) -> "TrackPlan":
+        """Write the case summary as the ``ds`` table of ``store`` and read it back.
+
+        The summary is one row per case, so writing it is cheap, while every
+        use of a lazy summary repeats the explode and the interval join.
+        Reports that use the summary twice, or beside the packets, read the
+        written table instead. A rerun replaces only the ``ds`` partition.
+        """
+        self.summary = store.write_read("device_case", self.summary, ds)
+        return self
+
     @cached_property
     def raw_tracks(self) -> DataFrame:
         t = self.tables
