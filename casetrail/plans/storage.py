@@ -63,7 +63,8 @@ class DatedStore:
         if schema is not None:
             reader = reader.schema(StructType(list(schema.fields) + [StructField("ds", StringType(), True)]))
         try:
-            return reader.parquet(self.path(name))
+            # partition discovery would read yyyyMMdd dates as integers
+            return reader.parquet(self.path(name)).withColumn("ds", F.col("ds").cast("string"))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
