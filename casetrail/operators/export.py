@@ -69,6 +69,20 @@ def cases_to_export(names: DataFrame, uploaded: DataFrame) -> DataFrame:
         .select("device_id", "case_id", "start_stamp", "path")
 
 
+def cases_not_in_ledger(names: DataFrame, uploaded: DataFrame, exported: DataFrame) -> DataFrame:
+    """Cases of known devices not yet exported, matching the job's own ledger by case.
+
+    ``uploaded`` is a stamp-only ledger (start stamps, any device) and is
+    matched by stamp; ``exported`` holds (device_id, case_id) rows that this
+    library wrote earlier and is matched by case, so two devices whose cases
+    start in the same second are both exported.
+    """
+    fresh = cases_to_export(names, uploaded)
+    done = exported.select(F.col("device_id").alias("_d"), F.col("case_id").alias("_c"))
+    cond = (fresh["device_id"] == done["_d"]) & fresh["case_id"].eqNullSafe(done["_c"])
+    return fresh.join(done, cond, "left_anti")
+
+
 def ledger_stamp_collisions(names: DataFrame) -> DataFrame:
     """Start stamps shared by cases of two or more devices."""
     return names.groupBy("start_stamp").agg(

@@ -27,6 +27,9 @@ class TrackPlan:
     ``per_device_mark`` resumes each monitor from its own state row instead
     of the global mark; ``bucket_ms`` is the time-bucket width of the
     interval join; ``tz`` is the zone of export stamps and paths.
+    ``exported`` (device_id, case_id), when given, is a ledger matched by
+    case instead of by start stamp; ``tables.uploaded`` is then matched by
+    stamp as a list of earlier exports of unknown device.
     """
 
     tables: TelemetryTables
@@ -34,6 +37,7 @@ class TrackPlan:
     per_device_mark: bool = False
     bucket_ms: int = intervals.DEFAULT_BUCKET_MS
     tz: str = "UTC"
+    exported: DataFrame | None = None
 
     def materialize(self, store: DatedStore, ds: str) -> "TrackPlan":
         """Write the case summary as the ``ds`` table of ``store`` and read it back.
@@ -90,6 +94,8 @@ class TrackPlan:
 
     @cached_property
     def export_cases(self) -> DataFrame:
+        if self.exported is not None:
+            return export.cases_not_in_ledger(self.names, self.tables.uploaded, self.exported)
         return export.cases_to_export(self.names, self.tables.uploaded)
 
     @cached_property

@@ -80,3 +80,16 @@ def test_stamp_collisions_and_name_collisions(spark):
     device = spark.createDataFrame([("b", "W/1"), ("a", "W-1"), ("c", "w-1"), ("d", "W-1 ")], DEVICE_SCHEMA)
     got = [(r.fname, r.n_devices, r.device_ids) for r in export.export_name_collisions(device).collect()]
     assert got == [("W-1", 2, ["a", "b"])]
+
+
+def test_case_keyed_ledger_keeps_same_second_cases_of_other_devices(spark):
+    names = spark.createDataFrame(
+        [("d1", "a", "s1", "p1"), ("d2", "b", "s1", "p2"), ("d3", None, "s2", "p3"), ("d4", "x", "old", "p4")],
+        "device_id string, case_id string, start_stamp string, path string")
+    uploaded = spark.createDataFrame([("old",)], "datetimestring string")
+    exported = spark.createDataFrame([("d1", "a"), ("d3", None)], "device_id string, case_id string")
+    got = {(r.device_id, r.case_id) for r in export.cases_not_in_ledger(names, uploaded, exported).collect()}
+    assert got == {("d2", "b")}
+    by_stamp = {(r.device_id, r.case_id) for r in export.cases_to_export(
+        names, uploaded.unionByName(spark.createDataFrame([("s1",)], "datetimestring string"))).collect()}
+    assert by_stamp == {("d3", None)}

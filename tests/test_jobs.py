@@ -129,3 +129,13 @@ def test_stream_restart_gives_each_packet_once(spark, root, scratch):
         "entity_id AS device_id", "ts", "json_v AS track_data")
     assert once == rows(tracks.explode_tracks(every))
     assert rows(stream.quarantine()) == rows(tracks.track_quarantine(every))
+
+
+def test_case_keyed_ledger_never_exports_a_case_twice(spark, root, scratch):
+    tables = TelemetryTables.from_folder(spark, root)
+    job = TrackJob(spark, tables, scratch, ledger_by_case=True)
+    job.backfill("20260110", "20260111")
+    day1 = {(r.device_id, r.case_id) for r in job.ledger("20260110").collect()}
+    day2 = {(r.device_id, r.case_id) for r in job.ledger("20260111").collect()}
+    assert day1 and not day1 & day2
+    assert rows(job.run("20260111")) == rows(job.store.read("etl_meta", "20260111", tables.etl_meta.schema))
