@@ -9,6 +9,13 @@ carries the one bucket of its time, and the join is an equi-join on
 start <= ts <= end meets in exactly one bucket, so the result equals the
 plain range join, and a hot device spreads over as many keys as it has
 buckets.
+
+A case whose clock went wrong can span months and would be listed in
+thousands of buckets. Cases covering more than ``max_buckets`` fine buckets
+therefore join on coarse (one-day) buckets in a second join; they are few,
+so that join has a small side for Spark's size-checked broadcast. A case
+takes part in exactly one of the two joins, so each (case, packet) pair is
+still found once.
 """
 
 from __future__ import annotations
@@ -21,6 +28,12 @@ from casetrail.functions.tracks import TRACK_ATTRIBUTES
 DEFAULT_BUCKET_MS = 15 * 60 * 1000
 """Width of the time buckets of the interval join: 15 minutes."""
 
+COARSE_BUCKET_MS = 24 * 60 * 60 * 1000
+"""Width of the buckets of long cases: one day."""
+
+MAX_FINE_BUCKETS = 96
+"""Cases covering more fine buckets than this (a day of 15-minute buckets) join on coarse buckets."""
+
 PACKET_KEY = ("device_id", *TRACK_ATTRIBUTES, "ts")
 
 
@@ -37,32 +50,80 @@ def covering_buckets(intervals: DataFrame, start: str, end: str, bucket_ms: int)
     )
 
 
-def _bucketed_condition(packets: DataFrame, cases: DataFrame) -> Column:
-    return (
-        (packets["device_id"] == cases["_case_device"])
-        & (packets["_bucket"] == cases["_bucket"])
-        & (packets["ts"] >= cases["start_ts"])
-        & (packets["ts"] <= cases["end_ts"])
-    )
+MAX_BROADCAST_CASE_ROWS = 200_000
+"""Most bucketed case rows broadcast to the packet scan (about 100 bytes each); larger sides are shuffled."""
+
+
+def split_by_span(cases: DataFrame, bucket_ms: int, max_buckets: int) -> tuple[DataFrame, DataFrame]:
+    """(short, long) cases: covering at most, or more than, ``max_buckets`` buckets of ``bucket_ms``."""
+    span = time_bucket(F.col("end_ts"), bucket_ms) - time_bucket(F.col("start_ts"), bucket_ms) + F.lit(1)
+    return cases.where(span <= F.lit(max_buckets)), cases.where(span > F.lit(max_buckets))
+
+
+def case_buckets(cases: DataFrame, bucket_ms: int, coarse_ms: int, max_buckets: int) -> DataFrame:
+    """One row per (case, bucket): short cases on fine buckets (``_level`` 0), long ones on coarse (1)."""
+    short, long = split_by_span(cases, bucket_ms, max_buckets)
+
+    def listed(frame: DataFrame, width: int, level: int) -> DataFrame:
+        side = frame.select(F.col("device_id").alias("_case_device"), "case_id", "start_ts", "end_ts")
+        return covering_buckets(side, "start_ts", "end_ts", width).withColumn("_level", F.lit(level))
 
+    return listed(short, bucket_ms, 0).unionByName(listed(long, coarse_ms, 1))
 
-def _prepare(packets: DataFrame, cases: DataFrame, bucket_ms: int) -> tuple[DataFrame, DataFrame]:
-    side = covering_buckets(
-        cases.select(F.col("device_id").alias("_case_device"), "case_id", "start_ts", "end_ts"),
-        "start_ts", "end_ts", bucket_ms,
+
+def _level_rows(side: DataFrame) -> dict[int, int]:
+    return {r["_level"]: r["n"] for r in side.groupBy("_level").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def _keyed_packets(packets: DataFrame, bucket_ms: int, coarse_ms: int) -> DataFrame:
+    """Packets with one probe row per level: (0, fine bucket) and (1, coarse bucket)."""
+    keys = F.array(
+        F.struct(F.lit(0).alias("level"), time_bucket(F.col("ts"), bucket_ms).alias("bucket")),
+        F.struct(F.lit(1).alias("level"), time_bucket(F.col("ts"), coarse_ms).alias("bucket")),
     )
-    return packets.withColumn("_bucket", time_bucket(F.col("ts"), bucket_ms)), side
+    return packets.withColumn("_key", F.explode(keys)) \
+        .withColumn("_level", F.col("_key.level")).withColumn("_bucket", F.col("_key.bucket")).drop("_key")
+
 
+def _condition(p: DataFrame, c: DataFrame, with_level: bool) -> Column:
+    cond = (p["device_id"] == c["_case_device"]) & (p["_bucket"] == c["_bucket"]) \
+        & (p["ts"] >= c["start_ts"]) & (p["ts"] <= c["end_ts"])
+    return cond & (p["_level"] == c["_level"]) if with_level else cond
 
-def points_in_cases(packets: DataFrame, cases: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+
+def _bucket_join(packets: DataFrame, side: DataFrame, level: int, width: int, rows: int, how: str,
+                 broadcast_rows: int) -> DataFrame:
+    """Join ``packets`` to the ``level`` rows of ``side`` on (device, bucket of ``width``) plus the range."""
+    c = side.where(F.col("_level") == F.lit(level))
+    c = F.broadcast(c) if rows <= broadcast_rows else c.hint("shuffle_hash")
+    p = packets.withColumn("_bucket", time_bucket(F.col("ts"), width))
+    return p.join(c, _condition(p, c, with_level=False), how)
+
+
+def points_in_cases(packets: DataFrame, cases: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
+                    coarse_ms: int = COARSE_BUCKET_MS, max_buckets: int = MAX_FINE_BUCKETS,
+                    broadcast_rows: int = MAX_BROADCAST_CASE_ROWS) -> DataFrame:
     """Each (case, packet) pair of one device with start_ts <= ts <= end_ts.
 
     Columns: case_id, start_ts, end_ts, then the packet's columns. A packet in
     two overlapping cases appears twice; repeated packets stay repeated.
+
+    The bucketed case rows are counted first (one small action). Within
+    ``broadcast_rows`` they are broadcast and met by one pass over the
+    packets, each packet probing with its fine and its coarse bucket; beyond
+    it the fine level is a shuffled hash join built on the case side, and the
+    long cases get the same size check. The packet side is never broadcast.
     """
-    p, c = _prepare(packets, cases, bucket_ms)
-    joined = p.join(c, _bucketed_condition(p, c), "inner")
-    return joined.select(c["case_id"], c["start_ts"], c["end_ts"], *[p[name] for name in packets.columns])
+    side = case_buckets(cases, bucket_ms, coarse_ms, max_buckets)
+    rows = _level_rows(side)
+    out = [F.col("case_id"), F.col("start_ts"), F.col("end_ts"), *[F.col(f"_p.{n}") for n in packets.columns]]
+    if sum(rows.values()) <= broadcast_rows:
+        p = _keyed_packets(packets, bucket_ms, coarse_ms).alias("_p")
+        c = F.broadcast(side)
+        return p.join(c, _condition(p, c, with_level=True), "inner").select(*out)
+    fine = _bucket_join(packets.alias("_p"), side, 0, bucket_ms, rows.get(0, 0), "inner", broadcast_rows)
+    coarse = _bucket_join(packets.alias("_p"), side, 1, coarse_ms, rows.get(1, 0), "inner", broadcast_rows)
+    return fine.select(*out).unionByName(coarse.select(*out))
 
 
 def points_in_cases_range_join(packets: DataFrame, cases: DataFrame) -> DataFrame:
@@ -74,10 +135,16 @@ def points_in_cases_range_join(packets: DataFrame, cases: DataFrame) -> DataFram
     )
 
 
-def points_outside_cases(packets: DataFrame, cases: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Packets that lie in no case of their device (an anti join with the same bucketed condition)."""
-    p, c = _prepare(packets, cases, bucket_ms)
-    return p.join(c, _bucketed_condition(p, c), "left_anti").select(*packets.columns)
+def points_outside_cases(packets: DataFrame, cases: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
+                         coarse_ms: int = COARSE_BUCKET_MS, max_buckets: int = MAX_FINE_BUCKETS,
+                         broadcast_rows: int = MAX_BROADCAST_CASE_ROWS) -> DataFrame:
+    """Packets that lie in no case of their device: anti joins with the fine and the coarse level in turn."""
+    side = case_buckets(cases, bucket_ms, coarse_ms, max_buckets)
+    rows = _level_rows(side)
+    inside_none = _bucket_join(packets, side, 0, bucket_ms, rows.get(0, 0), "left_anti", broadcast_rows) \
+        .select(*packets.columns)
+    return _bucket_join(inside_none, side, 1, coarse_ms, rows.get(1, 0), "left_anti", broadcast_rows) \
+        .select(*packets.columns)
 
 
 def device_case_summary(points: DataFrame) -> DataFrame:

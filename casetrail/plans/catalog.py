@@ -47,10 +47,16 @@ def plan(spark: SparkSession, root: str, **options) -> TrackPlan:
     return TrackPlan(tables(spark, root), **options)
 
 
-def materialized_plan(spark: SparkSession, root: str, **options) -> TrackPlan:
-    """The track plan with its case summary written once below the shared storage."""
+def joined_plan(spark: SparkSession, root: str, **options) -> TrackPlan:
+    """The track plan with its case intervals written once, for reports on joined packets."""
     store = DatedStore(spark, job_root(spark, root, "reports"))
-    return plan(spark, root, **options).materialize(store, RUN_DATE)
+    return plan(spark, root, **options).materialize_cases(store, RUN_DATE)
+
+
+def materialized_plan(spark: SparkSession, root: str, points: bool = False, **options) -> TrackPlan:
+    """:func:`joined_plan` with its case summary (and with ``points`` its joined packets) written once."""
+    store = DatedStore(spark, job_root(spark, root, "reports"))
+    return joined_plan(spark, root, **options).materialize(store, RUN_DATE, points=points)
 
 
 def job_root(spark: SparkSession, root: str, job: str) -> str:
@@ -203,40 +209,40 @@ def clock_skew_per_device(spark: SparkSession, root: str) -> DataFrame:
 # --- packets joined to cases --------------------------------------------------------------------
 
 def points_in_cases(spark: SparkSession, root: str) -> DataFrame:
-    return plan(spark, root).points
+    return joined_plan(spark, root).points
 
 
 def points_outside_cases(spark: SparkSession, root: str) -> DataFrame:
-    p = plan(spark, root)
+    p = joined_plan(spark, root)
     return intervals.points_outside_cases(p.packets, p.cases, p.bucket_ms)
 
 
 def points_multi_case(spark: SparkSession, root: str) -> DataFrame:
-    return intervals.points_multi_case(plan(spark, root).points)
+    return intervals.points_multi_case(joined_plan(spark, root).points)
 
 
 def device_case_summary(spark: SparkSession, root: str) -> DataFrame:
-    return plan(spark, root).summary
+    return joined_plan(spark, root).summary
 
 
 def case_packet_counts(spark: SparkSession, root: str) -> DataFrame:
-    return arrays.case_packet_counts(plan(spark, root).points)
+    return arrays.case_packet_counts(joined_plan(spark, root).points)
 
 
 def numeric_track_case_stats(spark: SparkSession, root: str) -> DataFrame:
-    return arrays.numeric_track_case_stats(plan(spark, root).points)
+    return arrays.numeric_track_case_stats(joined_plan(spark, root).points)
 
 
 def track_arrays_per_case(spark: SparkSession, root: str) -> DataFrame:
-    return arrays.track_arrays_per_case(plan(spark, root).points)
+    return arrays.track_arrays_per_case(joined_plan(spark, root).points)
 
 
 def track_flatten(spark: SparkSession, root: str) -> DataFrame:
-    return arrays.track_flatten(arrays.track_arrays_per_case(plan(spark, root).points))
+    return arrays.track_flatten(arrays.track_arrays_per_case(joined_plan(spark, root).points))
 
 
 def track_group_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return arrays.track_group_quarantine_from_points(plan(spark, root).points)
+    return arrays.track_group_quarantine_from_points(joined_plan(spark, root).points)
 
 
 def newest_case_request(summary: DataFrame) -> DataFrame:
@@ -251,7 +257,7 @@ def newest_case_request(summary: DataFrame) -> DataFrame:
 def case_point_lookup(spark: SparkSession, root: str, device_id: str | None = None,
                       case_id: str | None = None) -> DataFrame:
     """Joined packets of one case; without parameters, of the newest case of the run."""
-    p = plan(spark, root)
+    p = joined_plan(spark, root)
     if device_id is not None:
         return export.case_point_lookup(p.points, device_id, case_id)
     return export.lookup_cases(p.points, newest_case_request(p.summary))
@@ -269,16 +275,16 @@ def latest_case_ranked(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_case_single(spark: SparkSession, root: str) -> DataFrame:
-    return plan(spark, root).latest
+    return joined_plan(spark, root).latest
 
 
 def meta_update_matched(spark: SparkSession, root: str) -> DataFrame:
-    p = plan(spark, root)
+    p = joined_plan(spark, root)
     return state.meta_update_matched(p.tables.etl_meta, p.latest)
 
 
 def meta_insert_new(spark: SparkSession, root: str) -> DataFrame:
-    p = plan(spark, root)
+    p = joined_plan(spark, root)
     return state.meta_insert_new(p.tables.etl_meta, p.latest, p.tables.device)
 
 
@@ -304,12 +310,12 @@ def meta_name_drift(spark: SparkSession, root: str) -> DataFrame:
 # --- export -------------------------------------------------------------------------------------
 
 def export_names(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
-    p = plan(spark, root, tz=tz)
+    p = joined_plan(spark, root, tz=tz)
     return p.names
 
 
 def export_missing_device(spark: SparkSession, root: str) -> DataFrame:
-    return plan(spark, root).unknown_device_cases
+    return joined_plan(spark, root).unknown_device_cases
 
 
 def export_name_collisions(spark: SparkSession, root: str) -> DataFrame:

@@ -39,14 +39,27 @@ class TrackPlan:
     tz: str = "UTC"
     exported: DataFrame | None = None
 
-    def materialize(self, store: DatedStore, ds: str) -> "TrackPlan":
-        """Write the case summary as the ``ds`` table of ``store`` and read it back.
+    def materialize_cases(self, store: DatedStore, ds: str) -> "TrackPlan":
+        """Write the case intervals (one row per case) as the ``ds`` table of ``store`` and read them back.
 
-        The summary is one row per case, so writing it is cheap, while every
-        use of a lazy summary repeats the explode and the interval join.
-        Reports that use the summary twice, or beside the packets, read the
-        written table instead. A rerun replaces only the ``ds`` partition.
+        The interval join sizes its case side before choosing a strategy, so
+        without this the cases would be derived once for the check and once
+        for the join.
         """
+        self.cases = store.write_read("caseid_start_to_end", self.cases, ds)
+        return self
+
+    def materialize(self, store: DatedStore, ds: str, points: bool = False) -> "TrackPlan":
+        """Write the case summary (and with ``points`` the joined packets) as ``ds`` tables of ``store``.
+
+        Every use of a lazy summary repeats the explode and the interval
+        join. Reports that use the summary twice read the written summary, one
+        row per case; reports that also need the packets read the written
+        packets, from which the summary is then a column-pruned scan. A rerun
+        replaces only the ``ds`` partitions.
+        """
+        if points:
+            self.points = store.write_read("track_per_caseid_type", self.points, ds)
         self.summary = store.write_read("device_case", self.summary, ds)
         return self
 

@@ -27,6 +27,8 @@ def random_cases(rng, devices=3, per_device=6):
         rows.append((f"dev{d}", None, 10, 20))
     rows.append(("dev0", "same", 100, 100))
     rows.append(("dev0", "SAME", 100, 5000))
+    rows.append(("dev1", "long", 1_000, 6 * 3600_000))  # spans many buckets
+    rows.append(("dev2", "year", -400 * 86_400_000, 400 * 86_400_000))
     return rows
 
 
@@ -51,11 +53,16 @@ def test_points_in_cases_equals_plain_range_join(spark):
     rng = random.Random(7)
     c = spark.createDataFrame(random_cases(rng), CASE_SCHEMA)
     p = spark.createDataFrame(random_packets(rng), PACKET_SCHEMA)
-    bucketed = Counter(key(r) for r in intervals.points_in_cases(p, c, bucket_ms=600_000).collect())
     plain = Counter(key(r) for r in intervals.points_in_cases_range_join(p, c).collect())
-    assert bucketed == plain and sum(plain.values()) > 50
-    inside = Counter(key(r[3:]) for r in intervals.points_in_cases(p, c, bucket_ms=600_000).collect())
-    outside = Counter(key(r) for r in intervals.points_outside_cases(p, c, bucket_ms=600_000).collect())
+    for coarse, most, budget in ((3_600_000, 4, 200_000), (86_400_000, 96, 200_000), (3_600_000, 4, 0)):
+        bucketed = intervals.points_in_cases(p, c, bucket_ms=600_000, coarse_ms=coarse, max_buckets=most,
+                                             broadcast_rows=budget)
+        assert Counter(key(r) for r in bucketed.collect()) == plain
+    assert sum(plain.values()) > 50
+    inside = Counter(key(r[3:]) for r in intervals.points_in_cases(p, c, 600_000, 3_600_000, 4).collect())
+    outside = Counter(key(r) for r in intervals.points_outside_cases(p, c, 600_000, 3_600_000, 4).collect())
+    shuffled = Counter(key(r) for r in intervals.points_outside_cases(p, c, 600_000, 3_600_000, 4, 0).collect())
+    assert shuffled == outside
     every = Counter(key(r) for r in p.collect())
     assert set(inside) | set(outside) == set(every) and not (set(inside) & set(outside))
     assert sum(outside.values()) + sum(every[k] for k in set(inside)) == sum(every.values())
