@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.timefmt import utc_day
 from casetrail.operators.incremental import CASE_KEY
-from casetrail.operators.intervals import DEFAULT_BUCKET_MS, covering_buckets, time_bucket
+from casetrail.operators.intervals import (
+    COARSE_BUCKET_MS,
+    DEFAULT_BUCKET_MS,
+    MAX_FINE_BUCKETS,
+    covering_buckets,
+    split_by_span,
+    time_bucket,
+)
 from casetrail.operators.telemetry import readings
 
 
@@ -71,34 +78,53 @@ def daily_active_cases_approx(ts_kv: DataFrame, dictionary: DataFrame, rsd: floa
     )
 
 
-def overlapping_cases(cases: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Unordered pairs of distinct cases of one device whose closed intervals intersect.
-
-    Cases are spread over the time buckets they cover and paired only within
-    a bucket, and each pair is emitted in the one bucket holding the start of
-    the overlap, so a device with many cases is never paired all-to-all.
-    """
-    named = covering_buckets(cases.where(F.col("case_id").isNotNull()), "start_ts", "end_ts", bucket_ms)
-    a = named.alias("a")
-    b = named.alias("b")
+def _pairs_in_buckets(a: DataFrame, b: DataFrame, bucket_ms: int, extra=None) -> DataFrame:
+    """Overlapping pairs (a.case_id < b.case_id) of cases listed per bucket, each emitted in the
+    one bucket that holds the start of its overlap."""
+    a, b = a.alias("a"), b.alias("b")
     overlap_start = F.greatest(F.col("a.start_ts"), F.col("b.start_ts"))
     overlap_end = F.least(F.col("a.end_ts"), F.col("b.end_ts"))
     cond = (
         (F.col("a.device_id") == F.col("b.device_id"))
         & (F.col("a._bucket") == F.col("b._bucket"))
-        & (F.col("a.case_id") < F.col("b.case_id"))
         & (overlap_start <= overlap_end)
         & (time_bucket(overlap_start, bucket_ms) == F.col("a._bucket"))
     )
+    if extra is not None:
+        cond = cond & extra
     return a.join(b, cond, "inner").select(
         F.col("a.device_id").alias("device_id"),
-        F.col("a.case_id").alias("case_a"),
-        F.col("b.case_id").alias("case_b"),
+        F.least(F.col("a.case_id"), F.col("b.case_id")).alias("case_a"),
+        F.greatest(F.col("a.case_id"), F.col("b.case_id")).alias("case_b"),
         overlap_start.alias("overlap_start"),
         overlap_end.alias("overlap_end"),
     )
 
 
+def overlapping_cases(cases: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS, coarse_ms: int = COARSE_BUCKET_MS,
+                      max_buckets: int = MAX_FINE_BUCKETS) -> DataFrame:
+    """Unordered pairs of distinct cases of one device whose closed intervals intersect.
+
+    Cases are spread over the time buckets they cover and paired only within
+    a bucket, and each pair is emitted in the one bucket holding the start of
+    the overlap, so a device with many cases is never paired all-to-all. Pairs
+    of two short cases meet on fine buckets. The few cases covering more than
+    ``max_buckets`` fine buckets are listed on coarse buckets instead and
+    paired there with every case of their device; a pair of two long cases is
+    taken once, from its smaller case id.
+    """
+    named = cases.where(F.col("case_id").isNotNull())
+    short, long = split_by_span(named, bucket_ms, max_buckets)
+    fine = covering_buckets(short, "start_ts", "end_ts", bucket_ms)
+    short_pairs = _pairs_in_buckets(fine, fine, bucket_ms, F.col("a.case_id") < F.col("b.case_id"))
+    spans = time_bucket(F.col("end_ts"), bucket_ms) - time_bucket(F.col("start_ts"), bucket_ms) + F.lit(1)
+    every = covering_buckets(named.withColumn("_long", spans > F.lit(max_buckets)), "start_ts", "end_ts", coarse_ms)
+    longs = covering_buckets(long, "start_ts", "end_ts", coarse_ms)
+    distinct_pair = (F.col("a.case_id") != F.col("b.case_id")) & (
+        ~F.col("b._long") | (F.col("a.case_id") < F.col("b.case_id")))
+    long_pairs = _pairs_in_buckets(longs, every, coarse_ms, distinct_pair)
+    return short_pairs.unionByName(long_pairs)
+
 # Reference SQL (DuckDB) of the default calls (default mark 1648738800000).
 
 CASE_READINGS_BOUNDED_SQL = """

@@ -73,6 +73,7 @@ def test_overlapping_cases_equals_all_pairs(spark):
     rows = random_cases(rng)
     c = spark.createDataFrame(rows, CASE_SCHEMA)
     got = {tuple(r) for r in cases.overlapping_cases(c, bucket_ms=900_000).collect()}
+    assert Counter(tuple(r) for r in cases.overlapping_cases(c, 600_000, 3_600_000, 4).collect()) == Counter(got)
     want = set()
     for a in rows:
         for b in rows:
