@@ -48,15 +48,13 @@ def plan(spark: SparkSession, root: str, **options) -> TrackPlan:
 
 
 def joined_plan(spark: SparkSession, root: str, **options) -> TrackPlan:
-    """The track plan with its case intervals written once, for reports on joined packets."""
-    store = DatedStore(spark, job_root(spark, root, "reports"))
-    return plan(spark, root, **options).materialize_cases(store, RUN_DATE)
+    """The track plan with its case intervals computed once, for reports on joined packets."""
+    return plan(spark, root, **options).materialize_cases()
 
 
 def materialized_plan(spark: SparkSession, root: str, points: bool = False, **options) -> TrackPlan:
-    """:func:`joined_plan` with its case summary (and with ``points`` its joined packets) written once."""
-    store = DatedStore(spark, job_root(spark, root, "reports"))
-    return joined_plan(spark, root, **options).materialize(store, RUN_DATE, points=points)
+    """:func:`joined_plan` with its case summary (and with ``points`` its joined packets) computed once."""
+    return joined_plan(spark, root, **options).materialize(points=points)
 
 
 def job_root(spark: SparkSession, root: str, job: str) -> str:

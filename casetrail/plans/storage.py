@@ -10,6 +10,8 @@ its last finished stage; a fresh run of a date opens a new attempt.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -28,6 +30,22 @@ def session_storage_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+def cut_lineage(frame: DataFrame) -> DataFrame:
+    """``frame`` computed once and read back from shared storage, without its lineage.
+
+    Uses ``DataFrame.checkpoint`` when the session has a checkpoint folder
+    (``spark.checkpoint.dir``); otherwise writes Parquet to a new folder of its
+    own below :func:`session_storage_root`. Either way each call has its own
+    files, so a later call never replaces the rows an earlier DataFrame reads.
+    """
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return frame.checkpoint(eager=True)
+    path = f"{session_storage_root(spark)}/casetrail/lineage/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 class DatedStore:
     """Parquet tables partitioned by ``ds`` below ``root``."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from casetrail import DEFAULT_MARK
 from casetrail.operators import cases as case_ops
 from casetrail.operators import export, incremental, intervals, ranking, tracks
-from casetrail.plans.storage import DatedStore
+from casetrail.plans.storage import cut_lineage
 from casetrail.sources.tables import TelemetryTables
 
 
@@ -39,28 +39,27 @@ class TrackPlan:
     tz: str = "UTC"
     exported: DataFrame | None = None
 
-    def materialize_cases(self, store: DatedStore, ds: str) -> "TrackPlan":
-        """Write the case intervals (one row per case) as the ``ds`` table of ``store`` and read them back.
+    def materialize_cases(self) -> "TrackPlan":
+        """Compute the case intervals (one row per case) once and keep them without lineage.
 
         The interval join sizes its case side before choosing a strategy, so
         without this the cases would be derived once for the check and once
         for the join.
         """
-        self.cases = store.write_read("caseid_start_to_end", self.cases, ds)
+        self.cases = cut_lineage(self.cases)
         return self
 
-    def materialize(self, store: DatedStore, ds: str, points: bool = False) -> "TrackPlan":
-        """Write the case summary (and with ``points`` the joined packets) as ``ds`` tables of ``store``.
+    def materialize(self, points: bool = False) -> "TrackPlan":
+        """Compute the case summary (and with ``points`` the joined packets) once, without lineage.
 
-        Every use of a lazy summary repeats the explode and the interval
-        join. Reports that use the summary twice read the written summary, one
-        row per case; reports that also need the packets read the written
-        packets, from which the summary is then a column-pruned scan. A rerun
-        replaces only the ``ds`` partitions.
+        Every use of a lazy summary repeats the explode and the interval join.
+        Reports that use the summary twice read the stored summary, one row
+        per case; with ``points`` the summary is a column-pruned scan of the
+        stored packets.
         """
         if points:
-            self.points = store.write_read("track_per_caseid_type", self.points, ds)
-        self.summary = store.write_read("device_case", self.summary, ds)
+            self.points = cut_lineage(self.points)
+        self.summary = cut_lineage(self.summary)
         return self
 
     @cached_property
