@@ -31,6 +31,16 @@ def is_json_array(text: Column) -> Column:
     return F.json_array_length(text).isNotNull()
 
 
+def opens_array(text: Column) -> Column:
+    """True when ``text`` starts, after blanks, with '[': the cheap pre-check of the explode.
+
+    ``from_json`` with an array schema wraps a lone object into a one-element
+    array and returns NULL for text it cannot parse, so this check plus a
+    non-NULL parse keeps exactly the arrays without parsing any text twice.
+    """
+    return text.rlike(r"^\s*\[")
+
+
 def message_problem(text: Column) -> Column:
     """Why a non-NULL message cannot be exploded: 'malformed', 'not_array' or NULL when fine."""
     return (
