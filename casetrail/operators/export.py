@@ -178,10 +178,10 @@ def lookup_cases(points: DataFrame, requests: DataFrame) -> DataFrame:
     """Joined packets of the requested (device_id, case_id) pairs.
 
     The device matches as a UUID (letter case ignored, non-UUID text matches
-    nothing); the case id matches exactly. ``requests`` is a parameter list,
-    broadcast to the packet scan.
+    nothing); the case id matches exactly. ``requests`` is a parameter list;
+    Spark broadcasts it while it is under the broadcast threshold.
     """
-    req = F.broadcast(requests.select(uuid_text(F.col("device_id")).alias("_d"), F.col("case_id").alias("_c")))
+    req = requests.select(uuid_text(F.col("device_id")).alias("_d"), F.col("case_id").alias("_c"))
     cond = (uuid_text(points["device_id"]) == req["_d"]) & (points["case_id"] == req["_c"])
     return points.join(req, cond, "left_semi")
 

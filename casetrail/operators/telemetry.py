@@ -48,7 +48,7 @@ def attribute_latest_values(ts_kv: DataFrame, dictionary: DataFrame) -> DataFram
     latest = ts_kv.groupBy("entity_id", "key").agg(
         F.max(F.struct("ts", "str_v", "long_v", "dbl_v", "bool_v", "json_v")).alias("m")
     )
-    names = F.broadcast(dictionary.select(F.col("key_id"), F.col("key").alias("attr")))
+    names = dictionary.select(F.col("key_id"), F.col("key").alias("attr"))
     return latest.join(names, latest["key"] == names["key_id"], "left").select(
         "entity_id", latest["key"], "attr", "m.ts", "m.bool_v", "m.str_v", "m.long_v", "m.dbl_v", "m.json_v"
     )
@@ -79,10 +79,11 @@ def clock_fault_readings(ts_kv: DataFrame, lo: int, hi: int) -> DataFrame:
 def unknown_key_readings(ts_kv: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per attribute id missing from the dictionary: readings, entities and time range.
 
-    The dictionary has a fixed, small size, so it is broadcast; rows are
-    reduced per (key, entity) before the per-key aggregate.
+    Spark broadcasts the dictionary while its measured size is under the
+    broadcast threshold and shuffles both sides otherwise; rows are reduced
+    per (key, entity) before the per-key aggregate.
     """
-    ids = F.broadcast(dictionary.select("key_id"))
+    ids = dictionary.select("key_id")
     unknown = ts_kv.join(ids, ts_kv["key"] == ids["key_id"], "left_anti")
     per_entity = unknown.groupBy("key", "entity_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")
