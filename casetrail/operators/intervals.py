@@ -20,7 +20,7 @@ still found once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.functions.tracks import TRACK_ATTRIBUTES
@@ -147,6 +147,60 @@ def points_outside_cases(packets: DataFrame, cases: DataFrame, bucket_ms: int =
         .select(*packets.columns)
 
 
+def case_gaps(cases: DataFrame) -> DataFrame:
+    """Per device, the stretches of time between two cases that no case covers.
+
+    Cases are taken in start order; a gap opens where a case starts after the
+    greatest end of all earlier cases of the same device. ``gap_start_ts`` is
+    that greatest end and ``gap_end_ts`` the later start; both bounds belong
+    to cases, so the gap is the open range between them. Overlapping or
+    touching cases leave no gap, and time before the first or after the last
+    case of a device is not a gap. The window holds one small row per case
+    and spills like any sort.
+    """
+    earlier = Window.partitionBy("device_id").orderBy("start_ts", "end_ts") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    covered = cases.select("device_id", "start_ts", "end_ts").withColumn("_covered", F.max("end_ts").over(earlier))
+    return covered.where(F.col("start_ts") > F.col("_covered")).select(
+        "device_id",
+        F.col("_covered").alias("gap_start_ts"),
+        F.col("start_ts").alias("gap_end_ts"),
+        (F.col("start_ts") - F.col("_covered")).alias("gap_ms"),
+    )
+
+
+def case_gap_report(packets: DataFrame, cases: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS,
+                    coarse_ms: int = COARSE_BUCKET_MS, max_buckets: int = MAX_FINE_BUCKETS,
+                    broadcast_rows: int = MAX_BROADCAST_CASE_ROWS) -> DataFrame:
+    """Every gap of :func:`case_gaps` with the packets its device sent inside it.
+
+    Columns: device_id, gap_start_ts, gap_end_ts, gap_ms, n_packets. Packets
+    strictly between the two bounds count (epoch-ms times, so the closed range
+    [start + 1, end - 1]); a gap without packets counts 0. The gaps go through
+    the same bucketed interval join as the cases, so a gap spanning months
+    joins on day buckets and only one (device, gap) row per gap is shuffled
+    after the partial count.
+    """
+    gaps = case_gaps(cases)
+    inner = gaps.where(F.col("gap_ms") > F.lit(1)).select(
+        "device_id",
+        F.lit(None).cast("string").alias("case_id"),
+        (F.col("gap_start_ts") + F.lit(1)).alias("start_ts"),
+        (F.col("gap_end_ts") - F.lit(1)).alias("end_ts"),
+    )
+    hits = points_in_cases(packets.select("device_id", "ts"), inner, bucket_ms, coarse_ms, max_buckets,
+                           broadcast_rows)
+    counts = hits.groupBy(F.col("device_id").alias("_d"), (F.col("start_ts") - F.lit(1)).alias("_s"),
+                          (F.col("end_ts") + F.lit(1)).alias("_e")) \
+        .agg(F.count(F.lit(1)).alias("n_packets"))
+    cond = (gaps["device_id"] == counts["_d"]) & (gaps["gap_start_ts"] == counts["_s"]) \
+        & (gaps["gap_end_ts"] == counts["_e"])
+    return gaps.join(counts, cond, "left").select(
+        "device_id", "gap_start_ts", "gap_end_ts", "gap_ms",
+        F.coalesce(F.col("n_packets"), F.lit(0)).cast("bigint").alias("n_packets"),
+    )
+
+
 def device_case_summary(points: DataFrame) -> DataFrame:
     """Per (device_id, case_id) of the joined packets: least and greatest packet ts."""
     return points.groupBy("device_id", "case_id").agg(

@@ -215,6 +215,12 @@ def points_outside_cases(spark: SparkSession, root: str) -> DataFrame:
     return intervals.points_outside_cases(p.packets, p.cases, p.bucket_ms)
 
 
+def case_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Time between consecutive cases of a monitor that no case covers, with the packets sent then."""
+    p = joined_plan(spark, root)
+    return intervals.case_gap_report(p.packets, p.cases, p.bucket_ms)
+
+
 def points_multi_case(spark: SparkSession, root: str) -> DataFrame:
     return intervals.points_multi_case(joined_plan(spark, root).points)
 
