@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 from casetrail.llm.exact_dedup import exact_duplicates
 from casetrail.llm.mixing import mix_sources
 from casetrail.llm.piece_codec import decode_pieces, encode_pieces
+from casetrail.llm.quality import learn_quality, score_quality
 from casetrail.llm.simhash import near_duplicates
 from casetrail.llm.token_counts import count_tokens
+from casetrail.llm.toxicity import learn_severity, score_severity
 
+#: Documents of this expected severity or more count as toxic.
+TOXIC_SEVERITY = 0.5
+#: Documents of this score or more count as good.
+GOOD_SCORE = 0.3
 #: Token limit of one training sequence.
 CONTEXT_TOKENS = 4096
 
@@ -36,11 +42,29 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(documents(spark, root))
 
 
+def toxicity_severity(spark: SparkSession, root: str) -> DataFrame:
+    """Expected severity of every document, learnt from the toxicity labels."""
+    docs = documents(spark, root)
+    model = learn_severity(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    scored = score_severity(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", "severity", (F.col("severity") >= TOXIC_SEVERITY).alias("toxic"))
+
+
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """For every document, the one of its exact copies that stays."""
     return exact_duplicates(documents(spark, root))
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of four folds of five."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = documents(spark, root).select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out)
+    return score_quality(docs, learn_quality(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that the weighted mix of sources takes of every document."""
     mix = F.col("mix")
