@@ -3,8 +3,8 @@
 One zstandard dictionary is trained on texts labelled good, one on texts
 labelled bad. A text is compressed with both, in blocks so that the dictionary
 matters throughout. The difference of the two sizes, over the text's own size,
-is turned into a probability by a logistic curve fitted on labelled texts that
-neither dictionary has seen.
+is turned into a probability by isotonic regression: the rising curve that fits
+labelled texts which neither dictionary has seen.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1024
 DICTIONARY_BYTES = 32 << 10
+#: Every text is measured as if it had so many bytes more of usual good text, since a few words tell little.
+USUAL_BYTES = 50
 
 
 def _blocks(text: bytes) -> list[bytes]:
@@ -37,35 +39,41 @@ class _Ruler:
                 zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False, write_dict_id=False)
             )
 
-    def difference(self, text: bytes) -> float:
-        """(size by the bad dictionary - size by the good one) / size of the text; 0 for an empty text."""
+    def difference(self, text: bytes) -> int:
+        """Size of the text by the bad dictionary less its size by the good one."""
         good, bad = (sum(len(c.compress(block)) for block in _blocks(text)) for c in self.compressors)
-        return (bad - good) / max(1, len(text))
+        return bad - good
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries and the logistic curve that turns a size difference into a probability."""
+    """Two dictionaries, the usual difference per byte of good text, and a rising curve to probabilities."""
 
     good: bytes
     bad: bytes
-    slope: float
-    offset: float
+    usual: float
+    curve: tuple[np.ndarray, np.ndarray]
 
-    def score(self, difference: float) -> float:
-        return float(1.0 / (1.0 + np.exp(-np.clip(self.slope * difference + self.offset, -500, 500))))
+    def score(self, difference: int, size: int) -> float:
+        """Probability that a text of ``size`` bytes is good."""
+        share = (difference + USUAL_BYTES * self.usual) / (size + USUAL_BYTES)
+        return float(np.interp(share, *self.curve))
 
 
-def _logistic_curve(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic regression of ``label`` on ``x``, by Newton's method with a slight ridge."""
-    spread = x.std() or 1.0
-    inputs = np.column_stack([(x - x.mean()) / spread, np.ones(len(x))])
-    found = np.zeros(2)
-    for _ in range(30):
-        p = 1.0 / (1.0 + np.exp(-np.clip(inputs @ found, -30, 30)))
-        curve = (inputs * (p * (1 - p))[:, None]).T @ inputs + 1e-3 * np.eye(2)
-        found += np.linalg.solve(curve, inputs.T @ (label - p) - 1e-3 * found)
-    return found[0] / spread, found[1] - found[0] * x.mean() / spread
+def rising_curve(x: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Points of the rising curve nearest to the 0 and 1 of ``label`` over ``x``.
+
+    Neighbouring groups are pooled until their means rise. One imagined text of
+    each label per group keeps the probabilities off 0 and 1.
+    """
+    groups: list[tuple[float, float, int]] = []
+    for at, value in sorted(zip(x.tolist(), label.tolist(), strict=True)):
+        group = (at, float(value), 1)
+        while groups and groups[-1][1] / groups[-1][2] >= group[1] / group[2]:
+            group = tuple(map(sum, zip(groups.pop(), group, strict=True)))
+        groups.append(group)
+    sums, good, count = np.array(groups).T
+    return sums / count, np.maximum.accumulate((good + 1) / (count + 2))
 
 
 def fit_quality(texts: list[bytes], labels: np.ndarray) -> QualityModel:
@@ -79,8 +87,10 @@ def fit_quality(texts: list[bytes], labels: np.ndarray) -> QualityModel:
         dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes())
     ruler = _Ruler(*dictionaries)
     differences = np.array([ruler.difference(text) for text in texts[1::2]])
-    slope, offset = _logistic_curve(differences, labels[1::2])
-    return QualityModel(*dictionaries, float(slope), float(offset))
+    sizes, good = np.array([len(text) for text in texts[1::2]]), labels[1::2]
+    usual = float(differences[good == 1].sum() / max(1, sizes[good == 1].sum()))
+    shares = (differences + USUAL_BYTES * usual) / (sizes + USUAL_BYTES)
+    return QualityModel(*dictionaries, usual, rising_curve(shares, good))
 
 
 def learn_quality(
@@ -112,13 +122,13 @@ def learn_quality(
 def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text") -> DataFrame:
     """``docs`` with ``score``, the probability that each whole text is good.
 
-    A null text counts as empty; an empty text has no size difference and gets
-    the score of that. A column named ``score`` is replaced; others pass unread.
+    A null text counts as empty, and an empty text scores as usual good text does. A column named ``score`` is replaced; others pass unread.
     """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         ruler = _Ruler(model.good, model.bad)
-        return pa.array([model.score(ruler.difference((t.as_py() or "").encode())) for t in texts], pa.float64())
+        found = ((t.as_py() or "").encode() for t in texts)
+        return pa.array([model.score(ruler.difference(text), len(text)) for text in found], pa.float64())
 
     return docs.withColumn("score", score(F.col(text_column).cast("string")))
