@@ -138,10 +138,13 @@ def exact_duplicates(
             yield {"local_key": [x for x, _ in block], "group_key": [y for _, y in block]}
 
     groups = cut_lineage(map_batches(contents, "local_key bigint, group_key bigint", work))
-    members = local.drop("content").join(groups, "local_key")
+    members = local.drop("content")
+    # Batches are summed up first: a group of any size then has few rows where it comes together.
     best = F.struct("n_chars", F.col("id").isNotNull(), (-F.col("id")).alias("first"))
-    keepers = members.groupBy("group_key").agg(F.max(best)["first"].alias("first"), F.count("*").alias("group_size"))
-    return members.join(keepers, "group_key").select(
+    batches = members.groupBy("local_key").agg(F.max(best).alias("best"), F.count("*").alias("n")).join(groups, "local_key")
+    keepers = batches.groupBy("group_key").agg(F.max("best")["first"].alias("first"), F.sum("n").alias("group_size"))
+    decisions = batches.join(keepers, "group_key").select("local_key", "first", "group_size")
+    return members.join(decisions, "local_key").select(
         F.col("id").alias(id_column),
         (-F.col("first")).alias("keep_id"),
         "group_size",
