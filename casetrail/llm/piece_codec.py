@@ -29,7 +29,7 @@ class _Variant(dict):
         self.model, self.dropout, self.seed, self.variant = model, dropout, seed, variant
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED // 4:
+        if len(self) >= REMEMBERED // 2:
             self.clear()
         merged = self.model.merged(part, self.dropout, part_key(part, self.seed, self.variant))
         ids = self[part] = array("i", self.model.piece_ids(merged)).tobytes()
@@ -62,7 +62,7 @@ def _encoder(data: bytes, dropout: float, seed: int, variants: int) -> PieceEnco
 
 
 def encode_pieces(
-    docs: DataFrame, model: bytes, text_column: str = "text", dropout: float = 0.1, seed: int = 17, variants: int = 4
+    docs: DataFrame, model: bytes, text_column: str = "text", dropout: float = 0.1, seed: int = 17, variants: int = 2
 ) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each whole text, in place of any column of that name.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import heapq
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import xxhash
 from sentencepiece import sentencepiece_model_pb2 as model_format
@@ -16,7 +17,10 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 SPACE = "▁"
 MASK = (1 << 64) - 1
 #: Encoded parts that a worker remembers before it starts afresh; this bounds memory and changes no result.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+#: Parts longer than this, such as a line of a million dashes, need an agenda that scales.
+LONG_PART = 1_000
+NEVER = 1 << 31
 #: Space runs stay with the part that follows them; line feeds, tabs and their like stand alone.
 PARTS = re.compile(r" *[^ \x00-\x0c]+| +|[\x00-\x0c]")
 
@@ -55,37 +59,50 @@ class PieceModel:
         """``text`` cut into parts that no merge spans."""
         return PARTS.findall(self.dummy_prefix + text) if text else []
 
-    def merged(self, part: str, dropout: float = 0.0, key: int = 0) -> list[str]:
+    def merged(self, part: str, dropout: float = 0.0, key: int = 1) -> list[str]:
         """``part`` after merging: best rank first, leftmost first among equals.
 
         Candidate merges wait in an agenda. With ``dropout`` above 0 a candidate
-        is skipped when it comes up if the hash of ``key``, its position and its
-        rank falls below that share of all hashes. It is not tried again, but
-        its symbols may still merge with other neighbours.
+        is skipped when it comes up if the hash of ``key`` (odd), its position
+        and its rank falls below that share of all hashes. It is not tried
+        again, but its symbols may still merge with other neighbours.
         """
+        limit = int(dropout * (MASK + 1))
+        if len(part) > LONG_PART:
+            return self._merged_long(part, limit, key)
+        symbols, rank = list(part), self.rank.get
+        agenda = [rank(a + b, NEVER) for a, b in pairwise(symbols)]
+        while agenda and (order := min(agenda)) < NEVER:
+            k = agenda.index(order)
+            if limit and _mixed(key, k, order) < limit:
+                agenda[k] = NEVER
+                continue
+            symbols[k] += symbols.pop(k + 1)
+            del agenda[k]
+            if k < len(agenda):
+                agenda[k] = rank(symbols[k] + symbols[k + 1], NEVER)
+            if k:
+                agenda[k - 1] = rank(symbols[k - 1] + symbols[k], NEVER)
+        return symbols
+
+    def _merged_long(self, part: str, limit: int, key: int) -> list[str]:
+        """The same with a heap for an agenda and linked symbols: its time hardly depends on the part's length."""
         symbols, rank = list(part), self.rank
-        before, after = list(range(-1, len(part) - 1)), list(range(1, len(part) + 1))
-        after[-1] = -1
-        agenda = [
-            (rank[pair], k, pair) for k in range(len(symbols) - 1) if (pair := symbols[k] + symbols[k + 1]) in rank
-        ]
+        before, after = list(range(-1, len(part) - 1)), [*range(1, len(part)), -1]
+        agenda = [(rank[a + b], k, a + b) for k, (a, b) in enumerate(pairwise(symbols)) if a + b in rank]
         heapq.heapify(agenda)
-        limit = int(dropout * (MASK + 1))
         while agenda:
             order, k, pair = heapq.heappop(agenda)
             right = after[k]
-            if right < 0 or not symbols[k] or symbols[k] + symbols[right] != pair:
-                continue
-            if limit and _mixed(key, k, order) < limit:
+            if right < 0 or not symbols[k] or symbols[k] + symbols[right] != pair or _mixed(key, k, order) < limit:
                 continue
             symbols[k], symbols[right] = pair, ""
             after[k] = after[right]
             if after[k] >= 0:
                 before[after[k]] = k
-                if (new := pair + symbols[after[k]]) in rank:
-                    heapq.heappush(agenda, (rank[new], k, new))
-            if before[k] >= 0 and (new := symbols[before[k]] + pair) in rank:
-                heapq.heappush(agenda, (rank[new], before[k], new))
+            for left in (before[k], k):
+                if left >= 0 and after[left] >= 0 and (new := symbols[left] + symbols[after[left]]) in rank:
+                    heapq.heappush(agenda, (rank[new], left, new))
         return [s for s in symbols if s]
 
     def piece_ids(self, symbols: list[str]) -> list[int]:
@@ -103,15 +120,13 @@ class PieceModel:
 
 
 def _mixed(key: int, position: int, order: int) -> int:
-    """A 64-bit hash of three numbers (multiply and shift)."""
-    x = (key ^ (position * 0x9E3779B97F4A7C15) ^ (order * 0xC2B2AE3D27D4EB4F)) & MASK
-    x = ((x ^ (x >> 31)) * 0xBF58476D1CE4E5B9) & MASK
-    return ((x ^ (x >> 29)) * 0x94D049BB133111EB) & MASK
+    """A 64-bit hash of a position and a rank under an odd key, by multiplication."""
+    return ((order << 20) + 2 * position + 1) * key & MASK
 
 
 def part_key(part: str, seed: int, variant: int) -> int:
-    """Key of one variant of a part under a seed."""
-    return xxhash.xxh64_intdigest(part.encode(), seed + variant)
+    """Odd key of one variant of a part under a seed."""
+    return xxhash.xxh64_intdigest(part.encode(), seed + variant) | 1
 
 
 @lru_cache(maxsize=2)

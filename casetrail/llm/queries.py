@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.llm.exact_dedup import exact_duplicates
+from casetrail.llm.interpolated_lm import score_texts
 from casetrail.llm.mixing import mix_sources
 from casetrail.llm.piece_codec import decode_pieces, encode_pieces
 from casetrail.llm.quality import learn_quality, score_quality
+from casetrail.llm.repeated_spans import drop_repeated_spans
 from casetrail.llm.simhash import near_duplicates
 from casetrail.llm.token_counts import count_tokens
 from casetrail.llm.toxicity import learn_severity, score_severity
@@ -55,6 +57,12 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return exact_duplicates(documents(spark, root))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under a bigram model learnt from four folds of five."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return score_texts(documents(spark, root), ~held_out).withColumn("held_out", held_out)
+
+
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learnt from the labels of four folds of five."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -86,6 +94,13 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     return decode_pieces(ids, model)
 
 
+def repeated_span_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words or more that occur earlier."""
+    return drop_repeated_spans(documents(spark, root)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"), "spans"
+    )
+
+
 def piece_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Size of every document in bytes and SentencePiece tokens."""
     return count_tokens(documents(spark, root), piece_model()).select(

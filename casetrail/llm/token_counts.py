@@ -14,12 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.llm.pieces import REMEMBERED, SPACE, PieceModel, load_pieces
+from casetrail.llm.pieces import LONG_PART, REMEMBERED, SPACE, PieceModel, load_pieces
 
 NO_MERGE = np.int32(2**31 - 1)
-#: Every pass goes over whole parts, so the few parts longer than this, such as a line of
-#: a million dashes, are merged one by one with an agenda.
-LONG_PART = 1_000
 
 
 class PieceCounter:
@@ -112,6 +109,7 @@ class PieceCounter:
             self.known.clear()
         cut = [self.model.parts(text.replace(SPACE, " ")) for text in texts]
         new = {part for parts in cut for part in parts if part not in self.known}
+        # Every pass goes over whole parts, so the rare very long ones are merged one by one instead.
         long = {part for part in new if len(part) > LONG_PART}
         self.known.update((part, len(self.model.piece_ids(self.model.merged(part)))) for part in long)
         if short := list(new - long):

@@ -28,7 +28,7 @@ BUCKETS = 1 << 18
 #: A feature that makes up this share of a text, or more, counts in full.
 FULL_SHARE = 0.02
 #: Words whose features a task remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 
 
 class _Features(dict):

@@ -25,8 +25,9 @@ def lower_words(text: bytes) -> list[bytes]:
 
 def utf8(column: pa.Array) -> Iterator[bytes]:
     """The texts of an Arrow string column as UTF-8 bytes; null counts as empty."""
-    for value in column.cast(pa.large_binary()):
-        yield value.as_py() or b""
+    for start in range(0, len(column), 1_000):
+        for value in column.slice(start, 1_000).cast(pa.large_binary()):
+            yield value.as_py() or b""
 
 
 def word_count(text: Column) -> Column:
@@ -43,6 +44,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], type=f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
