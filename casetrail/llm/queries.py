@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.llm.exact_dedup import exact_duplicates
+from casetrail.llm.imatch import edit_robustness
 from casetrail.llm.interpolated_lm import score_texts
 from casetrail.llm.mixing import mix_sources
 from casetrail.llm.piece_codec import decode_pieces, encode_pieces
@@ -57,6 +58,11 @@ def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return exact_duplicates(documents(spark, root))
 
 
+def lexicon_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document, and how it holds when half of the text is replaced."""
+    return edit_robustness(documents(spark, root))
+
+
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Probability of every document under a bigram model learnt from four folds of five."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
