@@ -15,6 +15,8 @@ text has changed. All steps are DataFrame functions.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,8 @@ from casetrail.plans.storage import cut_lineage
 SUBSETS = (2, 4, 6, 8, 12, 16, 16)
 SUBSET_BITS = [k + 1 for k, count in enumerate(SUBSETS) for _ in range(count)]
 SLOT_DIGITS = 4
-EMPTY_SLOT = "0" * SLOT_DIGITS
-#: A term that every document has and no subset keeps, so that documents without lexicon terms stay.
-ANCHOR = 0
+#: Lexicon terms that can share a place of the lookup table.
+PLACE_TERMS = 4
 #: Ids of one run that are put in order together.
 RUN_IDS = 1024
 #: Run starts up to this number are broadcast; more are joined by a shuffle.
@@ -45,9 +46,7 @@ def distinct_terms(text: Column) -> Column:
 
 def banded_lexicon(docs: DataFrame, text_column: str, least_share: float, most_share: float) -> DataFrame:
     """(term, subsets) of the terms in the band; bit k of ``subsets`` says whether subset k keeps the term."""
-    anchored = F.array_append(distinct_terms(F.col(text_column)), F.lit(ANCHOR).cast("bigint"))
-    terms = docs.select(F.explode(anchored).alias("term"))
-    shares = terms.groupBy("term").agg(F.count("*").alias("n"))
+    shares = docs.select(F.explode(distinct_terms(F.col(text_column))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     n_docs = docs.count()
     one_in = F.array(*(F.lit(1 << bits) for bits in SUBSET_BITS))
 
@@ -55,34 +54,68 @@ def banded_lexicon(docs: DataFrame, text_column: str, least_share: float, most_s
         is_kept = F.pmod(F.xxhash64("term", k), F.element_at(one_in, k + 1)) == 0
         return found.bitwiseOR(F.when(is_kept, F.call_function("shiftleft", F.lit(1).cast("bigint"), k)).otherwise(0))
 
-    subsets = F.aggregate(_subset_numbers(), F.lit(0).cast("bigint"), with_subset)
-    in_band = F.col("n").between(least_share * n_docs, most_share * n_docs) & (F.col("term") != ANCHOR)
-    return shares.where(in_band | (F.col("term") == ANCHOR)).select(
-        "term", F.when(F.col("term") == ANCHOR, F.lit(0).cast("bigint")).otherwise(subsets).alias("subsets")
+    return shares.where(F.col("n").between(least_share * n_docs, most_share * n_docs)).select(
+        "term", F.aggregate(_subset_numbers(), F.lit(0).cast("bigint"), with_subset).alias("subsets")
     )
 
 
-def fingerprints(texts: DataFrame, keys: list[str], terms_column: str, lexicon: DataFrame) -> DataFrame:
-    """(keys, fingerprint) of rows with an array of distinct terms; ``keys`` must tell the rows apart."""
-    anchored = F.array_append(terms_column, F.lit(ANCHOR).cast("bigint"))
-    found = (
-        texts.select(*keys, F.explode(anchored).alias("term"))
-        .join(F.broadcast(lexicon), "term")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct("term", "subsets"))).alias("terms"))
+class Lexicon:
+    """A lexicon as two constant arrays: terms by place, and the subsets of each.
+
+    A term stands in one of the few slots of its place, so looking it up takes
+    the same time for every size of lexicon.
+    """
+
+    def __init__(self, lexicon: DataFrame):
+        rows = lexicon.collect()
+        self.places = 1024
+        while True:
+            by_place = defaultdict(list)
+            for row in rows:
+                by_place[row["term"] % self.places].append(row)
+            if max(map(len, by_place.values()), default=0) <= PLACE_TERMS:
+                break
+            self.places *= 2
+        slots = [row for place in range(self.places) for row in (by_place[place] + [None] * PLACE_TERMS)[:PLACE_TERMS]]
+        self.terms, self.subsets = (
+            F.split(F.lit(",".join(str(row[name]) if row else "0" for row in slots)), ",").cast("array<bigint>")
+            for name in ("term", "subsets")
+        )
+
+    def subsets_of(self, term: Column) -> Column:
+        """Subsets that keep ``term``; null for a term outside the lexicon."""
+        at = (F.pmod(term, F.lit(self.places)) * PLACE_TERMS).cast("int")
+        found = F.lit(None).cast("bigint")
+        for k in range(PLACE_TERMS):
+            found = F.when(self.terms[at + k] == term, self.subsets[at + k]).otherwise(found)
+        return found
+
+
+def fingerprint_slots(text: Column, lexicon: Lexicon) -> Column:
+    """One number for each subset: a hash of the text's sorted distinct terms that it keeps, or 0 if it keeps none."""
+    found = F.transform(distinct_terms(text), lambda t: F.struct(t.alias("term"), lexicon.subsets_of(t).alias("subsets")))
+    known = F.array_sort(F.filter(found, lambda t: t["subsets"].isNotNull()))
+    nothing = F.xxhash64(F.array().cast("array<bigint>"))
+
+    def hashes(terms: Column) -> Column:
+        return F.transform(
+            _subset_numbers(), lambda k: F.xxhash64(F.filter(terms, lambda t: F.getbit(t["subsets"], k) == 1))
+        )
+
+    # The outer transform binds the sorted terms once, so that the subsets do not each sort them again.
+    return F.transform(
+        F.transform(F.array(known), hashes)[0],
+        lambda h: F.when(h == nothing, 0).otherwise(F.pmod(h, F.lit(16**SLOT_DIGITS - 1)) + 1).cast("int"),
     )
 
-    def slot(k: Column) -> Column:
-        kept = F.filter("terms", lambda t: F.getbit(t["subsets"], k) == 1)
-        digits = F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(kept), F.lit(16**SLOT_DIGITS - 1)) + 1), SLOT_DIGITS, "0"))
-        return F.when(F.size(kept) > 0, digits).otherwise(F.lit(EMPTY_SLOT))
 
-    slots = F.transform(_subset_numbers(), slot)
-    return found.select(*keys, F.array_join(slots, "").alias("fingerprint"))
+def as_digits(slots: Column) -> Column:
+    """The slots of a fingerprint as one string of hex digits."""
+    return F.array_join(F.transform(slots, lambda s: F.lower(F.lpad(F.hex(s), SLOT_DIGITS, "0"))), "")
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """From 0 to 1, how far two fingerprints agree.
+    """From 0 to 1, how far the slots of two fingerprints agree.
 
     Slots that are empty in both say nothing. The others count by how few terms
     their subset keeps, as a small subset changes least by chance. Equal
@@ -90,16 +123,16 @@ def likeness(one: Column, other: Column) -> Column:
     """
     weights = F.array(*(F.lit(float(1 << bits)) for bits in SUBSET_BITS))
 
-    def weight_where(test) -> Column:
-        def add(total: Column, k: Column) -> Column:
-            a, b = (F.substring(c, k * SLOT_DIGITS + 1, F.lit(SLOT_DIGITS)) for c in (one, other))
-            return total + F.when(test(a, b), F.element_at(weights, k + 1)).otherwise(0.0)
-
-        return F.aggregate(_subset_numbers(), F.lit(0.0), add)
+    def add(total: Column, k: Column) -> Column:
+        a, b, weight = one[k], other[k], weights[k]
+        return F.struct(
+            (total["agree"] + F.when((a == b) & (a != 0), weight).otherwise(0.0)).alias("agree"),
+            (total["used"] + F.when((a != 0) | (b != 0), weight).otherwise(0.0)).alias("used"),
+        )
 
-    agree = weight_where(lambda a, b: (a == b) & (a != EMPTY_SLOT))
-    used = weight_where(lambda a, b: (a != EMPTY_SLOT) | (b != EMPTY_SLOT))
-    return F.when(one == other, 1.0).otherwise(F.coalesce(agree / F.nullif(used, F.lit(0.0)), F.lit(0.0)))
+    start = F.struct(F.lit(0.0).alias("agree"), F.lit(0.0).alias("used"))
+    share = F.aggregate(_subset_numbers(), start, add, lambda t: t["agree"] / F.nullif(t["used"], F.lit(0.0)))
+    return F.when(one == other, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
 def with_next(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -150,44 +183,34 @@ def edit_robustness(
     start of the next document's text. Returns id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited (likeness to the edited
     version) and near_next (likeness to the next document). Null texts count as
-    empty; texts without lexicon terms share the empty fingerprint. Ids should
-    be unique: of rows that share an id, one is returned. Other columns are not
+    empty; texts without lexicon terms share the empty fingerprint. Rows
+    that share an id are followed by one another. Other columns are not
     read, and an empty table gives no rows.
     """
-    lexicon = cut_lineage(banded_lexicon(docs, text_column, least_share, most_share))
+    lexicon = Lexicon(banded_lexicon(docs, text_column, least_share, most_share))
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(
         F.substring(F.col("text"), F.lit(1), F.char_length("text") - half), F.substring(F.col("next_text"), F.lit(1), half)
     )
-    pairs = with_next(docs, id_column, text_column).select(
-        "run", "id", "next_id", F.char_length("text").cast("bigint").alias("n_chars"), "text", edited.alias("edited")
-    )
-    facts = ["run", "id", "next_id", "n_chars", "edited_sha256", "version"]
-    versions = F.explode(
-        F.array(
-            F.struct(F.lit(0).alias("version"), F.col("text").alias("text")),
-            F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")),
-        )
-    )
-    texts = (
-        pairs.withColumn("edited_sha256", F.sha2("edited", 256))
-        .select(*facts[:-1], versions.alias("v"))
-        .select(*facts[:-1], "v.version", distinct_terms(F.col("v.text")).alias("terms"))
-    )
-    prints = fingerprints(texts, facts, "terms", lexicon)
-    both = cut_lineage(
-        prints.groupBy(*facts[:-1]).agg(
-            F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
-            F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
+    found = cut_lineage(
+        with_next(docs, id_column, text_column)
+        .withColumn("edited", edited)
+        .select(
+            "id",
+            "next_id",
+            F.char_length("text").cast("bigint").alias("n_chars"),
+            F.sha2("edited", 256).alias("edited_sha256"),
+            fingerprint_slots(F.col("text"), lexicon).alias("slots"),
+            fingerprint_slots(F.col("edited"), lexicon).alias("edited_slots"),
         )
     )
-    following = both.groupBy(F.col("id").alias("following_id")).agg(F.min("fingerprint").alias("next_fingerprint"))
-    return both.join(following, F.col("next_id").eqNullSafe(F.col("following_id")), "left").select(
+    following = found.groupBy(F.col("id").alias("following_id")).agg(F.min("slots").alias("next_slots"))
+    return found.join(following, F.col("next_id").eqNullSafe(F.col("following_id")), "left").select(
         F.col("id").alias(id_column),
         "n_chars",
         "edited_sha256",
-        "fingerprint",
-        "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        as_digits(F.col("slots")).alias("fingerprint"),
+        as_digits(F.col("edited_slots")).alias("edited_fingerprint"),
+        likeness(F.col("slots"), F.col("edited_slots")).alias("near_edited"),
+        likeness(F.col("slots"), F.col("next_slots")).alias("near_next"),
     )
