@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.llm.packing import WordHashes, from_low_bytes, low_bytes, packed, spread, unpacked
+from casetrail.llm.packing import WordHashes, packed, spread, unpacked
 from casetrail.llm.words import lower_words, map_batches, utf8
 from casetrail.plans.storage import cut_lineage
 
@@ -34,8 +34,8 @@ BLOCK_TOKENS = 1 << 21
 BUCKET_KEYS = 1 << 20
 #: Tokens that stand for the end and, as a context only, the start of a text; no word hashes to them.
 END, START = np.uint64(1), np.uint64(0)
-#: Of a hash, these bytes travel besides the bits that choose its bucket.
-WORD_BYTES, PAIR_BYTES = 7, 5
+#: So many bits of a hash travel, besides the bits that choose its bucket.
+WORD_BITS, PAIR_BITS = 56, 40
 #: Context frequencies are grouped by powers of two up to this one.
 TOP_FREQUENCY = 24
 #: Estimates are compared with the equal share in half powers of two; 0 stands for an estimate of zero.
@@ -60,8 +60,8 @@ class Block:
             unpacked(row["ids"], np.int64),
             unpacked(row["training"], np.int8).astype(bool),
             unpacked(row["lengths"], np.int32),
-            np.frombuffer(row["words"], np.uint64),
-            unpacked(row["tokens"], np.int32).astype(np.int64),
+            unpacked(row["words"], np.uint64),
+            unpacked(row["tokens"], np.int32, rising=False).astype(np.int64),
         )
 
     def __post_init__(self):
@@ -87,10 +87,9 @@ class Block:
 
 
 def _by_bucket(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order of ``keys`` by bucket, and the buckets in use with where each begins."""
-    buckets = (keys >> np.uint64(64 - bits)).astype(np.int64)
-    order = np.argsort(buckets, kind="stable")
-    used, begins = np.unique(buckets[order], return_index=True)
+    """Ascending order of ``keys``, and the buckets in use with where each begins."""
+    order = np.argsort(keys)
+    used, begins = np.unique((keys[order] >> np.uint64(64 - bits)).astype(np.int64), return_index=True)
     return order, used, begins
 
 
@@ -106,8 +105,8 @@ def text_blocks(docs: DataFrame, id_column: str, text_column: str, is_training:
             "ids": packed(np.array([i for i, _, _ in texts], np.int64)),
             "training": packed(np.array([t for _, t, _ in texts], np.int8)),
             "lengths": packed(np.array([len(w) for _, _, w in texts], np.int32)),
-            "words": words.tobytes(),
-            "tokens": packed(tokens[2:].astype(np.int32)),
+            "words": packed(words),
+            "tokens": packed(tokens[2:].astype(np.int32), rising=False),
         }
         return {"block": [number], "tuning": [tuned]} | {name: [value] for name, value in columns.items()}
 
@@ -138,7 +137,7 @@ NO_ID = (1 << 63) - 1
 
 
 def corpus_counts(blocks: DataFrame, bits: int) -> DataFrame:
-    """(block, bucket, words, pairs, n_types): counts over all training texts, in the order of each block's requests.
+    """(block, tuning, bucket, words, pairs, n_types): counts over all training texts, in the order of each block's requests.
 
     ``n_types`` is the number of distinct training words of a bucket, on one of its rows.
     """
@@ -149,35 +148,40 @@ def corpus_counts(blocks: DataFrame, bits: int) -> DataFrame:
             counts = block.counts() if not row["tuning"] else [np.zeros(len(k), np.int64) for k in block.keys]
             found: dict[int, dict] = {}
             for name, keys, own, width in zip(
-                ("word", "pair"), block.keys, counts, (WORD_BYTES, PAIR_BYTES), strict=True
+                ("word", "pair"), block.keys, counts, (WORD_BITS, PAIR_BITS), strict=True
             ):
                 order, buckets, begins = _by_bucket(keys, bits)
                 for bucket, a, b in zip(buckets.tolist(), begins, [*begins[1:], len(order)], strict=True):
-                    entry = found.setdefault(bucket, {"bucket": [bucket], "block": [row["block"]]})
-                    entry[f"{name}_keys"] = [low_bytes(keys[order[a:b]], width)]
-                    entry[f"{name}_counts"] = [packed(own[order[a:b]].astype(np.int32))]
+                    entry = found.setdefault(bucket, {"bucket": [bucket], "block": [row["block"]], "tuning": [row["tuning"]]})
+                    within = (keys[order[a:b]] << np.uint64(bits)) >> np.uint64(64 - width)
+                    entry[f"{name}_keys"] = [packed(within)]
+                    entry[f"{name}_counts"] = [packed(own[order[a:b]].astype(np.int32), rising=False)]
             empty = dict.fromkeys(("word_keys", "word_counts", "pair_keys", "pair_counts"), [None])
             yield from (empty | entry for entry in found.values())
 
     def sums(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        replies = {"block": table["block"], "bucket": table["bucket"]}
+        replies = {name: table[name] for name in ("block", "tuning", "bucket")}
         n_types = 0
-        for name, width in (("word", WORD_BYTES), ("pair", PAIR_BYTES)):
-            keys = from_low_bytes([r[f"{name}_keys"] or b"" for r in rows], width)
-            own = [unpacked(r[f"{name}_counts"], np.int32) if r[f"{name}_keys"] else np.zeros(0, int) for r in rows]
+        nothing = packed(np.zeros(0, np.uint64))
+        for name in ("word", "pair"):
+            keys = np.concatenate([unpacked(r[f"{name}_keys"] or nothing, np.uint64) for r in rows])
+            own = [unpacked(r[f"{name}_counts"] or nothing, np.int32, rising=False) for r in rows]
             distinct, at = np.unique(keys, return_inverse=True)
             totals = np.bincount(at, weights=np.concatenate(own), minlength=len(distinct)).astype(np.int64)
             if name == "word":
                 n_types = int((totals > 0).sum())
             parts = np.split(totals[at], np.cumsum([len(x) for x in own])[:-1])
-            replies[f"{name}s"] = pa.array([packed(part) if len(part) else None for part in parts], pa.binary())
+            replies[f"{name}s"] = pa.array(
+                [packed(part.astype(np.int64), rising=False) if len(part) else None for part in parts], pa.binary()
+            )
         replies["n_types"] = pa.array([n_types] + [0] * (len(rows) - 1), pa.int64())
         return pa.table(replies)
 
-    schema = "bucket int, block bigint, word_keys binary, word_counts binary, pair_keys binary, pair_counts binary"
+    schema = "bucket int, block bigint, tuning boolean, word_keys binary, "
+    schema += "word_counts binary, pair_keys binary, pair_counts binary"
     return map_batches(blocks, schema, requests).groupBy("bucket").applyInArrow(
-        sums, "block bigint, bucket int, words binary, pairs binary, n_types bigint"
+        sums, "block bigint, tuning boolean, bucket int, words binary, pairs binary, n_types bigint"
     )
 
 
@@ -198,7 +202,7 @@ def _with_counts(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple
         counts = []
         for name, keys in zip(("words", "pairs"), block.keys, strict=True):
             found = np.zeros(len(keys), dtype=np.int64)
-            parts = [unpacked(reply[name], np.int64) for reply in replies if reply[name]]
+            parts = [unpacked(reply[name], np.int64, rising=False) for reply in replies if reply[name]]
             found[_by_bucket(keys, bits)[0]] = np.concatenate(parts)
             counts.append(found)
         yield block, *counts
@@ -288,8 +292,12 @@ def score_texts(
     bits = max(4, math.ceil(math.log2(1 + n_all / BUCKET_KEYS)))
     replies = cut_lineage(corpus_counts(blocks, bits))
     corpus = Corpus(n_tokens, replies.agg(F.sum("n_types")).first()[0] or 0, n_texts)
-    answers = replies.groupBy("block").agg(F.collect_list(F.struct("bucket", "words", "pairs")).alias("replies"))
-    weights = mixture_weights(tuning_cells(blocks.where("tuning").join(answers, "block"), corpus, bits))
+
+    def answered(kind: str) -> DataFrame:
+        reply = F.collect_list(F.struct("bucket", "words", "pairs")).alias("replies")
+        return blocks.where(kind).join(replies.where(kind).groupBy("block").agg(reply), "block")
+
+    weights = mixture_weights(tuning_cells(answered("tuning"), corpus, bits))
 
     def work(batches: Iterator[pa.RecordBatch]):
         for block, words, pairs in _with_counts(batches, bits):
@@ -317,5 +325,5 @@ def score_texts(
             }
 
     schema = "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    scored = map_batches(blocks.where("not tuning").join(answers, "block"), schema, work)
+    scored = map_batches(answered("not tuning"), schema, work)
     return scored.withColumnRenamed("id", id_column)

@@ -29,17 +29,17 @@ def spread(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """Differences of neighbouring numbers, their bytes by significance, compressed."""
-    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
-    return zstandard.ZstdCompressor(level=1).compress(steps.view(np.uint8).reshape(len(steps), -1).T.tobytes())
+def packed(numbers: np.ndarray, rising: bool = True) -> bytes:
+    """``numbers`` compressed, their bytes by significance; of ``rising`` ones, the differences between neighbours."""
+    values = np.diff(numbers, prepend=numbers.dtype.type(0)) if rising else numbers
+    return zstandard.ZstdCompressor(level=1).compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
-def unpacked(data: bytes, kind: type) -> np.ndarray:
+def unpacked(data: bytes, kind: type, rising: bool = True) -> np.ndarray:
     """The numbers that :func:`packed` made ``data`` from."""
     columns = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-    width = np.dtype(kind).itemsize
-    return np.cumsum(np.ascontiguousarray(columns.reshape(width, -1).T).view(kind).ravel(), dtype=kind)
+    values = np.ascontiguousarray(columns.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if rising else values
 
 
 def low_bytes(hashes: np.ndarray, width: int) -> bytes:

@@ -81,8 +81,8 @@ def _block_places(texts: list[tuple[int, np.ndarray]], window: int, bits: int) -
         yield row | {"hashes": [None]}
 
 
-def _repeats(places: pa.Table) -> pa.Table:
-    """(id, starts) of the windows of one bucket that are not the first of their hash."""
+def _repeats(places: pa.Table, bits: int) -> pa.Table:
+    """The windows of one bucket that are not the first of their hash, packed by group of documents."""
     hashes, ids, starts, known = [], [], [], []
     for row in places.to_pylist():
         row_ids = np.repeat(unpacked(row["ids"], np.int64), unpacked(row["counts"], np.int32))
@@ -99,10 +99,28 @@ def _repeats(places: pa.Table) -> pa.Table:
         later = order[1:][keys[order[1:]] == keys[order[:-1]]]
         known.append((all_ids[later], all_starts[later]))
     ids, starts = (np.concatenate([k[n] for k in known]) for n in (0, 1))
+    groups = (spread(ids.view(np.uint64) * np.uint64(BASE)) >> np.uint64(64 - bits)).astype(np.int32)
+    order = np.lexsort((starts, ids, groups))
+    groups, ids, starts = groups[order], ids[order], starts[order].astype(np.int32)
+    cuts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+    parts = list(zip(cuts, [*cuts[1:], len(ids)], strict=False))
+    return pa.table(
+        {
+            "documents": pa.array(groups[cuts], pa.int32()),
+            "ids": pa.array([packed(ids[a:b]) for a, b in parts], pa.binary()),
+            "starts": pa.array([packed(starts[a:b]) for a, b in parts], pa.binary()),
+        }
+    )
+
+
+def _by_document(repeats: pa.Table) -> pa.Table:
+    """(id, starts) of each document of one group, from the packed rows of all buckets."""
+    ids = np.concatenate([unpacked(x.as_py(), np.int64) for x in repeats["ids"]])
+    starts = np.concatenate([unpacked(x.as_py(), np.int32) for x in repeats["starts"]])
     order = np.argsort(ids, kind="stable")
-    ids, starts = ids[order], starts[order].astype(np.int32)
-    cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.zeros(0, np.int64)
-    parts = [starts[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=False)]
+    ids, starts = ids[order], starts[order]
+    cuts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    parts = [starts[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)]
     return pa.table({"id": pa.array(ids[cuts], pa.int64()), "starts": pa.array(parts, pa.binary())})
 
 
@@ -150,15 +168,17 @@ def drop_repeated_spans(
         if block:
             yield from _block_places(block, window, bits)
 
-    repeats = map_batches(rows, PLACES, hashed).groupBy("bucket").applyInArrow(_repeats, "id bigint, starts binary")
-    by_document = repeats.groupBy("id").agg(F.collect_list("starts").alias("starts"))
+    repeats = map_batches(rows, PLACES, hashed).groupBy("bucket").applyInArrow(
+        lambda places: _repeats(places, bits), "documents int, ids binary, starts binary"
+    )
+    by_document = repeats.groupBy("documents").applyInArrow(_by_document, "id bigint, starts binary")
 
     def cut(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             found = {name: [] for name in ("n_words", "n_removed", "spans", "kept_text")}
             for text, starts in zip(utf8(batch.column(1)), batch.column(2), strict=True):
                 words = text.split()
-                at = np.frombuffer(b"".join(starts.as_py() or []), np.int32).astype(np.int64)
+                at = np.frombuffer(starts.as_py() or b"", np.int32).astype(np.int64)
                 spans = covered_spans(at[at + window <= len(words)], window, len(words))
                 kept, end = [], 0
                 for a, b in spans.tolist():
