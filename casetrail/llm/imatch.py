@@ -25,6 +25,8 @@ from casetrail.plans.storage import cut_lineage
 #: Subsets that keep one term in 2, 4, 8, ... of the lexicon: 64 in all.
 SUBSETS = (2, 4, 6, 8, 12, 16, 16)
 SUBSET_BITS = [k + 1 for k, count in enumerate(SUBSETS) for _ in range(count)]
+#: The first so many of them keep one term in 16 or more.
+LARGE_SUBSETS = sum(SUBSETS[:4])
 SLOT_DIGITS = 4
 #: Lexicon terms that can share a place of the lookup table.
 PLACE_TERMS = 4
@@ -40,7 +42,7 @@ def _subset_numbers() -> Column:
 
 def distinct_terms(text: Column) -> Column:
     """64-bit hashes of the distinct words of a text, in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
@@ -84,7 +86,7 @@ class Lexicon:
 
     def subsets_of(self, term: Column) -> Column:
         """Subsets that keep ``term``; null for a term outside the lexicon."""
-        at = (F.pmod(term, F.lit(self.places)) * PLACE_TERMS).cast("int")
+        at = term.bitwiseAND(F.lit(self.places - 1)).cast("int") * PLACE_TERMS
         found = F.lit(None).cast("bigint")
         for k in range(PLACE_TERMS):
             found = F.when(self.terms[at + k] == term, self.subsets[at + k]).otherwise(found)
@@ -97,15 +99,21 @@ def fingerprint_slots(text: Column, lexicon: Lexicon) -> Column:
     known = F.array_sort(F.filter(found, lambda t: t["subsets"].isNotNull()))
     nothing = F.xxhash64(F.array().cast("array<bigint>"))
 
-    def hashes(terms: Column) -> Column:
-        return F.transform(
-            _subset_numbers(), lambda k: F.xxhash64(F.filter(terms, lambda t: F.getbit(t["subsets"], k) == 1))
-        )
+    def hashes(terms: Column, first: int, last: int) -> Column:
+        def kept(k: Column) -> Column:
+            return F.xxhash64(F.filter(terms, lambda t: F.getbit(t["subsets"], k) == 1))
+
+        return F.transform(F.sequence(F.lit(first), F.lit(last)), kept)
 
-    # The outer transform binds the sorted terms once, so that the subsets do not each sort them again.
+    # The small subsets only go through the terms that at least one of them keeps. The outer
+    # transforms bind each list once, so that it is not made anew for every subset.
+    in_small = F.filter(known, lambda t: F.shiftrightunsigned(t["subsets"], LARGE_SUBSETS) != 0)
+    found = F.concat(
+        F.transform(F.array(known), lambda terms: hashes(terms, 0, LARGE_SUBSETS - 1))[0],
+        F.transform(F.array(in_small), lambda terms: hashes(terms, LARGE_SUBSETS, len(SUBSET_BITS) - 1))[0],
+    )
     return F.transform(
-        F.transform(F.array(known), hashes)[0],
-        lambda h: F.when(h == nothing, 0).otherwise(F.pmod(h, F.lit(16**SLOT_DIGITS - 1)) + 1).cast("int"),
+        found, lambda h: F.when(h == nothing, 0).otherwise(F.pmod(h, F.lit(16**SLOT_DIGITS - 1)) + 1).cast("int")
     )
 
 
