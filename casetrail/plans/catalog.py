@@ -398,13 +398,16 @@ def meter_reading_gaps(spark: SparkSession, root: str, span_ms: int = 2 * meters
 
 def meta_bootstrap(spark: SparkSession, root: str, ds: str = RUN_DATE,
                    default_mark: int = DEFAULT_MARK) -> DataFrame:
-    """First run of the track job with no state: etl_meta starts empty and the default mark applies."""
+    """First run of the track job with no state: etl_meta starts empty and the default mark applies.
+
+    Each date has a store of its own, so no earlier bootstrap is taken for state.
+    """
     from dataclasses import replace
 
     from casetrail.sources.tables import empty_etl_meta
 
     t = replace(tables(spark, root), etl_meta=empty_etl_meta(spark))
-    return TrackJob(spark, t, job_root(spark, root, "bootstrap"), default_mark=default_mark).run(ds)
+    return TrackJob(spark, t, job_root(spark, root, f"bootstrap-{ds}"), default_mark=default_mark).run(ds)
 
 
 def device_snapshot(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:

@@ -1,9 +1,9 @@
 """Dated tables under one storage root.
 
 Every table is a Parquet dataset partitioned by the run date ``ds``
-(``yyyyMMdd``). Writing replaces only the partition of that date (dynamic
-partition overwrite), so a rerun of a date is idempotent and other dates are
-never touched. Stage completion is recorded as empty marker files under
+(``yyyyMMdd``). Writing replaces the whole partition of that date, also when
+there are no new rows, so a rerun of a date leaves none of its old rows behind;
+other dates are never touched. Stage completion is recorded as empty marker files under
 ``_stages/ds=<ds>/attempt=<n>/`` so that an interrupted run can resume after
 its last finished stage; a fresh run of a date opens a new attempt.
 """
@@ -19,7 +19,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 def session_storage_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs: ``casetrail.storage.root``, else the checkpoint dir, else the warehouse."""
+    """Shared folder for job outputs: ``casetrail.storage.root``, else the checkpoint dir.
+
+    Where neither is set, a local session uses its warehouse folder; on a
+    cluster that could be a folder of one machine, so this raises an error.
+    """
     for key in ("casetrail.storage.root", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
@@ -27,6 +31,8 @@ def session_storage_root(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
@@ -57,14 +63,9 @@ class DatedStore:
         return f"{self.root}/{name}"
 
     def write(self, name: str, frame: DataFrame, ds: str, partition_by: tuple[str, ...] = ()) -> None:
-        """Replace the ``ds`` partition of table ``name`` with ``frame``."""
-        (
-            frame.withColumn("ds", F.lit(ds))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ds", *partition_by)
-            .parquet(self.path(name))
-        )
+        """Replace the whole ``ds`` partition of table ``name`` with ``frame``."""
+        writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(f"{self.path(name)}/ds={ds}")
 
     def write_read(self, name: str, frame: DataFrame, ds: str) -> DataFrame:
         """Write ``frame`` as the ``ds`` partition of ``name`` and return the written rows."""

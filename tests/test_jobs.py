@@ -49,6 +49,21 @@ def test_track_run_matches_lazy_plan_and_reruns_identically(spark, root, scratch
     assert rows(again.ledger("20260110")) == ledger
 
 
+def test_rerun_of_a_date_leaves_none_of_its_old_rows(spark, root, scratch):
+    tables = TelemetryTables.from_folder(spark, root)
+    job = TrackJob(spark, tables, scratch)
+    job.run("20260109")
+    other = record_keys(job.records("20260109"))
+    job.run("20260110")
+    stamps = [(r.start_stamp,) for ds in ("20260109", "20260110") for r in job.records(ds).collect()]
+    assert stamps
+    uploaded = tables.uploaded.union(spark.createDataFrame(stamps, tables.uploaded.schema))
+    again = TrackJob(spark, replace(tables, uploaded=uploaded), scratch)
+    again.run("20260110")
+    assert again.records("20260110").count() == 0 and again.ledger("20260110").count() == 0
+    assert record_keys(again.records("20260109")) == other
+
+
 def test_resume_after_stop_neither_loses_nor_doubles(spark, root, scratch):
     tables = TelemetryTables.from_folder(spark, root)
     clean = TrackJob(spark, tables, os.path.join(scratch, "clean"))
@@ -131,6 +146,13 @@ def test_stream_restart_gives_each_packet_once(spark, root, scratch):
     assert rows(stream.quarantine()) == rows(tracks.track_quarantine(every))
 
 
+def test_backfill_exports_each_case_once(spark, root, scratch):
+    job = TrackJob(spark, TelemetryTables.from_folder(spark, root), scratch)
+    job.backfill("20260112", "20260113")
+    cases = rows(job.ledger("20260112").union(job.ledger("20260113")), ["device_id", "case_id"])
+    assert cases and max(cases.values()) == 1
+
+
 def test_case_keyed_ledger_never_exports_a_case_twice(spark, root, scratch):
     tables = TelemetryTables.from_folder(spark, root)
     job = TrackJob(spark, tables, scratch, ledger_by_case=True)
