@@ -6,27 +6,29 @@ band, not by the corpus: a document has some number of distinct terms on
 average, and no more terms than that number over the lower share can reach it.
 
 A fingerprint has one slot for each of several random subsets of the lexicon.
-A slot is the hash of the document's sorted distinct terms that the subset
-keeps, so it stays the same until one of these terms comes or goes. Subsets
-keep from half of the terms down to one in 128: the large ones tell close
-versions of short texts apart, the small ones still agree when much of a long
-text has changed. All steps are DataFrame functions.
+A slot is the hash of the document's sorted distinct terms that lie in the
+subset, so it stays the same until one of these terms comes or goes. The lexicon
+is dealt at random into 2, 4, 8, ... up to 128 parts, and some parts of each deal
+are the subsets: the large ones tell close versions of short texts apart, the
+small ones still agree when much of a long text has changed. All steps are
+DataFrame functions.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.plans.storage import cut_lineage
 
-#: Subsets that keep one term in 2, 4, 8, ... of the lexicon: 64 in all.
+#: Subsets that hold one term in 2, 4, 8, ... of the lexicon: 64 in all.
 SUBSETS = (2, 4, 6, 8, 12, 16, 16)
 SUBSET_BITS = [k + 1 for k, count in enumerate(SUBSETS) for _ in range(count)]
-#: The first so many of them keep one term in 16 or more.
-LARGE_SUBSETS = sum(SUBSETS[:4])
+#: Low bits of a term's hash that stand behind the number of its subset.
+TERM_BITS = 57
 SLOT_DIGITS = 4
 #: Lexicon terms that can share a place of the lookup table.
 PLACE_TERMS = 4
@@ -47,74 +49,70 @@ def distinct_terms(text: Column) -> Column:
 
 
 def banded_lexicon(docs: DataFrame, text_column: str, least_share: float, most_share: float) -> DataFrame:
-    """(term, subsets) of the terms in the band; bit k of ``subsets`` says whether subset k keeps the term."""
+    """(term) of the terms in the band."""
     shares = docs.select(F.explode(distinct_terms(F.col(text_column))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     n_docs = docs.count()
-    one_in = F.array(*(F.lit(1 << bits) for bits in SUBSET_BITS))
-
-    def with_subset(found: Column, k: Column) -> Column:
-        is_kept = F.pmod(F.xxhash64("term", k), F.element_at(one_in, k + 1)) == 0
-        return found.bitwiseOR(F.when(is_kept, F.call_function("shiftleft", F.lit(1).cast("bigint"), k)).otherwise(0))
-
-    return shares.where(F.col("n").between(least_share * n_docs, most_share * n_docs)).select(
-        "term", F.aggregate(_subset_numbers(), F.lit(0).cast("bigint"), with_subset).alias("subsets")
-    )
+    return shares.where(F.col("n").between(least_share * n_docs, most_share * n_docs)).select("term")
 
 
 class Lexicon:
-    """A lexicon as two constant arrays: terms by place, and the subsets of each.
+    """A lexicon as a constant array of terms by place.
 
     A term stands in one of the few slots of its place, so looking it up takes
     the same time for every size of lexicon.
     """
 
     def __init__(self, lexicon: DataFrame):
-        rows = lexicon.collect()
+        terms = [row["term"] for row in lexicon.collect()]
         self.places = 1024
         while True:
             by_place = defaultdict(list)
-            for row in rows:
-                by_place[row["term"] % self.places].append(row)
+            for term in terms:
+                by_place[term % self.places].append(term)
             if max(map(len, by_place.values()), default=0) <= PLACE_TERMS:
                 break
             self.places *= 2
-        slots = [row for place in range(self.places) for row in (by_place[place] + [None] * PLACE_TERMS)[:PLACE_TERMS]]
-        self.terms, self.subsets = (
-            F.split(F.lit(",".join(str(row[name]) if row else "0" for row in slots)), ",").cast("array<bigint>")
-            for name in ("term", "subsets")
-        )
+        slots = [term for place in range(self.places) for term in (by_place[place] + [0] * PLACE_TERMS)[:PLACE_TERMS]]
+        self.terms = F.split(F.lit(",".join(map(str, slots))), ",").cast("array<bigint>")
 
-    def subsets_of(self, term: Column) -> Column:
-        """Subsets that keep ``term``; null for a term outside the lexicon."""
+    def holds(self, term: Column) -> Column:
         at = term.bitwiseAND(F.lit(self.places - 1)).cast("int") * PLACE_TERMS
-        found = F.lit(None).cast("bigint")
-        for k in range(PLACE_TERMS):
-            found = F.when(self.terms[at + k] == term, self.subsets[at + k]).otherwise(found)
+        found = self.terms[at] == term
+        for k in range(1, PLACE_TERMS):
+            found = found | (self.terms[at + k] == term)
         return found
 
 
+def _in_subsets(term: Column) -> Column:
+    """The term once for each subset that holds it, as the number of the subset followed by the term's low bits."""
+    low = F.greatest(term.bitwiseAND(F.lit((1 << TERM_BITS) - 1)), F.lit(1).cast("bigint"))
+    found, deal = [], F.xxhash64(term)
+    for level, (count, first) in enumerate(zip(SUBSETS, accumulate(SUBSETS, initial=0), strict=False), start=1):
+        part = F.shiftrightunsigned(deal, 8 * level).bitwiseAND(F.lit((1 << level) - 1))
+        found.append(F.when(part < count, F.shiftleft(part + first, TERM_BITS) + low))
+    return F.array_compact(F.array(*found))
+
+
 def fingerprint_slots(text: Column, lexicon: Lexicon) -> Column:
-    """One number for each subset: a hash of the text's sorted distinct terms that it keeps, or 0 if it keeps none."""
-    found = F.transform(distinct_terms(text), lambda t: F.struct(t.alias("term"), lexicon.subsets_of(t).alias("subsets")))
-    known = F.array_sort(F.filter(found, lambda t: t["subsets"].isNotNull()))
-    nothing = F.xxhash64(F.array().cast("array<bigint>"))
-
-    def hashes(terms: Column, first: int, last: int) -> Column:
-        def kept(k: Column) -> Column:
-            return F.xxhash64(F.filter(terms, lambda t: F.getbit(t["subsets"], k) == 1))
-
-        return F.transform(F.sequence(F.lit(first), F.lit(last)), kept)
-
-    # The small subsets only go through the terms that at least one of them keeps. The outer
-    # transforms bind each list once, so that it is not made anew for every subset.
-    in_small = F.filter(known, lambda t: F.shiftrightunsigned(t["subsets"], LARGE_SUBSETS) != 0)
-    found = F.concat(
-        F.transform(F.array(known), lambda terms: hashes(terms, 0, LARGE_SUBSETS - 1))[0],
-        F.transform(F.array(in_small), lambda terms: hashes(terms, LARGE_SUBSETS, len(SUBSET_BITS) - 1))[0],
-    )
-    return F.transform(
-        found, lambda h: F.when(h == nothing, 0).otherwise(F.pmod(h, F.lit(16**SLOT_DIGITS - 1)) + 1).cast("int")
+    """One number for each subset: a hash of the text's sorted distinct terms in it, or 0 if there are none."""
+    known = F.filter(distinct_terms(text), lexicon.holds)
+    # The bare number of each subset sorts before its terms and so begins its slot.
+    begins = F.split(F.lit(",".join(str(k << TERM_BITS) for k in range(len(SUBSET_BITS)))), ",").cast("array<bigint>")
+    by_subset = F.sort_array(F.concat(begins, F.flatten(F.transform(known, _in_subsets))))
+    nothing = F.lit(0).cast("bigint")
+
+    def add(state: Column, term: Column) -> Column:
+        begun = F.struct(F.concat(state["done"], F.array(state["slot"])).alias("done"), nothing.alias("slot"))
+        return F.when(term.bitwiseAND(F.lit((1 << TERM_BITS) - 1)) == 0, begun).otherwise(
+            F.struct(state["done"].alias("done"), F.xxhash64(state["slot"], term).alias("slot"))
+        )
+
+    start = F.struct(F.array().cast("array<bigint>").alias("done"), nothing.alias("slot"))
+    # The first subset to begin puts the empty start in front of the slots.
+    found = F.aggregate(
+        by_subset, start, add, lambda s: F.slice(F.concat(s["done"], F.array(s["slot"])), 2, len(SUBSET_BITS))
     )
+    return F.transform(found, lambda h: F.when(h == 0, 0).otherwise(F.pmod(h, F.lit(16**SLOT_DIGITS - 1)) + 1).cast("int"))
 
 
 def as_digits(slots: Column) -> Column:
