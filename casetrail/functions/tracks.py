@@ -20,6 +20,12 @@ TRACK_MESSAGE_SCHEMA = (
 )
 """Schema of a track message at the first parse: attributes and packet fields as text."""
 
+LOOSE_TRACK_SCHEMA = "struct<type:string,name:string,format:string,unit:string,srate:string,data:array<string>>"
+PACKET_SCHEMA = "struct<ts:string,val:string>"
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+"""Parser options that keep to standard JSON, as ``try_parse_json`` does."""
+
 SAMPLE_ARRAY_SCHEMA = "array<double>"
 
 TRACK_ATTRIBUTES = ("type", "name", "format", "unit", "srate")
@@ -31,14 +37,14 @@ def is_json_array(text: Column) -> Column:
     return F.json_array_length(text).isNotNull()
 
 
-def opens_array(text: Column) -> Column:
-    """True when ``text`` starts, after blanks, with '[': the cheap pre-check of the explode.
+def looks_like_array(text: Column) -> Column:
+    """True when ``text`` stands in square brackets, blanks aside: the cheap pre-check of the explode.
 
     ``from_json`` with an array schema wraps a lone object into a one-element
-    array and returns NULL for text it cannot parse, so this check plus a
-    non-NULL parse keeps exactly the arrays without parsing any text twice.
+    array, ignores text after the array and returns NULL for text it cannot
+    parse, so this check plus a non-NULL parse keeps the arrays.
     """
-    return text.rlike(r"^\s*\[")
+    return text.rlike(r"^\s*\[") & F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("]"))
 
 
 def message_problem(text: Column) -> Column:
@@ -47,17 +53,48 @@ def message_problem(text: Column) -> Column:
         F.when(text.isNull(), F.lit(None).cast("string"))
         .when(F.try_parse_json(text).isNull(), F.lit("malformed"))
         .when(~is_json_array(text), F.lit("not_array"))
+        .when(~looks_like_array(text), F.lit("malformed"))
     )
 
 
+def _parse_piecewise(text: Column) -> Column:
+    """Tracks of a message, each track and packet parsed on its own, so that an odd one spoils no other."""
+    def track(piece: Column) -> Column:
+        return F.transform(F.array(F.from_json(piece, LOOSE_TRACK_SCHEMA, STRICT_JSON)), lambda t: F.struct(
+            *[t[a].alias(a) for a in TRACK_ATTRIBUTES],
+            F.transform(t["data"], lambda p: F.from_json(p, PACKET_SCHEMA, STRICT_JSON)).alias("data"),
+        ))[0]
+
+    return F.transform(F.from_json(text, "array<string>", STRICT_JSON), track)
+
+
 def parse_message(text: Column) -> Column:
-    """Parse a message known to be a JSON array into an array of track structs."""
-    return F.from_json(text, TRACK_MESSAGE_SCHEMA)
+    """Parse a message known to be a JSON array into an array of track structs.
+
+    One parse does for nearly all messages. It gives no tracks, or a track
+    without data, where an element is not of the expected shape; only such
+    messages are parsed again, piece by piece.
+    """
+    # The one-element array binds the first parse, so that it is not repeated for the check.
+    first = F.array(F.from_json(text, TRACK_MESSAGE_SCHEMA, STRICT_JSON))
+
+    def is_odd(tracks: Column) -> Column:
+        return tracks.isNull() | F.exists(tracks, lambda t: t.isNull() | t["data"].isNull())
+
+    return F.transform(first, lambda m: F.when(is_odd(m), _parse_piecewise(text)).otherwise(m))[0]
+
+
+def plain_number(text: Column) -> Column:
+    """Number text in plain decimals; the parse writes very small and large numbers with an exponent."""
+    plain = text.try_cast("double").try_cast("decimal(38,15)").cast("string")
+    is_scientific = text.rlike(r"^-?\d\.\d+E-?\d+$")
+    return F.when(is_scientific, F.coalesce(F.regexp_replace(plain, r"\.?0+$", ""), text)).otherwise(text)
 
 
 def packet_ts_ms(seconds_text: Column) -> Column:
-    """Epoch-seconds text (number or numeric string) to epoch ms, floored; NULL if not numeric."""
-    return F.floor(seconds_text.try_cast("double") * F.lit(1000)).cast("bigint")
+    """Epoch-seconds text (number or numeric string) to epoch ms, floored; NULL if not a decimal number."""
+    is_number = seconds_text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
+    return F.when(is_number, F.floor(seconds_text.try_cast("double") * F.lit(1000)).try_cast("bigint"))
 
 
 def parse_samples(val_text: Column) -> Column:

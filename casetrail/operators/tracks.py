@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from casetrail.functions.timefmt import utc_day
 from casetrail.functions.tracks import (
     TRACK_ATTRIBUTES,
+    looks_like_array,
     message_problem,
-    opens_array,
     packet_ts_ms,
     parse_message,
     parse_samples,
+    plain_number,
 )
 
 PACKET_COLUMNS = ("device_id", *TRACK_ATTRIBUTES, "ts", "val")
@@ -33,9 +34,10 @@ def explode_tracks(raw_tracks: DataFrame) -> DataFrame:
     # The array check sits inside the generator rather than in a filter, so it
     # runs after any repartition of the input instead of being pushed below it.
     text = F.col("track_data")
-    tracks = raw_tracks.select("device_id", F.explode(F.when(opens_array(text), parse_message(text))).alias("t"))
+    tracks = raw_tracks.select("device_id", F.explode(F.when(looks_like_array(text), parse_message(text))).alias("t"))
     packets = tracks.select(
-        "device_id", *[F.col(f"t.{a}").alias(a) for a in TRACK_ATTRIBUTES],
+        "device_id", *[F.col(f"t.{a}").alias(a) for a in TRACK_ATTRIBUTES if a != "srate"],
+        plain_number(F.col("t.srate")).alias("srate"),
         F.explode(F.col("t.data")).alias("p"),
     )
     return packets.select(
@@ -93,7 +95,7 @@ def clock_skew_per_device(raw_tracks: DataFrame) -> DataFrame:
         F.filter(tracks, lambda t: t.isNotNull() & t["data"].isNotNull()),
         lambda t: F.transform(t["data"], lambda p: packet_ts_ms(p["ts"])),
     ))
-    lag = F.when(opens_array(F.col("track_data")), F.col("ts") - F.array_min(packet_times))
+    lag = F.when(looks_like_array(F.col("track_data")), F.col("ts") - F.array_min(packet_times))
     first = raw_tracks.select("device_id", lag.alias("lag_ms")).where(F.col("lag_ms").isNotNull())
     return first.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_messages"),

@@ -43,6 +43,29 @@ def test_explode_keeps_packets_of_each_track_without_product(spark):
     ]
 
 
+def test_odd_elements_spoil_no_other_packet(spark):
+    track = '{"type": "T", "srate": %s, "data": [%s]}'
+    good = track % ("0.0001", '{"ts": 1, "val": [1]}')
+    # deliberately odd messages, made up for the test
+    rows = [
+        ("scalar track", 1, f"[7, {good}]"),
+        ("scalar packet", 1, "[" + track % ("12345678.5", '{"ts": 1, "val": [1]}, 5, {"ts": 2, "val": [2]}') + "]"),
+        ("odd times", 1, "[" + track % ("1", ", ".join('{"ts": "%s", "val": [1]}' % t for t in ("NaN", "Infinity", "12d", "3"))) + "]"),
+        ("text after", 1, f"[{good}] xyz"),
+        ("single quotes", 1, f"[{good}]".replace('"', "'")),
+        ("bare NaN", 1, "[" + track % ("1", '{"ts": NaN, "val": [1]}') + "]"),
+    ]
+    frame = raw(spark, rows)
+    assert sorted((r.device_id, r.srate, r.ts) for r in tracks.explode_tracks(frame).collect()) == [
+        ("odd times", "1", 3000),
+        ("scalar packet", "12345678.5", 1000),
+        ("scalar packet", "12345678.5", 2000),
+        ("scalar track", "0.0001", 1000),
+    ]
+    reasons = {r.device_id: r.reason for r in tracks.track_quarantine(frame).collect()}
+    assert reasons == dict.fromkeys(("text after", "single quotes", "bare NaN"), "malformed")
+
+
 def test_quarantine_reasons(spark):
     rows = [("d", 1, GOOD), ("d", 2, None), ("d", 3, '[{"type":"X"'), ("d", 4, '{"a": 1}'),
             ("d", 5, "null"), ("d", 6, "12"), ("d", 7, "[]"), ("d", 8, '"text"')]
