@@ -10,6 +10,7 @@ up to ``variants`` different segmentations.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import cycle
 
@@ -61,6 +62,15 @@ def _encoder(data: bytes, dropout: float, seed: int, variants: int) -> PieceEnco
     return PieceEncoder(load_pieces(data), dropout, seed, variants)
 
 
+def _id_lists(encoded: Iterable[array]) -> pa.ListArray:
+    """The ids of all texts of a batch, gathered in one growing array."""
+    ids, ends = array("i"), [0]
+    for text_ids in encoded:
+        ids.extend(text_ids)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(ends, dtype=np.int32), np.frombuffer(ids, dtype=np.int32))
+
+
 def encode_pieces(
     docs: DataFrame, model: bytes, text_column: str = "text", dropout: float = 0.1, seed: int = 17, variants: int = 2
 ) -> DataFrame:
@@ -73,13 +83,37 @@ def encode_pieces(
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model, dropout, seed, variants)
-        encoded = [encoder.encode(text.as_py() or "") for text in texts]
-        ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(encoded), dtype=np.int32))
+        return _id_lists(encoder.encode(text.as_py() or "") for text in texts)
 
     return docs.withColumn("token_ids", encode(F.col(text_column).cast("string")))
 
 
+def encode_checked(
+    docs: DataFrame, model: bytes, text_column: str = "text", dropout: float = 0.1, seed: int = 17, variants: int = 2
+) -> DataFrame:
+    """``docs`` as from :func:`encode_pieces`, with ``lossless``: whether the ids decode to the text.
+
+    Each text is decoded where it is encoded, so no second Python worker runs
+    and the decoded texts never leave the task.
+    """
+
+    @F.arrow_udf("struct<token_ids: array<int>, lossless: boolean>")
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder, lossless = _encoder(model, dropout, seed, variants), []
+
+        def checked() -> Iterator[array]:
+            for text in texts:
+                ids = encoder.encode(text.as_py() or "")
+                lossless.append(encoder.model.decode(ids) == (text.as_py() or ""))
+                yield ids
+
+        id_lists = _id_lists(checked())
+        return pa.StructArray.from_arrays([id_lists, pa.array(lossless, pa.bool_())], names=["token_ids", "lossless"])
+
+    encoded = docs.withColumn("token_ids", encode(F.col(text_column).cast("string")))
+    return encoded.withColumns({"token_ids": F.col("token_ids")["token_ids"], "lossless": F.col("token_ids")["lossless"]})
+
+
 def decode_pieces(tokens: DataFrame, model: bytes, ids_column: str = "token_ids") -> DataFrame:
     """``tokens`` with ``decoded``, the text that each row's ids stand for; null ids give an empty text."""
 

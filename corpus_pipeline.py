@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casetrail.llm.exact_dedup import exact_duplicates
 from casetrail.llm.mixing import mix_sources, repeated
-from casetrail.llm.piece_codec import decode_pieces, encode_pieces
+from casetrail.llm.piece_codec import encode_checked
 from casetrail.llm.queries import TOXIC_SEVERITY, documents, piece_model
 from casetrail.llm.simhash import near_duplicates
 from casetrail.llm.toxicity import learn_severity, score_severity
@@ -57,10 +57,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their SentencePiece ids, and whether these decode to the text."""
-    model = piece_model()
-    tokens = decode_pieces(encode_pieces(docs, model), model)
-    lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return tokens.select(*docs.columns, "token_ids", lossless.alias("lossless"))
+    return encode_checked(docs, piece_model()).select(*docs.columns, "token_ids", "lossless")
 
 
 STAGES = [
