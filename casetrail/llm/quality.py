@@ -64,8 +64,11 @@ def rising_curve(x: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Points of the rising curve nearest to the 0 and 1 of ``label`` over ``x``.
 
     Neighbouring groups are pooled until their means rise. One imagined text of
-    each label per group keeps the probabilities off 0 and 1.
+    each label per group keeps the probabilities off 0 and 1. Without any texts
+    the curve is 0.5 throughout.
     """
+    if not len(x):
+        return np.array([0.0]), np.array([0.5])
     groups: list[tuple[float, float, int]] = []
     for at, value in sorted(zip(x.tolist(), label.tolist(), strict=True)):
         group = (at, float(value), 1)
@@ -79,12 +82,16 @@ def rising_curve(x: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def fit_quality(texts: list[bytes], labels: np.ndarray) -> QualityModel:
     """Model of labelled texts (1 good, 0 bad); even places train the dictionaries, odd ones the curve.
 
-    Both labels must occur in both halves, with enough text to train a dictionary.
+    Where a label has too little text to train a dictionary, the text itself
+    serves as one.
     """
     dictionaries = []
     for label in (1, 0):
         samples = [b for k in range(0, len(texts), 2) if labels[k] == label for b in _blocks(texts[k])]
-        dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes())
+        try:
+            dictionaries.append(zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes())
+        except (zstandard.ZstdError, ValueError):
+            dictionaries.append(b"".join(samples)[:DICTIONARY_BYTES])
     ruler = _Ruler(*dictionaries)
     differences = np.array([ruler.difference(text) for text in texts[1::2]])
     sizes, good = np.array([len(text) for text in texts[1::2]]), labels[1::2]
@@ -104,7 +111,7 @@ def learn_quality(
     """Model from at most ``max_rows`` labelled documents, taken in the order of hashed ids.
 
     Labels other than 0 and 1, labelled ids without a document and null texts
-    are left out.
+    are left out. Without any labelled documents every text scores 0.5.
     """
     known = labels.where(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).alias("label_id"), F.col(label_column).cast("int").alias("label")

@@ -128,7 +128,8 @@ def learn_severity(
     """Model from yes-or-no labels of at most ``max_rows`` documents, taken in the order of hashed ids.
 
     Labels that are neither 0 nor 1 and labelled ids without a document are
-    left out. Both labels must occur.
+    left out. Where the documents do not have both labels, as in an empty
+    table, there is nothing to learn, and the model gives every text severity 0.
     """
     known = labels.where(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).alias("label_id"), F.col(label_column).cast("int").alias("label")
@@ -147,6 +148,8 @@ def learn_severity(
     found = found.sort_by([("label_id", "ascending")]).select(["label", "f"]).to_pylist()
     rows = [(np.frombuffer(r["f"]["features"], np.int32), np.frombuffer(r["f"]["measures"], np.float32)) for r in found]
     toxic = np.array([r["label"] for r in found])
+    if len(set(toxic.tolist())) < 2:
+        return SeverityModel(np.zeros(BUCKETS, np.float32), np.array([np.inf]))
     grades = grades_by_density(rows, toxic)
     return fit_severity(rows, grades)
 

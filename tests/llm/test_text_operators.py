@@ -22,7 +22,7 @@ from casetrail.llm.exact_dedup import exact_duplicates, grace_groups
 from casetrail.llm.imatch import edit_robustness
 from casetrail.llm.interpolated_lm import score_texts
 from casetrail.llm.mixing import mix_sources, repeated
-from casetrail.llm.piece_codec import decode_pieces, encode_pieces
+from casetrail.llm.piece_codec import decode_pieces, encode_checked, encode_pieces
 from casetrail.llm.quality import learn_quality, score_quality
 from casetrail.llm.repeated_spans import drop_repeated_spans
 from casetrail.llm.simhash import close_links, near_duplicates
@@ -204,7 +204,10 @@ def test_merge_dropout_decodes_losslessly_and_varies(docs, texts, model, empty):
         ids[dropout, seed] = {k: r.token_ids for k, r in rows.items()}
     assert all(ids[0.0, 1][k] == library.encode(t or "") for k, t in texts.items() if "▁" not in (t or ""))
     assert ids[0.2, 1] != ids[0.2, 2] != ids[0.0, 1]
+    checked = by_id(encode_checked(docs, model, dropout=0.2, seed=1))
+    assert {k: r.token_ids for k, r in checked.items()} == ids[0.2, 1] and all(r.lossless for r in checked.values())
     assert decode_pieces(encode_pieces(empty, model), model).count() == 0
+    assert encode_checked(empty, model).count() == 0
 
 
 def test_fingerprints_and_edited_texts(docs, texts, empty):
