@@ -7,10 +7,9 @@ in packet order; plus one empty ``{key: '', value: ''}`` tag per track.
 Groups with a NULL packet value or a NULL sample are dropped (and reported
 by :func:`casetrail.operators.arrays.track_group_quarantine`).
 
-Records are built by one shuffle on (device_id, case_id): the packet rows are
-first matched to the cases being exported, which hash-partitions them by the
-case, and both the per-track and the per-case aggregates reuse that
-partitioning.
+The packet rows are first matched to the cases being exported. They are then
+shuffled by track, so that one long case keeps several tasks busy, and the
+sorted tracks come together in one row per case.
 """
 
 from __future__ import annotations
@@ -105,17 +104,22 @@ def case_key(frame: DataFrame) -> DataFrame:
     """``frame`` plus ``_ck`` = struct(case_id): a join key under which NULL case ids match each other.
 
     Joining and grouping on (device_id, _ck) instead of a null-safe condition
-    keeps the key a plain column, so one hash partitioning on it serves the
-    joins and aggregates of the export without further shuffles.
+    keeps the key a plain column, so joins and aggregates can share its
+    partitioning.
     """
     return frame.withColumn("_ck", F.struct("case_id"))
 
 
 def export_points(points: DataFrame, export_cases: DataFrame) -> DataFrame:
-    """Packets of the cases being exported, hash-partitioned by (device_id, _ck)."""
-    keyed = case_key(points).repartition("device_id", "_ck")
+    """Packets of the cases being exported, partitioned by track.
+
+    Cases that are not exported go before the shuffle, and the tracks of a
+    long case are sorted in separate tasks.
+    """
+    keyed = case_key(points)
     targets = case_key(export_cases).select(F.col("device_id").alias("_d"), F.col("_ck").alias("_tk"))
-    return keyed.join(targets, (keyed["device_id"] == targets["_d"]) & (keyed["_ck"] == targets["_tk"]), "left_semi")
+    wanted = keyed.join(targets, (keyed["device_id"] == targets["_d"]) & (keyed["_ck"] == targets["_tk"]), "left_semi")
+    return wanted.repartition("device_id", "_ck", *TRACK_ATTRIBUTES)
 
 
 def track_groups(points: DataFrame) -> DataFrame:
@@ -174,20 +178,12 @@ def ledger_rows(records: DataFrame, ds: str) -> DataFrame:
     )
 
 
-def lookup_cases(points: DataFrame, requests: DataFrame) -> DataFrame:
-    """Joined packets of the requested (device_id, case_id) pairs.
+def case_point_lookup(points: DataFrame, device_id: str, case_id: str) -> DataFrame:
+    """Rows of one device and case, as the per-case export reads them.
 
     The device matches as a UUID (letter case ignored, non-UUID text matches
-    nothing); the case id matches exactly. ``requests`` is a parameter list;
-    Spark broadcasts it while it is under the broadcast threshold.
+    nothing); the case id matches exactly.
     """
-    req = requests.select(uuid_text(F.col("device_id")).alias("_d"), F.col("case_id").alias("_c"))
-    cond = (uuid_text(points["device_id"]) == req["_d"]) & (points["case_id"] == req["_c"])
-    return points.join(req, cond, "left_semi")
-
-
-def case_point_lookup(points: DataFrame, device_id: str, case_id: str) -> DataFrame:
-    """Joined packets of one device and case, as the per-case export reads them."""
     wanted = uuid_text(F.lit(device_id))
     return points.where((uuid_text(F.col("device_id")) == wanted) & (F.col("case_id") == F.lit(case_id)))
 

@@ -54,10 +54,20 @@ def attribute_latest_values(ts_kv: DataFrame, dictionary: DataFrame) -> DataFram
     )
 
 
+def by_reading(ts_kv: DataFrame) -> DataFrame:
+    """Telemetry partitioned by entity, attribute and time, where equal rows meet.
+
+    Few rows repeat, so comparing whole rows before the shuffle would hash
+    their JSON text for little; an aggregate on all columns reuses this
+    partitioning and compares them once, after it.
+    """
+    return ts_kv.select(*TELEMETRY_COLUMNS).repartition("entity_id", "key", "ts")
+
+
 def raw_duplicate_rows(ts_kv: DataFrame) -> DataFrame:
     """Telemetry rows stored more than once (all columns equal, NULLs equal) with their count."""
     return (
-        ts_kv.groupBy(*TELEMETRY_COLUMNS)
+        by_reading(ts_kv).groupBy(*TELEMETRY_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= 2)
     )
@@ -65,7 +75,7 @@ def raw_duplicate_rows(ts_kv: DataFrame) -> DataFrame:
 
 def ts_kv_dedup(ts_kv: DataFrame) -> DataFrame:
     """Telemetry with exact repeat rows removed."""
-    return ts_kv.select(*TELEMETRY_COLUMNS).distinct()
+    return by_reading(ts_kv).distinct()
 
 
 def clock_fault_readings(ts_kv: DataFrame, lo: int, hi: int) -> DataFrame:

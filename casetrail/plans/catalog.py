@@ -13,6 +13,7 @@ one case to look up) have defaults here and keyword overrides.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from casetrail.plans.storage import DatedStore, session_storage_root
 from casetrail.plans.track_job import TrackJob
 from casetrail.plans.track_plan import TrackPlan
 from casetrail.sources import remote
-from casetrail.sources.tables import TelemetryTables, read_table
+from casetrail.sources.tables import TelemetryTables, empty_etl_meta, read_table
 from casetrail.streaming.track_stream import TrackStream
 
 RUN_DATE = "20260126"
@@ -249,22 +250,29 @@ def track_group_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return arrays.track_group_quarantine_from_points(joined_plan(spark, root).points)
 
 
-def newest_case_request(summary: DataFrame) -> DataFrame:
-    """One (device_id, case_id) request: the newest case (ties by device, then case id), device id upper-cased.
+def one_case_plan(spark: SparkSession, root: str, device_id: str | None, case_id: str | None) -> TrackPlan:
+    """The track plan cut down to one case; without a device, to the newest case of the run.
 
-    Upper case shows that the lookup matches device ids as UUIDs.
+    The case is looked up among the case intervals first. The spellings of its
+    device id found there then filter the telemetry scan, so track messages of
+    other devices are not parsed.
     """
-    newest = summary.orderBy(F.col("start_ts").desc(), "device_id", F.col("case_id").asc_nulls_first()).limit(1)
-    return newest.select(F.upper("device_id").alias("device_id"), "case_id")
+    p = joined_plan(spark, root)
+    if device_id is None:
+        by_start = F.col("start_ts").desc(), "device_id", F.col("case_id").asc_nulls_first()
+        newest = p.summary.orderBy(*by_start).select("device_id", "case_id").first()
+        device_id, case_id = newest or ("", "")
+    one = replace(p)
+    one.cases = export.case_point_lookup(p.cases, device_id, case_id)
+    spellings = [r.device_id for r in one.cases.select("device_id").distinct().collect()]
+    one.raw_tracks = p.raw_tracks.where(F.col("device_id").isin(spellings))
+    return one
 
 
 def case_point_lookup(spark: SparkSession, root: str, device_id: str | None = None,
                       case_id: str | None = None) -> DataFrame:
     """Joined packets of one case; without parameters, of the newest case of the run."""
-    p = joined_plan(spark, root)
-    if device_id is not None:
-        return export.case_point_lookup(p.points, device_id, case_id)
-    return export.lookup_cases(p.points, newest_case_request(p.summary))
+    return one_case_plan(spark, root, device_id, case_id).points
 
 
 # --- ranking and state --------------------------------------------------------------------------
@@ -336,22 +344,17 @@ def ledger_stamp_collisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def case_record_export(spark: SparkSession, root: str) -> DataFrame:
-    return materialized_plan(spark, root).records
+    return materialized_plan(spark, root, points=True).records
 
 
 def case_record_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return export.case_record_sizes(materialized_plan(spark, root).records)
+    return export.case_record_sizes(materialized_plan(spark, root, points=True).records)
 
 
 def single_case_export(spark: SparkSession, root: str, device_id: str | None = None,
                        case_id: str | None = None) -> DataFrame:
     """The record of one case as the daily export builds it; without parameters, of the newest case."""
-    p = materialized_plan(spark, root)
-    if device_id is not None:
-        points = export.case_point_lookup(p.points, device_id, case_id)
-    else:
-        points = export.lookup_cases(p.points, newest_case_request(p.summary))
-    return export.case_records(points, p.export_cases)
+    return one_case_plan(spark, root, device_id, case_id).materialize(points=True).records
 
 
 # --- jobs ---------------------------------------------------------------------------------------
@@ -402,10 +405,6 @@ def meta_bootstrap(spark: SparkSession, root: str, ds: str = RUN_DATE,
 
     Each date has a store of its own, so no earlier bootstrap is taken for state.
     """
-    from dataclasses import replace
-
-    from casetrail.sources.tables import empty_etl_meta
-
     t = replace(tables(spark, root), etl_meta=empty_etl_meta(spark))
     return TrackJob(spark, t, job_root(spark, root, f"bootstrap-{ds}"), default_mark=default_mark).run(ds)
 
