@@ -112,7 +112,11 @@ def mix_sources(
     ).drop("of_source")
 
 
-def repeated(mixed: DataFrame) -> DataFrame:
-    """The mix itself: every row of ``mix_sources`` as often as its ``copies`` say, without the ``mix`` column."""
+def repeated(mixed: DataFrame, copy_column: str | None = None) -> DataFrame:
+    """The mix itself: every row of ``mix_sources`` as often as its ``copies`` say, without the ``mix`` column.
+
+    ``copy_column``, if named, numbers the copies of each row from 1.
+    """
     times = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
-    return mixed.where("mix.copies > 0").withColumn("copy", times).drop("copy", "mix")
+    copies = mixed.where("mix.copies > 0").withColumn(copy_column or "copy", times).drop("mix")
+    return copies if copy_column else copies.drop("copy")

@@ -1,10 +1,9 @@
 """Encode a corpus into SentencePiece ids with seeded merge dropout, and decode it.
 
 Merge dropout skips some merges, so a model trained on the ids sees several
-segmentations of the same words. Which merges are skipped follows from a seed,
-the part of the text and its variant. Each place in a document has a variant
-that follows from the document, so reruns give equal ids, and equal words get
-up to ``variants`` different segmentations.
+segmentations of the same words. Every place of every text draws its own skips,
+however often its word occurs. The draws follow from a seed, the text and the
+row's key columns, so reruns give equal ids.
 """
 
 from __future__ import annotations
@@ -12,54 +11,74 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import cycle
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.llm.pieces import REMEMBERED, PieceModel, load_pieces, part_key
-
-
-class _Variant(dict):
-    """Encoded ids by part, for one variant of the dropout; filled as parts are asked for."""
-
-    def __init__(self, model: PieceModel, dropout: float, seed: int, variant: int):
-        self.model, self.dropout, self.seed, self.variant = model, dropout, seed, variant
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED // 2:
-            self.clear()
-        merged = self.model.merged(part, self.dropout, part_key(part, self.seed, self.variant))
-        ids = self[part] = array("i", self.model.piece_ids(merged)).tobytes()
-        return ids
+from casetrail.llm.pieces import NO_SKIPS, REMEMBERED, PieceModel, load_pieces
 
 
 class PieceEncoder:
-    """Encoder with merge dropout of one seed.
+    """Encoder that skips each merge with probability ``dropout``.
 
-    Variants change from one part to the next in an order that the text's own
-    hash picks.
+    A draw says how many merges are made before one is skipped. ``known`` has
+    what becomes of a part after given skips when no further merge is skipped:
+    the merges that this takes, and the ids. Its keys are the part and the draws
+    of its skips, a line each. So equal draws for equal parts are seldom merged
+    again, and what is remembered changes no result.
     """
 
-    def __init__(self, model: PieceModel, dropout: float, seed: int, variants: int):
-        self.model, self.seed = model, seed
-        self.tables = [_Variant(model, dropout, seed, v) for v in range(variants if dropout else 1)]
+    def __init__(self, model: PieceModel, dropout: float):
+        self.model, self.dropout = model, dropout
+        self.known: dict[str, tuple[int, bytes]] = {}
 
-    def encode(self, text: str) -> array:
+    def _gaps(self, key: int, expected: int) -> Iterator[int]:
+        """Merges made before each skip: the endless draws of one text."""
+        if not self.dropout:
+            return NO_SKIPS
+        draws = np.random.Generator(np.random.PCG64(key))
+        sizes = chain([expected + expected // 2 + 8], repeat(expected // 4 + 8))
+        return chain.from_iterable((draws.geometric(self.dropout, size) - 1).tolist() for size in sizes)
+
+    def encode(self, text: str, key: int) -> array:
         """Ids of ``text``; the word-start sign itself is written as bytes, so that decoding gives it back."""
-        order = xxhash.xxh64_intdigest(text.encode(), self.seed)
-        tables = [self.tables[(order >> (2 * k)) % len(self.tables)] for k in range(31)]
+        parts = self.model.parts(text)
+        gaps, known, found = self._gaps(key, len(parts)), self.known.get, []
+        for part, gap in zip(parts, gaps):
+            outcome = known(part)
+            found.append(outcome[1] if outcome and gap >= outcome[0] else self._merged(part, gap, gaps))
         ids = array("i")
-        ids.frombytes(b"".join([table[part] for table, part in zip(cycle(tables), self.model.parts(text))]))
+        ids.frombytes(b"".join(found))
+        return ids
+
+    def _merged(self, part: str, gap: int, gaps: Iterator[int]) -> bytes:
+        """Ids of ``part`` for the draw ``gap`` and as many more of ``gaps`` as it has skips."""
+        skips, at = [], part
+        while outcome := self.known.get(at):
+            if gap >= outcome[0]:
+                return outcome[1]
+            skips.append(gap)
+            at, gap = f"{at}\n{gap}", next(gaps)
+        symbols, runs = self.model.merged(part, chain(skips, [gap], gaps))
+        ids = array("i", self.model.piece_ids(symbols)).tobytes()
+        if len(runs) == len(skips) + 1:
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            self.known[at] = (runs[-1], ids)
         return ids
 
 
 @lru_cache(maxsize=2)
-def _encoder(data: bytes, dropout: float, seed: int, variants: int) -> PieceEncoder:
-    return PieceEncoder(load_pieces(data), dropout, seed, variants)
+def _encoder(data: bytes, dropout: float) -> PieceEncoder:
+    return PieceEncoder(load_pieces(data), dropout)
+
+
+def _row_keys(text_column: str, key_columns: Iterable[str], seed: int) -> Column:
+    """What the draws of a row follow from."""
+    return F.xxhash64(F.lit(seed), F.col(text_column).cast("string"), *key_columns)
 
 
 def _id_lists(encoded: Iterable[array]) -> pa.ListArray:
@@ -72,24 +91,36 @@ def _id_lists(encoded: Iterable[array]) -> pa.ListArray:
 
 
 def encode_pieces(
-    docs: DataFrame, model: bytes, text_column: str = "text", dropout: float = 0.1, seed: int = 17, variants: int = 2
+    docs: DataFrame,
+    model: bytes,
+    text_column: str = "text",
+    dropout: float = 0.1,
+    seed: int = 17,
+    key_columns: Iterable[str] = (),
 ) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each whole text, in place of any column of that name.
 
     ``model`` is the content of a SentencePiece ``.model`` file of merge type.
-    A null text counts as empty and gives no ids. Other columns pass unread.
+    A null text counts as empty and gives no ids. Rows of equal text draw their
+    skips apart if they differ in ``key_columns``. Other columns pass unread.
     """
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(model, dropout, seed, variants)
-        return _id_lists(encoder.encode(text.as_py() or "") for text in texts)
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        encoder = _encoder(model, dropout)
+        rows = zip(texts, keys.to_numpy().view(np.uint64).tolist(), strict=True)
+        return _id_lists(encoder.encode(text.as_py() or "", key) for text, key in rows)
 
-    return docs.withColumn("token_ids", encode(F.col(text_column).cast("string")))
+    return docs.withColumn("token_ids", encode(F.col(text_column).cast("string"), _row_keys(text_column, key_columns, seed)))
 
 
 def encode_checked(
-    docs: DataFrame, model: bytes, text_column: str = "text", dropout: float = 0.1, seed: int = 17, variants: int = 2
+    docs: DataFrame,
+    model: bytes,
+    text_column: str = "text",
+    dropout: float = 0.1,
+    seed: int = 17,
+    key_columns: Iterable[str] = (),
 ) -> DataFrame:
     """``docs`` as from :func:`encode_pieces`, with ``lossless``: whether the ids decode to the text.
 
@@ -98,19 +129,19 @@ def encode_checked(
     """
 
     @F.arrow_udf("struct<token_ids: array<int>, lossless: boolean>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder, lossless = _encoder(model, dropout, seed, variants), []
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        encoder, lossless = _encoder(model, dropout), []
 
         def checked() -> Iterator[array]:
-            for text in texts:
-                ids = encoder.encode(text.as_py() or "")
+            for text, key in zip(texts, keys.to_numpy().view(np.uint64).tolist(), strict=True):
+                ids = encoder.encode(text.as_py() or "", key)
                 lossless.append(encoder.model.decode(ids) == (text.as_py() or ""))
                 yield ids
 
         id_lists = _id_lists(checked())
         return pa.StructArray.from_arrays([id_lists, pa.array(lossless, pa.bool_())], names=["token_ids", "lossless"])
 
-    encoded = docs.withColumn("token_ids", encode(F.col(text_column).cast("string")))
+    encoded = docs.withColumn("token_ids", encode(F.col(text_column).cast("string"), _row_keys(text_column, key_columns, seed)))
     return encoded.withColumns({"token_ids": F.col("token_ids")["token_ids"], "lossless": F.col("token_ids")["lossless"]})
 
 

@@ -8,19 +8,21 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import pairwise, repeat
+from operator import add
 
-import xxhash
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"
-MASK = (1 << 64) - 1
 #: Encoded parts that a worker remembers before it starts afresh; this bounds memory and changes no result.
 REMEMBERED = 400_000
 #: Parts longer than this, such as a line of a million dashes, need an agenda that scales.
 LONG_PART = 1_000
 NEVER = 1 << 31
+#: Gaps between skipped merges when none is skipped.
+NO_SKIPS = repeat(NEVER)
 #: Space runs stay with the part that follows them; line feeds, tabs and their like stand alone.
 PARTS = re.compile(r" *[^ \x00-\x0c]+| +|[\x00-\x0c]")
 
@@ -59,43 +61,51 @@ class PieceModel:
         """``text`` cut into parts that no merge spans."""
         return PARTS.findall(self.dummy_prefix + text) if text else []
 
-    def merged(self, part: str, dropout: float = 0.0, key: int = 1) -> list[str]:
-        """``part`` after merging: best rank first, leftmost first among equals.
+    def merged(self, part: str, gaps: Iterator[int] = NO_SKIPS) -> tuple[list[str], list[int]]:
+        """``part`` after merging, best rank first, leftmost first among equals; and the merges before, between and after skips.
 
-        Candidate merges wait in an agenda. With ``dropout`` above 0 a candidate
-        is skipped when it comes up if the hash of ``key`` (odd), its position
-        and its rank falls below that share of all hashes. It is not tried
-        again, but its symbols may still merge with other neighbours.
+        Candidate merges wait in an agenda. Each of ``gaps`` says how many are
+        made before one is skipped. That one is not tried again, but its symbols
+        may still merge with other neighbours.
         """
-        limit = int(dropout * (MASK + 1))
         if len(part) > LONG_PART:
-            return self._merged_long(part, limit, key)
+            return self._merged_long(part, gaps)
         symbols, rank = list(part), self.rank.get
-        agenda = [rank(a + b, NEVER) for a, b in pairwise(symbols)]
+        agenda = list(map(rank, map(add, part, part[1:]), repeat(NEVER)))
+        runs, made, gap = [], 0, next(gaps)
         while agenda and (order := min(agenda)) < NEVER:
             k = agenda.index(order)
-            if limit and _mixed(key, k, order) < limit:
+            if made == gap:
                 agenda[k] = NEVER
+                runs.append(made)
+                made, gap = 0, next(gaps)
                 continue
+            made += 1
             symbols[k] += symbols.pop(k + 1)
             del agenda[k]
             if k < len(agenda):
                 agenda[k] = rank(symbols[k] + symbols[k + 1], NEVER)
             if k:
                 agenda[k - 1] = rank(symbols[k - 1] + symbols[k], NEVER)
-        return symbols
+        return symbols, [*runs, made]
 
-    def _merged_long(self, part: str, limit: int, key: int) -> list[str]:
+    def _merged_long(self, part: str, gaps: Iterator[int]) -> tuple[list[str], list[int]]:
         """The same with a heap for an agenda and linked symbols: its time hardly depends on the part's length."""
         symbols, rank = list(part), self.rank
         before, after = list(range(-1, len(part) - 1)), [*range(1, len(part)), -1]
         agenda = [(rank[a + b], k, a + b) for k, (a, b) in enumerate(pairwise(symbols)) if a + b in rank]
         heapq.heapify(agenda)
+        runs, made, gap = [], 0, next(gaps)
         while agenda:
             order, k, pair = heapq.heappop(agenda)
             right = after[k]
-            if right < 0 or not symbols[k] or symbols[k] + symbols[right] != pair or _mixed(key, k, order) < limit:
+            if right < 0 or not symbols[k] or symbols[k] + symbols[right] != pair:
                 continue
+            if made == gap:
+                runs.append(made)
+                made, gap = 0, next(gaps)
+                continue
+            made += 1
             symbols[k], symbols[right] = pair, ""
             after[k] = after[right]
             if after[k] >= 0:
@@ -103,11 +113,14 @@ class PieceModel:
             for left in (before[k], k):
                 if left >= 0 and after[left] >= 0 and (new := symbols[left] + symbols[after[left]]) in rank:
                     heapq.heappush(agenda, (rank[new], left, new))
-        return [s for s in symbols if s]
+        return [s for s in symbols if s], [*runs, made]
 
     def piece_ids(self, symbols: list[str]) -> list[int]:
         """Ids of merged symbols; a character outside the vocabulary becomes its bytes."""
-        found = []
+        try:
+            return list(map(self.ids.__getitem__, symbols))
+        except KeyError:
+            found = []
         for symbol in symbols:
             known = self.ids.get(symbol)
             found += [known] if known is not None else [self.byte_ids[b] for b in symbol.encode()]
@@ -119,16 +132,6 @@ class PieceModel:
         return text[len(self.dummy_prefix) :]
 
 
-def _mixed(key: int, position: int, order: int) -> int:
-    """A 64-bit hash of a position and a rank under an odd key, by multiplication."""
-    return ((order << 20) + 2 * position + 1) * key & MASK
-
-
-def part_key(part: str, seed: int, variant: int) -> int:
-    """Odd key of one variant of a part under a seed."""
-    return xxhash.xxh64_intdigest(part.encode(), seed + variant) | 1
-
-
 @lru_cache(maxsize=2)
 def load_pieces(data: bytes) -> PieceModel:
     """The model in ``data`` (the content of a ``.model`` file), parsed once per process."""

@@ -96,7 +96,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Every document as SentencePiece ids with merge dropout, and the text they decode to."""
     model = piece_model()
-    ids = encode_pieces(documents(spark, root).select("doc_id", "text"), model).drop("text")
+    ids = encode_pieces(documents(spark, root).select("doc_id", "text"), model, key_columns=["doc_id"]).drop("text")
     return decode_pieces(ids, model)
 
 

@@ -111,7 +111,7 @@ class PieceCounter:
         new = {part for parts in cut for part in parts if part not in self.known}
         # Every pass goes over whole parts, so the rare very long ones are merged one by one instead.
         long = {part for part in new if len(part) > LONG_PART}
-        self.known.update((part, len(self.model.piece_ids(self.model.merged(part)))) for part in long)
+        self.known.update((part, len(self.model.piece_ids(self.model.merged(part)[0]))) for part in long)
         if short := list(new - long):
             self.known.update(zip(short, self.surviving(short).tolist(), strict=True))
         return [sum(map(self.known.__getitem__, parts)) for parts in cut]

@@ -51,13 +51,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the target weights of their sources ask for."""
-    return repeated(mix_sources(docs)).select(*docs.columns)
+    """Documents as often as the target weights of their sources ask for, their copies numbered."""
+    return repeated(mix_sources(docs), "mix_copy").select(*docs.columns, "mix_copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their SentencePiece ids, and whether these decode to the text."""
-    return encode_checked(docs, piece_model()).select(*docs.columns, "token_ids", "lossless")
+    """Documents with their SentencePiece ids, and whether these decode to the text. Each copy is cut in its own way."""
+    encoded = encode_checked(docs, piece_model(), key_columns=["doc_id", "mix_copy"])
+    return encoded.select(*docs.columns, "token_ids", "lossless").drop("mix_copy")
 
 
 STAGES = [

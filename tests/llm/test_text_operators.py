@@ -210,6 +210,20 @@ def test_merge_dropout_decodes_losslessly_and_varies(docs, texts, model, empty):
     assert encode_checked(empty, model).count() == 0
 
 
+def test_every_occurrence_draws_its_own_merge_skips(spark, model):
+    word, n = "information", 3000
+    docs = spark.createDataFrame([(k, f"\n{word}" * n) for k in (1, 2)], "doc_id bigint, text string")
+    rows = by_id(encode_pieces(docs, model, dropout=0.1, key_columns=["doc_id"]).select("doc_id", "token_ids"))
+    assert rows[1].token_ids != rows[2].token_ids
+    *_, line_feed, whole = sentencepiece.SentencePieceProcessor(model_proto=model).encode(f"\n{word}")
+    ids = rows[1].token_ids
+    starts = [k for k, i in enumerate(ids) if i == line_feed]
+    cuts = Counter(tuple(ids[a + 1 : b]) for a, b in itertools.pairwise([*starts, len(ids)]))
+    assert cuts.total() == n and len(cuts) > 20
+    # The word stays whole if none of its merges is skipped, or if those skipped come about in another way.
+    assert 0.9 ** (len(word) - 1) - 0.04 < cuts[whole,] / n < 0.6
+
+
 def test_fingerprints_and_edited_texts(docs, texts, empty):
     found, prints = by_id(edit_robustness(docs, least_share=0.02, most_share=0.5)), {}
     for k, text in texts.items():
