@@ -10,8 +10,9 @@ A slot is the hash of the document's sorted distinct terms that lie in the
 subset, so it stays the same until one of these terms comes or goes. The lexicon
 is dealt at random into 2, 4, 8, ... up to 128 parts, and some parts of each deal
 are the subsets: the large ones tell close versions of short texts apart, the
-small ones still agree when much of a long text has changed. All steps are
-DataFrame functions.
+small ones still agree when much of a long text has changed. A text without
+lexicon terms, such as a short one or one in a rare language, is told apart by
+all its terms. All steps are DataFrame functions.
 """
 
 from __future__ import annotations
@@ -94,8 +95,15 @@ def _in_subsets(term: Column) -> Column:
 
 
 def fingerprint_slots(text: Column, lexicon: Lexicon) -> Column:
-    """One number for each subset: a hash of the text's sorted distinct terms in it, or 0 if there are none."""
-    known = F.filter(distinct_terms(text), lexicon.holds)
+    """One number for each subset: a hash of the text's sorted distinct terms in it, or 0 if there are none.
+
+    Only lexicon terms count, but all terms of a text that has none of these.
+    """
+    # A transform of one element, so that the lexicon is searched once.
+    known = F.transform(
+        F.array(F.filter(distinct_terms(text), lexicon.holds)),
+        lambda found: F.when(F.size(found) > 0, found).otherwise(distinct_terms(text)),
+    )[0]
     # The bare number of each subset sorts before its terms and so begins its slot.
     begins = F.split(F.lit(",".join(str(k << TERM_BITS) for k in range(len(SUBSET_BITS)))), ",").cast("array<bigint>")
     by_subset = F.sort_array(F.concat(begins, F.flatten(F.transform(known, _in_subsets))))
@@ -189,7 +197,7 @@ def edit_robustness(
     start of the next document's text. Returns id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited (likeness to the edited
     version) and near_next (likeness to the next document). Null texts count as
-    empty; texts without lexicon terms share the empty fingerprint. Rows
+    empty; only texts without words share the empty fingerprint. Rows
     that share an id are followed by one another. Other columns are not
     read, and an empty table gives no rows.
     """

@@ -240,6 +240,16 @@ def test_fingerprints_and_edited_texts(docs, texts, empty):
     assert edit_robustness(empty).count() == 0
 
 
+def test_texts_without_lexicon_terms_are_told_apart(spark):
+    texts = ["rare words only", "other scarce terms", "rare words only", " \n", *["common text here"] * 6]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(edit_robustness(docs, least_share=0.5, most_share=0.9))
+    prints = [found[k].fingerprint for k in range(5)]
+    assert prints[0] == prints[2] and len(set(prints)) == 4
+    assert [set(p) == {"0"} for p in prints] == [False, False, False, True, False]
+    assert found[0].near_next < 1
+
+
 def test_ordinal_grades_are_ordered():
     rows = [(np.array([g, 9]), np.array([1.0, 1.0], np.float32)) for g in (0, 1, 2) for _ in range(30)]
     fitted = fit_severity(rows, np.repeat([0, 1, 2], 30))
