@@ -18,6 +18,7 @@ from casetrail.llm.mixing import mix_sources
 from casetrail.llm.piece_codec import decode_pieces, encode_pieces
 from casetrail.llm.quality import learn_quality, score_quality
 from casetrail.llm.repeated_spans import drop_repeated_spans
+from casetrail.llm.repetition import repetition_rules
 from casetrail.llm.simhash import near_duplicates
 from casetrail.llm.token_counts import count_tokens
 from casetrail.llm.toxicity import learn_severity, score_severity
@@ -26,6 +27,8 @@ from casetrail.llm.toxicity import learn_severity, score_severity
 TOXIC_SEVERITY = 0.5
 #: Documents of this score or more count as good.
 GOOD_SCORE = 0.3
+#: Texts with fewer words, or with more of them in repeated runs of five words, are not worth a closer look.
+LEAST_WORDS, MOST_REPEATED = 10, 0.2
 #: Token limit of one training sequence.
 CONTEXT_TOKENS = 4096
 
@@ -115,3 +118,10 @@ def piece_token_counts(spark: SparkSession, root: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition in every document, and whether it is long and varied enough to keep."""
+    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
+    found = repetition_rules(documents(spark, root)).withColumn("base_failed", failed)
+    return found.withColumn("kept", ~F.col("base_failed") & ~F.col("repetitive")).drop("repetitive")
