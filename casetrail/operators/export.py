@@ -217,6 +217,32 @@ def open_case_reexport(points: DataFrame, summary: DataFrame, device: DataFrame,
     return case_records(points, names.select("device_id", "case_id", "start_stamp", "path"))
 
 
+def reconcile_ledger(history: DataFrame, due: DataFrame, device: DataFrame, uploaded: DataFrame,
+                     tz: str = "UTC") -> DataFrame:
+    """What became of every case, matched with a ledger that holds start stamps only.
+
+    ``history`` is the summary of all cases ever recorded and ``due`` that of the
+    cases the next daily run loads. Columns device_id, case_id, start_stamp,
+    start_ts, end_ts and status: 'exported' when the stamp is in the ledger,
+    'unknown_device' when the device table lacks the device, 'due' when the next
+    run takes the case, else 'missed'. Stamps that belong to no case have one row
+    with status 'no_case'.
+    """
+    stamps = uploaded.select(F.col("datetimestring").alias("_stamp")).distinct()
+    known = device.select(F.col("id").alias("_known")).distinct()
+    coming = case_key(due).select(F.col("device_id").alias("_due"), F.col("_ck").alias("_dk")).distinct()
+    cases = case_key(history).withColumn("start_stamp", start_stamp(F.col("start_ts"), tz))
+    matched = cases.join(known, cases["device_id"] == known["_known"], "left") \
+        .join(coming, (cases["device_id"] == coming["_due"]) & (cases["_ck"] == coming["_dk"]), "left") \
+        .join(stamps, F.col("start_stamp") == F.col("_stamp"), "full")
+    status = F.when(F.col("start_stamp").isNull(), F.lit("no_case")) \
+        .when(F.col("_stamp").isNotNull(), F.lit("exported")) \
+        .when(F.col("_known").isNull(), F.lit("unknown_device")) \
+        .when(F.col("_due").isNotNull(), F.lit("due")).otherwise(F.lit("missed"))
+    return matched.select("device_id", "case_id", F.coalesce("start_stamp", "_stamp").alias("start_stamp"),
+                          "start_ts", "end_ts", status.alias("status"))
+
+
 # Reference SQL (DuckDB) over the device table.
 
 EXPORT_NAME_COLLISIONS_SQL = """

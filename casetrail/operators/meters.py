@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casetrail.functions.timefmt import utc_day
+from casetrail.operators.asof import asof_join
 from casetrail.operators.incremental import METER_SERIAL_KEY
 from casetrail.operators.telemetry import readings
 
@@ -92,3 +94,72 @@ WITH r AS (
 SELECT device_id, gap_start, ts AS gap_end, ts - gap_start AS gap_ms FROM r WHERE ts - gap_start > 172800000
 """
 """meter_reading_gaps with the default span of two days."""
+
+
+VOLUME_KEY = "volume"
+"""Dictionary name of a meter's volume counter."""
+
+
+def _counter_use(before: Column, now: Column) -> Column:
+    """Rise of a counter between two readings; a counter that fell has started again from zero."""
+    return F.when(now >= before, now - before).when(now < before, now)
+
+
+def meter_daily_usage(ts_kv: DataFrame, dictionary: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Water use per meter, serial number and UTC day from the volume counter.
+
+    Only readings with lo <= ts < hi and a value count. The serial number of a
+    reading is the latest that its meter reported until then, NULL before the
+    first. Each reading is compared with the one before of the same meter and
+    serial, and the use belongs to the day of the later one. Columns device_id,
+    meter_serial_no, day, used and n_readings (compared readings of the day).
+
+    Readings are compared inside a day first; the days of a meter then come
+    together as one row each, where the last reading of a day meets the first
+    one of the next.
+    """
+    def valued(name: str, column: str) -> DataFrame:
+        rows = readings(ts_kv, dictionary, name)
+        return rows.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)) & F.col("long_v").isNotNull()) \
+            .groupBy(F.col("entity_id").alias("device_id"), "ts").agg(F.max("long_v").alias(column))
+
+    counted = asof_join(valued(VOLUME_KEY, "volume"), valued(METER_SERIAL_KEY, "meter_serial_no"), ["device_id"],
+                        values=["meter_serial_no"])
+    rows = counted.select("device_id", "match.meter_serial_no", utc_day(F.col("ts")).alias("day"), "ts", "volume")
+    in_day = Window.partitionBy("device_id", "meter_serial_no", "day").orderBy("ts")
+    used = rows.withColumn("_use", _counter_use(F.lag("volume").over(in_day), F.col("volume")))
+    days = used.groupBy("device_id", "meter_serial_no", "day").agg(
+        F.sum("_use").alias("_used"), F.count("_use").alias("_n"),
+        F.min_by("volume", "ts").alias("_first"), F.max_by("volume", "ts").alias("_last"))
+    by_day = Window.partitionBy("device_id", "meter_serial_no").orderBy("day")
+    joined = days.withColumn("_overnight", _counter_use(F.lag("_last").over(by_day), F.col("_first")))
+    return joined.select(
+        "device_id", "meter_serial_no", "day",
+        (F.coalesce("_used", F.lit(0)) + F.coalesce("_overnight", F.lit(0))).alias("used"),
+        (F.col("_n") + F.col("_overnight").isNotNull().cast("bigint")).alias("n_readings"),
+    ).where(F.col("n_readings") > 0)
+
+
+METER_DAILY_USAGE_SQL = """
+WITH v AS (
+  SELECT entity_id, ts, max(long_v) AS volume FROM ts_kv
+  WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'volume')
+    AND ts >= 1762128000000 AND ts < 1769385600000 AND long_v IS NOT NULL
+  GROUP BY ALL),
+s AS (
+  SELECT entity_id, ts, max(long_v) AS serial FROM ts_kv
+  WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'meter_serial_no')
+    AND ts >= 1762128000000 AND ts < 1769385600000 AND long_v IS NOT NULL
+  GROUP BY ALL),
+r AS (
+  SELECT v.entity_id AS device_id, s.serial AS meter_serial_no, v.ts, v.volume
+  FROM v ASOF LEFT JOIN s ON v.entity_id = s.entity_id AND v.ts >= s.ts),
+c AS (
+  SELECT *, lag(volume) OVER (PARTITION BY device_id, meter_serial_no ORDER BY ts) AS before FROM r)
+SELECT device_id, meter_serial_no, CAST(make_timestamp(ts * 1000) AS DATE) AS day,
+       CAST(sum(CASE WHEN volume >= before THEN volume - before ELSE volume END) AS BIGINT) AS used,
+       count(*) AS n_readings
+FROM c WHERE before IS NOT NULL
+GROUP BY ALL
+"""
+"""meter_daily_usage of the usual time span, 2025-11-03 to 2026-01-26 UTC."""

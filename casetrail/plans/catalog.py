@@ -19,13 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail import DEFAULT_MARK
-from casetrail.operators import arrays, cases, export, incremental, intervals, meters, ranking, state, telemetry, tracks
+from casetrail.operators import (
+    arrays,
+    cases,
+    coverage,
+    export,
+    incremental,
+    intervals,
+    meters,
+    ranking,
+    state,
+    telemetry,
+    tracks,
+    vitals,
+)
 from casetrail.plans.meter_job import MeterJob
-from casetrail.plans.storage import DatedStore, session_storage_root
+from casetrail.plans.storage import DatedStore, cut_lineage, session_storage_root
 from casetrail.plans.track_job import TrackJob
 from casetrail.plans.track_plan import TrackPlan
 from casetrail.sources import remote
-from casetrail.sources.tables import TelemetryTables, empty_etl_meta, read_table
+from casetrail.sources.tables import TelemetryTables, empty_etl_meta, read_ledger_csv, read_table
 from casetrail.streaming.track_stream import TrackStream
 
 RUN_DATE = "20260126"
@@ -37,6 +50,9 @@ PLAUSIBLE_FROM = 1735689600000
 PLAUSIBLE_UNTIL = 1782864000000
 """Default upper bound (exclusive) of plausible device time: 2026-07-01 00:00 UTC (ms)."""
 
+SPAN_FROM, SPAN_UNTIL = 1762128000000, 1769385600000
+"""Default time span of the usage and streaming reports: 2025-11-03 to 2026-01-26 UTC (ms, end exclusive)."""
+
 
 def tables(spark: SparkSession, root: str) -> TelemetryTables:
     """The input tables below ``root``."""
@@ -53,6 +69,11 @@ def joined_plan(spark: SparkSession, root: str, **options) -> TrackPlan:
     return plan(spark, root, **options).materialize_cases()
 
 
+def history_plan(spark: SparkSession, root: str, **options) -> TrackPlan:
+    """The track plan over everything ever recorded, as if no case had been loaded yet."""
+    return TrackPlan(replace(tables(spark, root), etl_meta=empty_etl_meta(spark)), **options)
+
+
 def materialized_plan(spark: SparkSession, root: str, points: bool = False, **options) -> TrackPlan:
     """:func:`joined_plan` with its case summary (and with ``points`` its joined packets) computed once."""
     return joined_plan(spark, root, **options).materialize(points=points)
@@ -275,6 +296,25 @@ def case_point_lookup(spark: SparkSession, root: str, device_id: str | None = No
     return one_case_plan(spark, root, device_id, case_id).points
 
 
+# --- vital signs --------------------------------------------------------------------------------
+
+def alarm_vitals(spark: SparkSession, root: str, max_age_ms: int = vitals.MAX_AGE_MS) -> DataFrame:
+    """The vital signs last measured before each alarm."""
+    p = history_plan(spark, root)
+    values = cut_lineage(vitals.numeric_values(p.packets))
+    return vitals.alarm_vitals(vitals.alarms(p.tables.ts_kv, p.tables.dictionary), values, max_age_ms)
+
+
+def case_vitals_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """All vital signs of each case side by side, minute by minute."""
+    return vitals.case_vitals_timeline(cut_lineage(vitals.minute_means(joined_plan(spark, root).points)))
+
+
+def track_signal_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded time and longest silence of each case's waveform tracks."""
+    return coverage.track_signal_coverage(cut_lineage(coverage.waveform_spans(joined_plan(spark, root).points)))
+
+
 # --- ranking and state --------------------------------------------------------------------------
 
 def case_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -357,6 +397,24 @@ def single_case_export(spark: SparkSession, root: str, device_id: str | None = N
     return one_case_plan(spark, root, device_id, case_id).materialize(points=True).records
 
 
+def export_reconciliation(spark: SparkSession, root: str, ledger_csv: str | None = None,
+                          ds: str = RUN_DATE) -> DataFrame:
+    """Match the whole case history with the old ledger, and write a ledger by device and case from it.
+
+    The old ledger is the table ``uploaded``, or the CSV file ``ledger_csv`` with
+    the header ``datetimestring``. The new ledger holds the exported cases; the
+    daily job reads such rows as its own.
+    """
+    history = history_plan(spark, root).materialize_cases().materialize()
+    due = joined_plan(spark, root).summary
+    uploaded = read_ledger_csv(spark, ledger_csv) if ledger_csv else history.tables.uploaded
+    found = cut_lineage(export.reconcile_ledger(history.summary, due, history.tables.device, uploaded))
+    exported = found.where("status = 'exported'") \
+        .select("device_id", "case_id", F.col("start_stamp").alias("datetimestring"))
+    DatedStore(spark, job_root(spark, root, "reconciliation")).write("ledger", exported, ds)
+    return found
+
+
 # --- jobs ---------------------------------------------------------------------------------------
 
 def track_daily_run(spark: SparkSession, root: str, ds: str = RUN_DATE,
@@ -399,6 +457,11 @@ def meter_reading_gaps(spark: SparkSession, root: str, span_ms: int = 2 * meters
     return meters.meter_reading_gaps(t.ts_kv, t.dictionary, span_ms)
 
 
+def meter_daily_usage(spark: SparkSession, root: str, lo: int = SPAN_FROM, hi: int = SPAN_UNTIL) -> DataFrame:
+    t = tables(spark, root)
+    return meters.meter_daily_usage(t.ts_kv, t.dictionary, lo, hi)
+
+
 def meta_bootstrap(spark: SparkSession, root: str, ds: str = RUN_DATE,
                    default_mark: int = DEFAULT_MARK) -> DataFrame:
     """First run of the track job with no state: etl_meta starts empty and the default mark applies.
