@@ -32,11 +32,6 @@ TRACK_ATTRIBUTES = ("type", "name", "format", "unit", "srate")
 """The attributes that describe one track; together they form the track key."""
 
 
-def is_json_array(text: Column) -> Column:
-    """True when ``text`` is a JSON array (``[]`` included), NULL for SQL NULL."""
-    return F.json_array_length(text).isNotNull()
-
-
 def looks_like_array(text: Column) -> Column:
     """True when ``text`` stands in square brackets, blanks aside: the cheap pre-check of the explode.
 
@@ -47,14 +42,21 @@ def looks_like_array(text: Column) -> Column:
     return text.rlike(r"^\s*\[") & F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("]"))
 
 
+def is_json(text: Column) -> Column:
+    """True when ``text`` is one JSON value of any kind.
+
+    It is parsed as the value of a field, so that text after the value is an
+    error. Objects may repeat a field name, as the JSON standard allows.
+    """
+    field = F.from_json(F.concat(F.lit('{"one JSON value":'), text, F.lit("}")), "map<string,string>", STRICT_JSON)
+    return field.isNotNull() & (F.size(field) == 1)
+
+
 def message_problem(text: Column) -> Column:
     """Why a non-NULL message cannot be exploded: 'malformed', 'not_array' or NULL when fine."""
-    return (
-        F.when(text.isNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNull(), F.lit("malformed"))
-        .when(~is_json_array(text), F.lit("not_array"))
-        .when(~looks_like_array(text), F.lit("malformed"))
-    )
+    return F.when(text.isNull(), F.lit(None).cast("string")) \
+        .when(~is_json(text), F.lit("malformed")) \
+        .when(~text.rlike(r"^\s*\["), F.lit("not_array"))
 
 
 def _parse_piecewise(text: Column) -> Column:
@@ -68,8 +70,37 @@ def _parse_piecewise(text: Column) -> Column:
     return F.transform(F.from_json(text, "array<string>", STRICT_JSON), track)
 
 
+NUMBER_LIKE = r"-?\d\.\d+E-?\d+"
+"""The parse writes very small and very large JSON numbers like this."""
+
+QUOTED = "\x01"
+"""Stands before an attribute that was text in the message and only looks like such a number."""
+
+
+def _told_apart(text: Column) -> Column:
+    """``text`` with strings marked that the first parse could not tell from arrays and numbers.
+
+    A packet value given as text is a scalar and becomes null. Few messages hold
+    such strings, and the others stay as they are.
+    """
+    string_value = r'"val"\s*:\s*"(?:[^"\\]|\\.)*"'
+    attribute = r'("(?:type|name|format|unit|srate)"\s*:\s*")(' + NUMBER_LIKE + '")'
+    marked = F.regexp_replace(F.regexp_replace(text, string_value, '"val":null'), attribute, r"$1\\u0001$2")
+    return F.when(text.rlike(r'"\s*\[|"' + NUMBER_LIKE + '"'), marked).otherwise(text)
+
+
 def parse_message(text: Column) -> Column:
-    """Parse a message known to be a JSON array into an array of track structs.
+    """Parse a message known to be a JSON array into an array of track structs."""
+    return F.transform(F.array(_told_apart(text)), _parse_tracks)[0]
+
+
+def track_attribute(name: str) -> Column:
+    """An attribute of the parsed track ``t`` as text: a JSON number in plain decimals, a string as it stood."""
+    return F.ltrim(plain_number(F.col(f"t.{name}")), F.lit(QUOTED)).alias(name)
+
+
+def _parse_tracks(text: Column) -> Column:
+    """Tracks of a message.
 
     One parse does for nearly all messages. It gives no tracks, or a track
     without data, where an element is not of the expected shape; only such
@@ -87,7 +118,7 @@ def parse_message(text: Column) -> Column:
 def plain_number(text: Column) -> Column:
     """Number text in plain decimals; the parse writes very small and large numbers with an exponent."""
     plain = text.try_cast("double").try_cast("decimal(38,15)").cast("string")
-    is_scientific = text.rlike(r"^-?\d\.\d+E-?\d+$")
+    is_scientific = text.rlike(f"^{NUMBER_LIKE}$")
     return F.when(is_scientific, F.coalesce(F.regexp_replace(plain, r"\.?0+$", ""), text)).otherwise(text)
 
 

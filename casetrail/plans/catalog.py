@@ -33,12 +33,15 @@ from casetrail.operators import (
     tracks,
     vitals,
 )
+from casetrail.plans.archive import TelemetryArchive
 from casetrail.plans.meter_job import MeterJob
 from casetrail.plans.storage import DatedStore, cut_lineage, session_storage_root
-from casetrail.plans.track_job import TrackJob
+from casetrail.plans.track_job import TrackJob, check_unique_key
 from casetrail.plans.track_plan import TrackPlan
 from casetrail.sources import remote
+from casetrail.sources.record_files import write_record_files
 from casetrail.sources.tables import TelemetryTables, empty_etl_meta, read_ledger_csv, read_table
+from casetrail.streaming.case_stream import CaseStream
 from casetrail.streaming.track_stream import TrackStream
 
 RUN_DATE = "20260126"
@@ -85,6 +88,11 @@ def job_root(spark: SparkSession, root: str, job: str) -> str:
     return f"{session_storage_root(spark)}/casetrail/{job}/{digest}"
 
 
+def dated(spark: SparkSession, root: str, name: str, frame: DataFrame, ds: str) -> DataFrame:
+    """``frame`` written as the ``ds`` partition of the table ``name``, in place of an earlier one, and read back."""
+    return DatedStore(spark, job_root(spark, root, "tables")).write_read(name, frame, ds)
+
+
 # --- attribute dictionary and telemetry ---------------------------------------------------------
 
 def attribute_key_lookup(spark: SparkSession, root: str, name: str = "tracks") -> DataFrame:
@@ -134,8 +142,8 @@ def meter_mark(spark: SparkSession, root: str, default_mark: int = DEFAULT_MARK)
     return incremental.meter_mark(tables(spark, root).meter_meta, default_mark)
 
 
-def raw_track_load(spark: SparkSession, root: str, default_mark: int = DEFAULT_MARK) -> DataFrame:
-    return plan(spark, root, default_mark=default_mark).raw_tracks
+def raw_track_load(spark: SparkSession, root: str, default_mark: int = DEFAULT_MARK, ds: str = RUN_DATE) -> DataFrame:
+    return dated(spark, root, "raw_track", plan(spark, root, default_mark=default_mark).raw_tracks, ds)
 
 
 def raw_track_load_per_device_mark(spark: SparkSession, root: str, default_mark: int = DEFAULT_MARK) -> DataFrame:
@@ -147,9 +155,9 @@ def global_mark_misses(spark: SparkSession, root: str, default_mark: int = DEFAU
     return incremental.global_mark_misses(t.ts_kv, t.dictionary, t.etl_meta, default_mark)
 
 
-def raw_meter_load(spark: SparkSession, root: str, default_mark: int = DEFAULT_MARK) -> DataFrame:
+def raw_meter_load(spark: SparkSession, root: str, default_mark: int = DEFAULT_MARK, ds: str = RUN_DATE) -> DataFrame:
     t = tables(spark, root)
-    return incremental.raw_meter_load(t.ts_kv, t.dictionary, t.meter_meta, default_mark)
+    return dated(spark, root, "raw_meter", incremental.raw_meter_load(t.ts_kv, t.dictionary, t.meter_meta, default_mark), ds)
 
 
 def meter_global_mark_misses(spark: SparkSession, root: str, default_mark: int = DEFAULT_MARK) -> DataFrame:
@@ -169,8 +177,8 @@ def case_readings_bounded(spark: SparkSession, root: str) -> DataFrame:
     return plan(spark, root).case_readings
 
 
-def case_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return plan(spark, root).cases
+def case_intervals(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:
+    return dated(spark, root, "caseid_start_to_end", plan(spark, root).cases, ds)
 
 
 def case_work_items(spark: SparkSession, root: str) -> DataFrame:
@@ -202,8 +210,11 @@ def daily_active_cases_approx(spark: SparkSession, root: str) -> DataFrame:
 
 # --- tracks and packets -------------------------------------------------------------------------
 
-def track_explode(spark: SparkSession, root: str) -> DataFrame:
-    return plan(spark, root).packets
+def track_explode(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:
+    """Packets of the loaded messages; messages that are no JSON arrays go to the table ``track_quarantine``."""
+    p = plan(spark, root)
+    dated(spark, root, "track_quarantine", p.track_quarantine, ds)
+    return dated(spark, root, "track_per_type", p.packets, ds)
 
 
 def track_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -228,8 +239,8 @@ def clock_skew_per_device(spark: SparkSession, root: str) -> DataFrame:
 
 # --- packets joined to cases --------------------------------------------------------------------
 
-def points_in_cases(spark: SparkSession, root: str) -> DataFrame:
-    return joined_plan(spark, root).points
+def points_in_cases(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:
+    return dated(spark, root, "track_per_caseid_type", joined_plan(spark, root).points, ds)
 
 
 def points_outside_cases(spark: SparkSession, root: str) -> DataFrame:
@@ -247,8 +258,8 @@ def points_multi_case(spark: SparkSession, root: str) -> DataFrame:
     return intervals.points_multi_case(joined_plan(spark, root).points)
 
 
-def device_case_summary(spark: SparkSession, root: str) -> DataFrame:
-    return joined_plan(spark, root).summary
+def device_case_summary(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:
+    return dated(spark, root, "device_case", joined_plan(spark, root).summary, ds)
 
 
 def case_packet_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -335,9 +346,14 @@ def meta_update_matched(spark: SparkSession, root: str) -> DataFrame:
     return state.meta_update_matched(p.tables.etl_meta, p.latest)
 
 
-def meta_insert_new(spark: SparkSession, root: str) -> DataFrame:
+def meta_insert_new(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:
+    """Rows of monitors that the state gains in this run; the whole new state is checked and written first."""
     p = joined_plan(spark, root)
-    return state.meta_insert_new(p.tables.etl_meta, p.latest, p.tables.device)
+    t, latest = p.tables, cut_lineage(p.latest)
+    fresh = state.refresh_meta(t.etl_meta, latest, t.device)
+    check_unique_key(fresh, "etl_meta")
+    dated(spark, root, "etl_meta", fresh, ds)
+    return state.meta_insert_new(t.etl_meta, latest, t.device)
 
 
 def meta_key_check(spark: SparkSession, root: str) -> DataFrame:
@@ -383,8 +399,9 @@ def ledger_stamp_collisions(spark: SparkSession, root: str) -> DataFrame:
     return export.ledger_stamp_collisions(materialized_plan(spark, root).names)
 
 
-def case_record_export(spark: SparkSession, root: str) -> DataFrame:
-    return materialized_plan(spark, root, points=True).records
+def case_record_export(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:
+    """Records of the new cases, each written to a file at its ``path``, with their ledger rows and quarantines."""
+    return TrackJob(spark, tables(spark, root), job_root(spark, root, "export")).export_only(ds)
 
 
 def case_record_sizes(spark: SparkSession, root: str) -> DataFrame:
@@ -393,8 +410,13 @@ def case_record_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 def single_case_export(spark: SparkSession, root: str, device_id: str | None = None,
                        case_id: str | None = None) -> DataFrame:
-    """The record of one case as the daily export builds it; without parameters, of the newest case."""
-    return one_case_plan(spark, root, device_id, case_id).materialize(points=True).records
+    """The record of one case as the daily export builds it, written to a file at its ``path``.
+
+    Without parameters it is that of the newest case.
+    """
+    records = cut_lineage(one_case_plan(spark, root, device_id, case_id).materialize(points=True).records)
+    write_record_files(records, f"{job_root(spark, root, 'single')}/record_files")
+    return records
 
 
 def export_reconciliation(spark: SparkSession, root: str, ledger_csv: str | None = None,
@@ -437,9 +459,10 @@ def meter_daily_run(spark: SparkSession, root: str, ds: str = RUN_DATE,
     return MeterJob(spark, tables(spark, root), job_root(spark, root, "meter"), default_mark).run(ds)
 
 
-def meter_device_summary(spark: SparkSession, root: str) -> DataFrame:
+def meter_device_summary(spark: SparkSession, root: str, ds: str = RUN_DATE) -> DataFrame:
     t = tables(spark, root)
-    return meters.meter_device_summary(incremental.raw_meter_load(t.ts_kv, t.dictionary, t.meter_meta))
+    summary = meters.meter_device_summary(incremental.raw_meter_load(t.ts_kv, t.dictionary, t.meter_meta))
+    return dated(spark, root, "device_meter", summary, ds)
 
 
 def meter_latest_reading(spark: SparkSession, root: str) -> DataFrame:
@@ -528,3 +551,19 @@ def track_points_stream(spark: SparkSession, root: str, checkpoint: str | None =
     stream = TrackStream(spark, root, job_root(spark, root, "stream"), checkpoint)
     stream.run_available()
     return stream.packets()
+
+
+def stream_case_intervals(spark: SparkSession, root: str, lo: int = SPAN_FROM, hi: int = SPAN_UNTIL,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Stream every case-id reading inside the time span into the case intervals and return their table."""
+    stream = CaseStream(spark, root, job_root(spark, root, "case-stream"), lo, hi, checkpoint)
+    stream.run_available()
+    return stream.intervals()
+
+
+def telemetry_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Add the telemetry to the archive by day and attribute, and return the archive's inventory."""
+    t = tables(spark, root)
+    archive = TelemetryArchive(spark, job_root(spark, root, "archive"))
+    archive.add(t.ts_kv)
+    return archive.inventory(t.dictionary, t.ts_kv.schema)

@@ -45,6 +45,17 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def telemetry_stream(spark: SparkSession, root: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+    """The telemetry table below ``root`` as a stream of appended files."""
+    schema = read_table(spark, root, "ts_kv").schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    table = f"{root}/ts_kv.parquet"
+    if is_directory(spark, table):
+        return reader.parquet(table)
+    # a table stored as one file: watch its folder for that file name only
+    return reader.option("pathGlobFilter", "ts_kv.parquet").parquet(root)
+
+
 class TrackStream:
     """Streaming explode of the telemetry below ``root`` into sinks below ``out``.
 
@@ -60,20 +71,10 @@ class TrackStream:
         self.checkpoint = (checkpoint or f"{self.out}/_checkpoints").rstrip("/")
         self.files_per_trigger = files_per_trigger
 
-    def source(self) -> DataFrame:
-        """The telemetry table as a stream of appended files."""
-        schema = read_table(self.spark, self.root, "ts_kv").schema
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_trigger)
-        table = f"{self.root}/ts_kv.parquet"
-        if is_directory(self.spark, table):
-            return reader.parquet(table)
-        # a table stored as one file: watch its folder for that file name only
-        return reader.option("pathGlobFilter", "ts_kv.parquet").parquet(self.root)
-
     def run_available(self) -> None:
         """Process every input not yet committed, then stop (a restart resumes from the checkpoints)."""
         key = resolve_key_id(read_table(self.spark, self.root, "ts_kv_dictionary"), TRACKS_KEY)
-        rows = track_rows(self.source(), key)
+        rows = track_rows(telemetry_stream(self.spark, self.root, self.files_per_trigger), key)
         sinks = {"packets": explode_tracks(rows), "quarantine": track_quarantine(rows)}
         queries = [
             frame.writeStream.format("parquet")

@@ -99,3 +99,18 @@ def test_type_catalog_groups_null_parts(spark):
     packets = tracks.explode_tracks(raw(spark, [("d1", 5, GOOD), ("d2", 5, GOOD)]))
     out = {r.type: (r.unit, r.n_packets, r.n_devices) for r in tracks.track_type_catalog(packets).collect()}
     assert out == {"A_WAVE": ("µV", 4, 2), "B_RATE": (None, 10, 2)}
+
+
+def test_strings_are_told_from_arrays_and_numbers(spark):
+    # deliberately odd messages, made up for the test
+    track = '{"type": %s, "name": %s, "format": "num", "unit": %s, "srate": %s, "data": [{"ts": "1.0E3", "val": %s}]}'
+    rows = [("d", 1, "[" + track % ('"1.0E-4"', "0.0001", "12345678.5", '"2.5E9"', '"[1,2]"') + "]"),
+            ("d", 2, "[" + track % ("7", '"[x] \\"val\\":\\"[1]\\""', "null", "0.00002", "[1, 2]") + "]"),
+            ("repeated name", 3, '[{"type": "A", "type": "B", "data": [{"ts": 3, "val": [1]}]}]')]
+    frame = raw(spark, rows)
+    found = tracks.explode_tracks(frame).collect()
+    assert [tuple(r)[1:] for r in sorted(found, key=lambda r: (r.device_id, r.type))] == [
+        ("1.0E-4", "0.0001", "num", "12345678.5", "2.5E9", 1_000_000, None),
+        ("7", '[x] "val":"[1]"', "num", None, "0.00002", 1_000_000, [1.0, 2.0]),
+        ("B", None, None, None, None, 3000, [1.0])]
+    assert tracks.track_quarantine(frame).count() == 0
