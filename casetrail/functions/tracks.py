@@ -59,17 +59,6 @@ def message_problem(text: Column) -> Column:
         .when(~text.rlike(r"^\s*\["), F.lit("not_array"))
 
 
-def _parse_piecewise(text: Column) -> Column:
-    """Tracks of a message, each track and packet parsed on its own, so that an odd one spoils no other."""
-    def track(piece: Column) -> Column:
-        return F.transform(F.array(F.from_json(piece, LOOSE_TRACK_SCHEMA, STRICT_JSON)), lambda t: F.struct(
-            *[t[a].alias(a) for a in TRACK_ATTRIBUTES],
-            F.transform(t["data"], lambda p: F.from_json(p, PACKET_SCHEMA, STRICT_JSON)).alias("data"),
-        ))[0]
-
-    return F.transform(F.from_json(text, "array<string>", STRICT_JSON), track)
-
-
 NUMBER_LIKE = r"-?\d\.\d+E-?\d+"
 """The parse writes very small and very large JSON numbers like this."""
 
@@ -77,49 +66,57 @@ QUOTED = "\x01"
 """Stands before an attribute that was text in the message and only looks like such a number."""
 
 
-def _told_apart(text: Column) -> Column:
-    """``text`` with strings marked that the first parse could not tell from arrays and numbers.
+def _without_text_values(text: Column) -> Column:
+    """``text`` with packet values that are strings set to null: the parse could not tell ``"[1]"`` from ``[1]``.
 
-    A packet value given as text is a scalar and becomes null. Few messages hold
-    such strings, and the others stay as they are.
+    Three plain searches find the few messages that can hold such a string, so
+    the others meet no regular expression.
     """
-    string_value = r'"val"\s*:\s*"(?:[^"\\]|\\.)*"'
-    attribute = r'("(?:type|name|format|unit|srate)"\s*:\s*")(' + NUMBER_LIKE + '")'
-    marked = F.regexp_replace(F.regexp_replace(text, string_value, '"val":null'), attribute, r"$1\\u0001$2")
-    return F.when(text.rlike(r'"\s*\[|"' + NUMBER_LIKE + '"'), marked).otherwise(text)
+    may_hold = F.contains(text, F.lit('"[')) | F.contains(text, F.lit('" ')) | F.contains(text, F.lit('"\\'))
+    return F.when(may_hold, F.regexp_replace(text, r'"val"\s*:\s*"(?:[^"\\]|\\.)*"', '"val":null')).otherwise(text)
 
 
-def parse_message(text: Column) -> Column:
-    """Parse a message known to be a JSON array into an array of track structs."""
-    return F.transform(F.array(_told_apart(text)), _parse_tracks)[0]
+def plain_number(text: Column) -> Column:
+    """Number text in plain decimals; text marked as quoted stays as it is, without the mark."""
+    plain = text.try_cast("double").try_cast("decimal(38,15)").cast("string")
+    is_scientific = text.rlike(f"^{NUMBER_LIKE}$")
+    number = F.when(is_scientific, F.coalesce(F.regexp_replace(plain, r"\.?0+$", ""), text)).otherwise(text)
+    return F.ltrim(number, F.lit(QUOTED))
 
 
-def track_attribute(name: str) -> Column:
-    """An attribute of the parsed track ``t`` as text: a JSON number in plain decimals, a string as it stood."""
-    return F.ltrim(plain_number(F.col(f"t.{name}")), F.lit(QUOTED)).alias(name)
+def _parse_piecewise(text: Column) -> Column:
+    """Tracks of a message, each track and packet parsed on its own, so that an odd one spoils no other."""
+    attribute = r'("(?:' + "|".join(TRACK_ATTRIBUTES) + r')"\s*:\s*")(' + NUMBER_LIKE + '")'
+    marked = F.regexp_replace(text, attribute, r"$1\\u0001$2")
 
+    def track(piece: Column) -> Column:
+        return F.transform(F.array(F.from_json(piece, LOOSE_TRACK_SCHEMA, STRICT_JSON)), lambda t: F.struct(
+            *[plain_number(t[a]).alias(a) for a in TRACK_ATTRIBUTES],
+            F.transform(t["data"], lambda p: F.from_json(p, PACKET_SCHEMA, STRICT_JSON)).alias("data"),
+        ))[0]
 
-def _parse_tracks(text: Column) -> Column:
-    """Tracks of a message.
+    return F.transform(F.from_json(marked, "array<string>", STRICT_JSON), track)
 
-    One parse does for nearly all messages. It gives no tracks, or a track
-    without data, where an element is not of the expected shape; only such
-    messages are parsed again, piece by piece.
-    """
-    # The one-element array binds the first parse, so that it is not repeated for the check.
-    first = F.array(F.from_json(text, TRACK_MESSAGE_SCHEMA, STRICT_JSON))
 
-    def is_odd(tracks: Column) -> Column:
-        return tracks.isNull() | F.exists(tracks, lambda t: t.isNull() | t["data"].isNull())
+def parse_message(text: Column) -> Column:
+    """Parse a message known to be a JSON array into an array of track structs.
 
-    return F.transform(first, lambda m: F.when(is_odd(m), _parse_piecewise(text)).otherwise(m))[0]
+    Attributes are text: a JSON number in plain decimals, a string as it stood.
+    One parse does for nearly all messages. Where an element is not of the
+    expected shape it gives no tracks, or a track without data, and some numbers
+    come out with an exponent; only such messages are parsed again, piece by
+    piece.
+    """
+    def is_odd(tracks: Column) -> Column:
+        def has_exponent(t: Column) -> Column:
+            return F.concat_ws(" ", *[t[a] for a in TRACK_ATTRIBUTES]).rlike(NUMBER_LIKE)
 
+        return tracks.isNull() | F.exists(tracks, lambda t: t.isNull() | t["data"].isNull() | has_exponent(t))
 
-def plain_number(text: Column) -> Column:
-    """Number text in plain decimals; the parse writes very small and large numbers with an exponent."""
-    plain = text.try_cast("double").try_cast("decimal(38,15)").cast("string")
-    is_scientific = text.rlike(f"^{NUMBER_LIKE}$")
-    return F.when(is_scientific, F.coalesce(F.regexp_replace(plain, r"\.?0+$", ""), text)).otherwise(text)
+    # One-element arrays bind the text and its first parse, so that neither is worked out twice.
+    first = F.transform(F.array(_without_text_values(text)), lambda clean: F.struct(
+        clean.alias("text"), F.from_json(clean, TRACK_MESSAGE_SCHEMA, STRICT_JSON).alias("tracks")))
+    return F.transform(first, lambda m: F.when(is_odd(m["tracks"]), _parse_piecewise(m["text"])).otherwise(m["tracks"]))[0]
 
 
 def packet_ts_ms(seconds_text: Column) -> Column:

@@ -18,7 +18,6 @@ from casetrail.functions.tracks import (
     packet_ts_ms,
     parse_message,
     parse_samples,
-    track_attribute,
 )
 
 PACKET_COLUMNS = ("device_id", *TRACK_ATTRIBUTES, "ts", "val")
@@ -36,7 +35,7 @@ def explode_tracks(raw_tracks: DataFrame) -> DataFrame:
     text = F.col("track_data")
     tracks = raw_tracks.select("device_id", F.explode(F.when(looks_like_array(text), parse_message(text))).alias("t"))
     packets = tracks.select(
-        "device_id", *map(track_attribute, TRACK_ATTRIBUTES), F.explode(F.col("t.data")).alias("p"),
+        "device_id", *[F.col(f"t.{a}").alias(a) for a in TRACK_ATTRIBUTES], F.explode(F.col("t.data")).alias("p"),
     )
     return packets.select(
         "device_id", *TRACK_ATTRIBUTES,
