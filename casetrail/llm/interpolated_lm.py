@@ -4,8 +4,8 @@ The probability of a word after another mixes three maximum-likelihood
 estimates: how often the pair occurs among the pairs of the first word, how
 often the word occurs at all, and an equal share for every known word and one
 unknown. The mixture depends on how often the first word occurs. Its weights are
-learnt by expectation-maximisation on part of the training texts, each judged
-by counts from which its own are deleted.
+learnt by expectation-maximisation on the training texts, each judged by counts
+from which its own are deleted.
 
 Texts are held in blocks of packed numbers. A block asks for the corpus counts
 of its distinct words and pairs; the requests are dealt over tasks by hash, and
@@ -41,7 +41,7 @@ TOP_FREQUENCY = 24
 #: Estimates are compared with the equal share in half powers of two; 0 stands for an estimate of zero.
 RATIO_STEPS, RATIO_ZERO = 120, 40
 
-BLOCK = "block bigint, tuning boolean, ids binary, training binary, lengths binary, words binary, tokens binary"
+BLOCK = "block bigint, ids binary, training binary, lengths binary, words binary, tokens binary"
 
 
 @dataclass
@@ -94,11 +94,10 @@ def _by_bucket(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def text_blocks(docs: DataFrame, id_column: str, text_column: str, is_training: Column) -> DataFrame:
-    """``docs`` as blocks. One training text in eight goes to the blocks on which the weights are tuned, too."""
-    tuning = is_training & (F.pmod(F.xxhash64(F.col(id_column)), F.lit(8)) == 0)
-    rows = docs.select(F.col(id_column).cast("bigint"), F.col(text_column).cast("string"), is_training, tuning)
+    """``docs`` as blocks."""
+    rows = docs.select(F.col(id_column).cast("bigint"), F.col(text_column).cast("string"), is_training)
 
-    def block(number: int, tuned: bool, texts: list[tuple[int, bool, np.ndarray]]) -> dict[str, list]:
+    def block(number: int, texts: list[tuple[int, bool, np.ndarray]]) -> dict[str, list]:
         hashes = np.concatenate([[START, END], *(w for _, _, w in texts)]).astype(np.uint64)
         words, tokens = np.unique(hashes, return_inverse=True)
         columns = {
@@ -108,27 +107,23 @@ def text_blocks(docs: DataFrame, id_column: str, text_column: str, is_training:
             "words": packed(words),
             "tokens": packed(tokens[2:].astype(np.int32), rising=False),
         }
-        return {"block": [number], "tuning": [tuned]} | {name: [value] for name, value in columns.items()}
+        return {"block": [number]} | {name: [value] for name, value in columns.items()}
 
     def work(batches: Iterator[pa.RecordBatch]):
         known, number = WordHashes(), TaskContext.get().partitionId() << 32
-        waiting: dict[bool, list] = {False: [], True: []}
-        held = {False: 0, True: 0}
+        waiting, held = [], 0
         for batch in batches:
-            ids, training, tuned = (batch.column(k).to_pylist() for k in (0, 2, 3))
-            for key, in_training, is_tuned, text in zip(ids, training, tuned, utf8(batch.column(1)), strict=True):
+            ids, training = (batch.column(k).to_pylist() for k in (0, 2))
+            for key, in_training, text in zip(ids, training, utf8(batch.column(1)), strict=True):
                 words = np.append(np.maximum(known.of(lower_words(text)), 2), END).astype(np.uint64)
-                for kind in (False, True) if is_tuned else (False,):
-                    waiting[kind].append((NO_ID if key is None else key, bool(in_training), words))
-                    held[kind] += len(words)
-                    if held[kind] >= BLOCK_TOKENS:
-                        number += 1
-                        yield block(number, kind, waiting[kind])
-                        waiting[kind], held[kind] = [], 0
-        for kind, texts in waiting.items():
-            if texts:
-                number += 1
-                yield block(number, kind, texts)
+                waiting.append((NO_ID if key is None else key, bool(in_training), words))
+                held += len(words)
+                if held >= BLOCK_TOKENS:
+                    number += 1
+                    yield block(number, waiting)
+                    waiting, held = [], 0
+        if waiting:
+            yield block(number + 1, waiting)
 
     return map_batches(rows, BLOCK, work)
 
@@ -137,7 +132,7 @@ NO_ID = (1 << 63) - 1
 
 
 def corpus_counts(blocks: DataFrame, bits: int) -> DataFrame:
-    """(block, tuning, bucket, words, pairs, n_types): counts over all training texts, in the order of each block's requests.
+    """(block, bucket, words, pairs, n_types): counts over all training texts, in the order of each block's requests.
 
     ``n_types`` is the number of distinct training words of a bucket, on one of its rows.
     """
@@ -145,14 +140,13 @@ def corpus_counts(blocks: DataFrame, bits: int) -> DataFrame:
     def requests(batches: Iterator[pa.RecordBatch]):
         for row in (row for batch in batches for row in batch.to_pylist()):
             block = Block.of(row)
-            counts = block.counts() if not row["tuning"] else [np.zeros(len(k), np.int64) for k in block.keys]
             found: dict[int, dict] = {}
             for name, keys, own, width in zip(
-                ("word", "pair"), block.keys, counts, (WORD_BITS, PAIR_BITS), strict=True
+                ("word", "pair"), block.keys, block.counts(), (WORD_BITS, PAIR_BITS), strict=True
             ):
                 order, buckets, begins = _by_bucket(keys, bits)
                 for bucket, a, b in zip(buckets.tolist(), begins, [*begins[1:], len(order)], strict=True):
-                    entry = found.setdefault(bucket, {"bucket": [bucket], "block": [row["block"]], "tuning": [row["tuning"]]})
+                    entry = found.setdefault(bucket, {"bucket": [bucket], "block": [row["block"]]})
                     within = (keys[order[a:b]] << np.uint64(bits)) >> np.uint64(64 - width)
                     entry[f"{name}_keys"] = [packed(within)]
                     entry[f"{name}_counts"] = [packed(own[order[a:b]].astype(np.int32), rising=False)]
@@ -161,7 +155,7 @@ def corpus_counts(blocks: DataFrame, bits: int) -> DataFrame:
 
     def sums(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        replies = {name: table[name] for name in ("block", "tuning", "bucket")}
+        replies = {name: table[name] for name in ("block", "bucket")}
         n_types = 0
         nothing = packed(np.zeros(0, np.uint64))
         for name in ("word", "pair"):
@@ -178,10 +172,10 @@ def corpus_counts(blocks: DataFrame, bits: int) -> DataFrame:
         replies["n_types"] = pa.array([n_types] + [0] * (len(rows) - 1), pa.int64())
         return pa.table(replies)
 
-    schema = "bucket int, block bigint, tuning boolean, word_keys binary, "
+    schema = "bucket int, block bigint, word_keys binary, "
     schema += "word_counts binary, pair_keys binary, pair_counts binary"
     return map_batches(blocks, schema, requests).groupBy("bucket").applyInArrow(
-        sums, "block bigint, tuning boolean, bucket int, words binary, pairs binary, n_types bigint"
+        sums, "block bigint, bucket int, words binary, pairs binary, n_types bigint"
     )
 
 
@@ -220,7 +214,7 @@ def _ratio_step(ratio: np.ndarray) -> np.ndarray:
 
 
 def tuning_cells(blocks: DataFrame, corpus: Corpus, bits: int) -> np.ndarray:
-    """Number of tuning tokens by context frequency and by both estimates over the equal share.
+    """Number of training tokens by context frequency and by both estimates over the equal share.
 
     Each text is judged by the counts of all other training texts. The table's size is fixed.
     """
@@ -239,7 +233,7 @@ def tuning_cells(blocks: DataFrame, corpus: Corpus, bits: int) -> np.ndarray:
             pair_ratio = others(pairs, block.pair) / np.maximum(1, context) * share
             word_ratio = others(words, block.tokens) / np.maximum(1, corpus.n_tokens - block.lengths[owner]) * share
             cell = (_frequency_group(context) * RATIO_STEPS + _ratio_step(pair_ratio)) * RATIO_STEPS
-            cells, counts = np.unique(cell + _ratio_step(word_ratio), return_counts=True)
+            cells, counts = np.unique((cell + _ratio_step(word_ratio))[block.training[owner]], return_counts=True)
             yield {"cell": cells, "n": counts}
 
     found = map_batches(blocks, "cell int, n bigint", work).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
@@ -251,7 +245,8 @@ def tuning_cells(blocks: DataFrame, corpus: Corpus, bits: int) -> np.ndarray:
 def mixture_weights(cells: np.ndarray, rounds: int = 60) -> np.ndarray:
     """Weights of pair, word and equal share for each context frequency, by expectation-maximisation.
 
-    One imagined token for each part keeps all weights above zero.
+    One imagined token for each part keeps all weights above zero. A frequency
+    without tokens takes the weights of the next lower one that has some.
     """
     ratio = 2.0 ** ((np.arange(RATIO_STEPS) - RATIO_ZERO) / 2)
     ratio[0] = 0.0
@@ -261,7 +256,8 @@ def mixture_weights(cells: np.ndarray, rounds: int = 60) -> np.ndarray:
         mixed = weights[:, :, None, None] * parts
         expected = (mixed / mixed.sum(axis=1, keepdims=True) * cells[:, None]).sum(axis=(2, 3)) + 1.0
         weights = expected / expected.sum(axis=1, keepdims=True)
-    return weights
+    has_tokens = cells.sum(axis=(1, 2)) > 0
+    return weights[np.maximum.accumulate(np.where(has_tokens, np.arange(len(cells)), has_tokens.argmax()))]
 
 
 def score_texts(
@@ -284,8 +280,7 @@ def score_texts(
             lengths, training = unpacked(row["lengths"], np.int32), unpacked(row["training"], np.int8) > 0
             yield {"tokens": [lengths.sum()], "used": [lengths[training].sum()], "texts": [training.sum()]}
 
-    plain = blocks.where("not tuning").select("training", "lengths")
-    total = map_batches(plain, "tokens bigint, used bigint, texts bigint", sizes).agg(
+    total = map_batches(blocks.select("training", "lengths"), "tokens bigint, used bigint, texts bigint", sizes).agg(
         F.sum("tokens"), F.sum("used"), F.sum("texts")
     ).first()
     n_all, n_tokens, n_texts = (value or 0 for value in total)
@@ -293,11 +288,9 @@ def score_texts(
     replies = cut_lineage(corpus_counts(blocks, bits))
     corpus = Corpus(n_tokens, replies.agg(F.sum("n_types")).first()[0] or 0, n_texts)
 
-    def answered(kind: str) -> DataFrame:
-        reply = F.collect_list(F.struct("bucket", "words", "pairs")).alias("replies")
-        return blocks.where(kind).join(replies.where(kind).groupBy("block").agg(reply), "block")
-
-    weights = mixture_weights(tuning_cells(answered("tuning"), corpus, bits))
+    reply = F.collect_list(F.struct("bucket", "words", "pairs")).alias("replies")
+    answered = blocks.join(replies.groupBy("block").agg(reply), "block")
+    weights = mixture_weights(tuning_cells(answered, corpus, bits))
 
     def work(batches: Iterator[pa.RecordBatch]):
         for block, words, pairs in _with_counts(batches, bits):
@@ -325,5 +318,5 @@ def score_texts(
             }
 
     schema = "id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    scored = map_batches(answered("not tuning"), schema, work)
+    scored = map_batches(answered, schema, work)
     return scored.withColumnRenamed("id", id_column)
