@@ -50,10 +50,10 @@ def distinct_terms(text: Column) -> Column:
 
 
 def banded_lexicon(docs: DataFrame, text_column: str, least_share: float, most_share: float) -> DataFrame:
-    """(term) of the terms in the band."""
+    """(term) of the terms in the band; one document alone is no band, however few there are."""
     shares = docs.select(F.explode(distinct_terms(F.col(text_column))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     n_docs = docs.count()
-    return shares.where(F.col("n").between(least_share * n_docs, most_share * n_docs)).select("term")
+    return shares.where(F.col("n").between(max(2, least_share * n_docs), most_share * n_docs)).select("term")
 
 
 class Lexicon:
