@@ -77,7 +77,9 @@ def _block_places(texts: list[tuple[int, np.ndarray]], window: int, bits: int) -
     for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
         yield _places(int(sorted_buckets[a]), *(x[a:b] for x in columns))
     if not is_first.all():
-        row = _places(int(buckets[~is_first][0]), hashes[~is_first], ids[~is_first], starts[~is_first])
+        # These need no comparison, so any bucket will do. Blocks that share an opening must not choose the same one.
+        chosen = spread(np.array([ids[0], starts[0], len(ids)]).astype(np.uint64)).sum(dtype=np.uint64)
+        row = _places(int(spread(chosen[None])[0] >> np.uint64(64 - bits)), hashes[~is_first], ids[~is_first], starts[~is_first])
         yield row | {"hashes": [None]}
 
 
