@@ -61,7 +61,7 @@ def mix_sources(
     max_rate: float = 3.0,
     seeds: int = 16,
 ) -> DataFrame:
-    """``docs`` with ``mix``: a struct of size, source_size, target, rate and copies.
+    """``docs`` with ``mix``, a struct of size, source_size, target, rate and copies, in place of a column of that name.
 
     ``copies`` says how often the mix takes the row; explode it to write the
     mix. Sizes are word counts, and a null text has none. The draws of one
@@ -72,9 +72,12 @@ def mix_sources(
     gives no rows.
     """
     source = F.col(source_column).cast("string")
-    sized = docs.withColumn("mix", F.struct(word_count(F.col(text_column)).alias("size"), source.alias("source")))
-    key = F.xxhash64(F.col(id_column), F.col("mix.size"))
-    narrow = sized.select("mix.source", "mix.size", key.alias("key"))
+    # The input row travels as one column, so its names meet none of those used here.
+    sized = docs.select(
+        F.struct(*docs.columns).alias("row"), word_count(F.col(text_column)).alias("size"), source.alias("source")
+    )
+    key = F.xxhash64(F.col("row")[id_column], F.col("size"))
+    narrow = sized.select("source", "size", key.alias("key"))
     sizes = narrow.groupBy("source").agg(F.sum("size").cast("double").alias("source_size"))
     targets = cut_lineage(source_targets(sizes, weights, max_rate))
     few = targets.count() <= BROADCAST_SOURCES
@@ -98,25 +101,19 @@ def mix_sources(
             "source", F.struct("source_size", "target", "rate", "seed").alias("of_source")
         )
     )
-    mixed = with_rates(sized, rates, F.col("mix.source"))
-    copies = _copies(F.col("of_source.rate"), draw(key, F.col("of_source.seed")))
-    return mixed.withColumn(
-        "mix",
-        F.struct(
-            F.col("mix.size").alias("size"),
-            F.col("of_source.source_size").cast("bigint").alias("source_size"),
-            F.col("of_source.target").alias("target"),
-            F.col("of_source.rate").alias("rate"),
-            copies.alias("copies"),
-        ),
-    ).drop("of_source")
-
-
-def repeated(mixed: DataFrame, copy_column: str | None = None) -> DataFrame:
-    """The mix itself: every row of ``mix_sources`` as often as its ``copies`` say, without the ``mix`` column.
-
-    ``copy_column``, if named, numbers the copies of each row from 1.
-    """
+    mixed = with_rates(sized, rates, F.col("source"))
+    mix = F.struct(
+        "size",
+        F.col("of_source.source_size").cast("bigint").alias("source_size"),
+        "of_source.target",
+        "of_source.rate",
+        _copies(F.col("of_source.rate"), draw(key, F.col("of_source.seed"))).alias("copies"),
+    )
+    return mixed.select(*(F.col("row")[name].alias(name) for name in docs.columns if name != "mix"), mix.alias("mix"))
+
+
+def repeated(mixed: DataFrame) -> DataFrame:
+    """The mix itself: every row of :func:`mix_sources` as often as its ``copies`` say, without the ``mix`` column."""
     times = F.explode(F.sequence(F.lit(1), F.col("mix.copies")))
-    copies = mixed.where("mix.copies > 0").withColumn(copy_column or "copy", times).drop("mix")
-    return copies if copy_column else copies.drop("copy")
+    rows = mixed.where("mix.copies > 0")
+    return rows.select(F.struct(*(c for c in rows.columns if c != "mix")).alias("row"), times).select("row.*")

@@ -20,17 +20,17 @@ from casetrail.llm import queries
 from casetrail.llm.components import connected_components
 from casetrail.llm.exact_dedup import exact_duplicates, grace_groups
 from casetrail.llm.imatch import edit_robustness
-from casetrail.llm.interpolated_lm import score_texts
+from casetrail.llm.interpolated_lm import mixture_weights, score_texts
 from casetrail.llm.mixing import mix_sources, repeated
 from casetrail.llm.piece_codec import decode_pieces, encode_checked, encode_pieces
 from casetrail.llm.quality import learn_quality, score_quality
-from casetrail.llm.repeated_spans import drop_repeated_spans
+from casetrail.llm.repeated_spans import _block_places, drop_repeated_spans
 from casetrail.llm.simhash import close_links, near_duplicates
 from casetrail.llm.token_counts import count_tokens
 from casetrail.llm.toxicity import fit_severity, learn_severity, score_severity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-SCHEMA = "doc_id bigint, text string, source string, component_id string, run string"
+SCHEMA = "doc_id bigint, text string, source string, component_id string, of_source string"
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +160,52 @@ def test_language_model_base_score_and_gain(docs, texts, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_score_equals_the_mixture_of_estimates(spark):
+    texts = ["a b a b c", "a b", None, "b b b a", "unseen a"] * 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(score_texts(docs, F.col("doc_id") % 5 != 4))
+    tokens = {k: [*(t or "").split(), "\n"] for k, t in enumerate(texts)}
+    training = [k for k in tokens if k % 5 != 4]
+    words = Counter(w for k in training for w in tokens[k])
+    pairs = Counter(p for k in training for p in zip(["", *tokens[k]], tokens[k], strict=False))
+    contexts = words | {"": len(training)}
+    # A mixture lies between the least and the greatest of its estimates.
+    for k, row in found.items():
+        estimates = []
+        for before, word in zip(["", *tokens[k]], tokens[k], strict=False):
+            parts = (pairs[before, word] / max(1, contexts.get(before, 0)), words[word] / words.total(), 1 / (len(words) + 1))
+            estimates.append((math.log10(max(min(parts), 1e-9)), math.log10(max(parts))))
+        assert sum(e[0] for e in estimates) <= row.score <= sum(e[1] for e in estimates)
+
+
+def test_mixture_weights_maximise_the_chance_of_held_out_tokens():
+    rng = np.random.default_rng(1)
+    cells = np.zeros((25, 120, 120))
+    cells[3] = rng.integers(0, 5, (120, 120))
+    cells[7, 0, 40:60] = 9
+    weights = mixture_weights(cells, 400)
+    ratio = np.concatenate([[0], 2.0 ** ((np.arange(1, 120) - 40) / 2)])
+
+    def chance(group, mix):
+        mixed = mix[0] * ratio[:, None] + mix[1] * ratio[None, :] + mix[2]
+        return (cells[group] * np.log(mixed)).sum() + np.log(mix).sum()
+
+    for group in (3, 7):
+        best = chance(group, weights[group])
+        for _ in range(200):
+            assert chance(group, rng.dirichlet([1, 1, 1])) <= best + 1e-3 * abs(best)
+    assert (weights[:7] == weights[3]).all() and (weights[7:] == weights[7]).all()
+
+
+def test_repeats_of_one_opening_spread_over_buckets(spark):
+    opening = np.arange(30, dtype=np.uint64)
+    chosen = set()
+    for first in range(40):
+        block = [(first * 1000 + k, opening) for k in range(50)]
+        chosen |= {row["bucket"][0] for row in _block_places(block, 20, 8) if row["hashes"] == [None]}
+    assert len(chosen) > 20
+
+
 def test_mixing_meets_targets_and_limits(docs, texts, empty):
     rows = mix_sources(docs).select("doc_id", "source", "mix.*").collect()
     sizes = Counter()
@@ -268,5 +314,6 @@ def test_toxicity_and_quality_on_held_out_documents(spark, data_dir):
     found = scored.select("severity", "toxic", "score", "quality").toPandas()
     assert ((found.severity >= queries.TOXIC_SEVERITY) == (found.toxic == 1)).mean() > 0.9
     assert ((found.score >= queries.GOOD_SCORE) == (found.quality == 1)).mean() > 0.85
+    assert found.score[found.quality == 1].mean() > found.score[found.quality == 0].mean() + 0.2
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "¡!")], "doc_id bigint, text string")
     assert {0 <= r.score <= 1 for r in score_quality(score_severity(odd, toxic), good).collect()} == {True}
