@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrail.llm.exact_dedup import exact_duplicates
@@ -19,46 +20,61 @@ from casetrail.llm.piece_codec import encode_checked
 from casetrail.llm.queries import TOXIC_SEVERITY, documents, piece_model
 from casetrail.llm.simhash import near_duplicates
 from casetrail.llm.toxicity import learn_severity, score_severity
-from casetrail.plans.storage import session_storage_root
+from casetrail.plans.storage import cut_lineage, session_storage_root
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` without those whose expected severity counts as toxic."""
+    """``docs`` without those whose expected severity counts as toxic. Null and empty texts stay."""
     model = learn_severity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_severity(docs, model).where(F.col("severity") < TOXIC_SEVERITY).select(*docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return score_severity(rows, model).where(F.col("severity") < TOXIC_SEVERITY).select("row.*")
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for each row, so that rows with equal or null ids can be told apart.
+    """(key, text, row) of ``docs``, with a key of its own for each row, so that rows with equal or null ids can be told apart.
 
-    The rows come straight from files, where the number of a row is the same each time it is read.
+    The key follows from the file and the row's place in it, so it is the same
+    however many tasks share a file. Rows that don't come straight from files are
+    written down first.
     """
-    return docs.withColumn("row_key", F.monotonically_increasing_id())
+    row = F.struct(*docs.columns).alias("row")
+    try:
+        rows = docs.select(row, "text", "_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return cut_lineage(docs.select(F.monotonically_increasing_id().alias("key"), "text", row))
+    files = rows.select("file_path").distinct()
+    files = cut_lineage(files.withColumn("file", F.row_number().over(Window.orderBy("file_path")).cast("bigint")))
+    return rows.join(files, "file_path").select((F.shiftleft("file", 40) + F.col("row_index")).alias("key"), "text", "row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts: the longest, then the first."""
+    """One document of each group of equal texts: the longest, then the first. Null texts equal empty ones."""
     rows = _numbered(docs)
-    kept = exact_duplicates(rows, id_column="row_key").where("kept").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    kept = exact_duplicates(rows, id_column="key").where("kept").select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the first."""
+    """One document of each group of near copies: the first. Texts without words are near copies of one another."""
     rows = _numbered(docs)
-    kept = near_duplicates(rows, id_column="row_key").where("row_key = component_id").select("row_key")
-    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
+    kept = near_duplicates(rows, id_column="key").where("key = component_id").select("key")
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the target weights of their sources ask for, their copies numbered."""
-    return repeated(mix_sources(docs), "mix_copy").select(*docs.columns, "mix_copy")
+    """Documents as often as the target weights of their sources ask for. A source without words gives none."""
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    return repeated(mix_sources(rows)).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their SentencePiece ids, and whether these decode to the text. Each copy is cut in its own way."""
-    encoded = encode_checked(docs, piece_model(), key_columns=["doc_id", "mix_copy"])
-    return encoded.select(*docs.columns, "token_ids", "lossless").drop("mix_copy")
+    """Documents with their SentencePiece ids, and whether these decode to the text. Each copy is cut in its own way.
+
+    ``token_ids`` and ``lossless`` take the place of columns of the same name.
+    """
+    encoded = encode_checked(_numbered(docs), piece_model(), key_columns=["key"])
+    own = [F.col("row")[name].alias(name) for name in docs.columns if name not in ("token_ids", "lossless")]
+    return encoded.select(*own, "token_ids", "lossless")
 
 
 STAGES = [
