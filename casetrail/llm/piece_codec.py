@@ -28,12 +28,15 @@ class PieceEncoder:
     what becomes of a part after given skips when no further merge is skipped:
     the merges that this takes, and the ids. Its keys are the part and the draws
     of its skips, a line each. So equal draws for equal parts are seldom merged
-    again, and what is remembered changes no result.
+    again, and what is remembered changes no result. When ``known`` is full it
+    becomes ``older``, from where outcomes in use come back, so frequent parts
+    are never forgotten.
     """
 
     def __init__(self, model: PieceModel, dropout: float):
         self.model, self.dropout = model, dropout
         self.known: dict[str, tuple[int, bytes]] = {}
+        self.older: dict[str, tuple[int, bytes]] = {}
 
     def _gaps(self, key: int, expected: int) -> Iterator[int]:
         """Merges made before each skip: the endless draws of one text."""
@@ -54,10 +57,21 @@ class PieceEncoder:
         ids.frombytes(b"".join(found))
         return ids
 
+    def _remember(self, key: str, outcome: tuple[int, bytes]) -> None:
+        if len(self.known) >= REMEMBERED // 2:
+            self.known, self.older = {}, self.known
+        self.known[key] = outcome
+
+    def _outcome(self, key: str) -> tuple[int, bytes] | None:
+        outcome = self.known.get(key)
+        if not outcome and (outcome := self.older.get(key)):
+            self._remember(key, outcome)
+        return outcome
+
     def _merged(self, part: str, gap: int, gaps: Iterator[int]) -> bytes:
         """Ids of ``part`` for the draw ``gap`` and as many more of ``gaps`` as it has skips."""
         skips, at = [], part
-        while outcome := self.known.get(at):
+        while outcome := self._outcome(at):
             if gap >= outcome[0]:
                 return outcome[1]
             skips.append(gap)
@@ -65,9 +79,7 @@ class PieceEncoder:
         symbols, runs = self.model.merged(part, chain(skips, [gap], gaps))
         ids = array("i", self.model.piece_ids(symbols)).tobytes()
         if len(runs) == len(skips) + 1:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[at] = (runs[-1], ids)
+            self._remember(at, (runs[-1], ids))
         return ids
 
 
@@ -98,7 +110,7 @@ def encode_pieces(
     seed: int = 17,
     key_columns: Iterable[str] = (),
 ) -> DataFrame:
-    """``docs`` with ``token_ids``, the ids of each whole text, in place of any column of that name.
+    """``docs`` with ``token_ids``, the ids of each whole text, in place of a column of that name.
 
     ``model`` is the content of a SentencePiece ``.model`` file of merge type.
     A null text counts as empty and gives no ids. Rows of equal text draw their
@@ -125,7 +137,8 @@ def encode_checked(
     """``docs`` as from :func:`encode_pieces`, with ``lossless``: whether the ids decode to the text.
 
     Each text is decoded where it is encoded, so no second Python worker runs
-    and the decoded texts never leave the task.
+    and the decoded texts never leave the task. Both columns take the place of
+    others of the same name.
     """
 
     @F.arrow_udf("struct<token_ids: array<int>, lossless: boolean>")
@@ -146,7 +159,7 @@ def encode_checked(
 
 
 def decode_pieces(tokens: DataFrame, model: bytes, ids_column: str = "token_ids") -> DataFrame:
-    """``tokens`` with ``decoded``, the text that each row's ids stand for; null ids give an empty text."""
+    """``tokens`` with ``decoded``, the text that each row's ids stand for, in place of a column of that name; null ids give an empty text."""
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:

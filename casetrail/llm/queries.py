@@ -15,7 +15,7 @@ from casetrail.llm.exact_dedup import exact_duplicates
 from casetrail.llm.imatch import edit_robustness
 from casetrail.llm.interpolated_lm import score_texts
 from casetrail.llm.mixing import mix_sources
-from casetrail.llm.piece_codec import decode_pieces, encode_pieces
+from casetrail.llm.piece_codec import encode_checked
 from casetrail.llm.quality import learn_quality, score_quality
 from casetrail.llm.repeated_spans import drop_repeated_spans
 from casetrail.llm.repetition import repetition_rules
@@ -97,10 +97,14 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
-    """Every document as SentencePiece ids with merge dropout, and the text they decode to."""
-    model = piece_model()
-    ids = encode_pieces(documents(spark, root).select("doc_id", "text"), model, key_columns=["doc_id"]).drop("text")
-    return decode_pieces(ids, model)
+    """Every document as SentencePiece ids with merge dropout, and the text that they were decoded to.
+
+    ``decoded`` is null where the ids don't give the text back, which ``lossless`` tells, too.
+    """
+    docs = documents(spark, root).select("doc_id", "text")
+    encoded = encode_checked(docs, piece_model(), key_columns=["doc_id"])
+    text = F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "token_ids", F.when(F.col("lossless"), text).alias("decoded"), "lossless")
 
 
 def repeated_span_removal(spark: SparkSession, root: str) -> DataFrame:
