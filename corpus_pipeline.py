@@ -22,6 +22,9 @@ from casetrail.llm.simhash import near_duplicates
 from casetrail.llm.toxicity import learn_severity, score_severity
 from casetrail.plans.storage import cut_lineage, session_storage_root
 
+#: The numbers of up to so many files are broadcast; beyond, the rows are shuffled to meet them.
+BROADCAST_FILES = 100_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``docs`` without those whose expected severity counts as toxic. Null and empty texts stay."""
@@ -44,6 +47,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
         return cut_lineage(docs.select(F.monotonically_increasing_id().alias("key"), "text", row))
     files = rows.select("file_path").distinct()
     files = cut_lineage(files.withColumn("file", F.row_number().over(Window.orderBy("file_path")).cast("bigint")))
+    if files.count() <= BROADCAST_FILES:
+        files = F.broadcast(files)
     return rows.join(files, "file_path").select((F.shiftleft("file", 40) + F.col("row_index")).alias("key"), "text", "row")
 
 
