@@ -285,11 +285,11 @@ def score_texts(
     ).first()
     n_all, n_tokens, n_texts = (value or 0 for value in total)
     bits = max(4, math.ceil(math.log2(1 + n_all / BUCKET_KEYS)))
-    replies = cut_lineage(corpus_counts(blocks, bits))
-    corpus = Corpus(n_tokens, replies.agg(F.sum("n_types")).first()[0] or 0, n_texts)
-
     reply = F.collect_list(F.struct("bucket", "words", "pairs")).alias("replies")
-    answered = blocks.join(replies.groupBy("block").agg(reply), "block")
+    replies = corpus_counts(blocks, bits).groupBy("block").agg(reply, F.sum("n_types").alias("n_types"))
+    # Tuning and scoring both read the answered blocks, so blocks and replies meet only once.
+    answered = cut_lineage(blocks.join(replies, "block"))
+    corpus = Corpus(n_tokens, answered.agg(F.sum("n_types")).first()[0] or 0, n_texts)
     weights = mixture_weights(tuning_cells(answered, corpus, bits))
 
     def work(batches: Iterator[pa.RecordBatch]):
