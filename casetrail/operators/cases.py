@@ -51,6 +51,15 @@ def _case_text_readings(ts_kv: DataFrame, dictionary: DataFrame) -> DataFrame:
     return readings(ts_kv, dictionary, CASE_KEY).where(F.col("str_v").isNotNull())
 
 
+def named_cases(ts_kv: DataFrame, dictionary: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Intervals of all cases with an id, from the readings with lo <= ts < hi.
+
+    Readings without an id are left out: on one monitor they can come from several patients.
+    """
+    rows = _case_text_readings(ts_kv, dictionary).where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    return case_intervals(rows.select(F.col("entity_id").alias("device_id"), F.col("str_v").alias("case_id"), "ts"))
+
+
 def case_id_variants(ts_kv: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Case ids of one device that differ only in letter case or surrounding white space."""
     rows = _case_text_readings(ts_kv, dictionary).select(

@@ -163,3 +163,53 @@ FROM c WHERE before IS NOT NULL
 GROUP BY ALL
 """
 """meter_daily_usage of the usual time span, 2025-11-03 to 2026-01-26 UTC."""
+
+
+LEAK_KEY = "leak"
+"""Dictionary name of a meter's own leak report."""
+
+USUAL_DAYS = 28
+"""A day is compared with as many calendar days before it."""
+
+MIN_USUAL_DAYS = 7
+"""A day with fewer days of known use before it is not judged."""
+
+
+def sorted_median(values: Column) -> Column:
+    """Median of a sorted array that is not empty; the mean of the two middle values if their number is even."""
+    n = F.size(values)
+    return (F.get(values, F.floor((n - 1) / 2).cast("int")) + F.get(values, F.floor(n / 2).cast("int"))) / F.lit(2.0)
+
+
+def meter_leak_suspects(usage: DataFrame, ts_kv: DataFrame, dictionary: DataFrame, factor: float = 2) -> DataFrame:
+    """Days on which a meter used more than ``factor`` times its usual amount.
+
+    ``usage`` comes from :func:`meter_daily_usage`. Usual is the median use of the
+    same meter over the days before, whatever its serial number. Columns
+    device_id, day, used, usual and leak_reported: whether the meter itself
+    reported a leak on that UTC day.
+    """
+    daily = usage.groupBy("device_id", "day").agg(F.sum("used").alias("used"))
+    before = Window.partitionBy("device_id").orderBy(F.unix_date("day")).rangeBetween(-USUAL_DAYS, -1)
+    judged = daily.withColumn("_known", F.array_sort(F.collect_list("used").over(before))) \
+        .where(F.size("_known") >= F.lit(MIN_USUAL_DAYS)).withColumn("usual", sorted_median(F.col("_known")))
+    reported = readings(ts_kv, dictionary, LEAK_KEY).where("bool_v") \
+        .select(F.col("entity_id").alias("device_id"), utc_day(F.col("ts")).alias("day")).distinct() \
+        .withColumn("_leak", F.lit(True))
+    return judged.where(F.col("used") > F.lit(factor) * F.col("usual")).join(reported, ["device_id", "day"], "left") \
+        .select("device_id", "day", "used", "usual", F.col("_leak").isNotNull().alias("leak_reported"))
+
+
+METER_LEAK_SUSPECTS_SQL = f"""
+WITH u AS (SELECT device_id, day, CAST(sum(used) AS BIGINT) AS used FROM ({METER_DAILY_USAGE_SQL}) GROUP BY ALL),
+j AS (
+  SELECT u.device_id, u.day, u.used, CAST(median(b.used) AS DOUBLE) AS usual
+  FROM u JOIN u b ON b.device_id = u.device_id AND b.day < u.day AND b.day >= u.day - 28
+  GROUP BY ALL HAVING count(*) >= 7),
+l AS (
+  SELECT DISTINCT entity_id, CAST(make_timestamp(ts * 1000) AS DATE) AS day FROM ts_kv
+  WHERE key = (SELECT key_id FROM ts_kv_dictionary WHERE key = 'leak') AND bool_v)
+SELECT device_id, day, used, usual, (device_id, day) IN (SELECT (entity_id, day) FROM l) AS leak_reported
+FROM j WHERE used > 2 * usual
+"""
+"""meter_leak_suspects of the usual time span with the factor 2."""

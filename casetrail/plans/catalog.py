@@ -13,6 +13,7 @@ one case to look up) have defaults here and keyword overrides.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,14 @@ from casetrail.operators import (
     arrays,
     cases,
     coverage,
+    episodes,
     export,
     incremental,
     intervals,
     meters,
+    occupancy,
     ranking,
+    release,
     state,
     telemetry,
     tracks,
@@ -35,6 +39,7 @@ from casetrail.operators import (
 )
 from casetrail.plans.archive import TelemetryArchive
 from casetrail.plans.meter_job import MeterJob
+from casetrail.plans.rollup import TelemetryRollup
 from casetrail.plans.storage import DatedStore, cut_lineage, session_storage_root
 from casetrail.plans.track_job import TrackJob, check_unique_key
 from casetrail.plans.track_plan import TrackPlan
@@ -56,6 +61,9 @@ PLAUSIBLE_UNTIL = 1782864000000
 SPAN_FROM, SPAN_UNTIL = 1762128000000, 1769385600000
 """Default time span of the usage and streaming reports: 2025-11-03 to 2026-01-26 UTC (ms, end exclusive)."""
 
+BEFORE_ALL = -(1 << 63)
+"""A mark that lies before every reading."""
+
 
 def tables(spark: SparkSession, root: str) -> TelemetryTables:
     """The input tables below ``root``."""
@@ -77,6 +85,17 @@ def history_plan(spark: SparkSession, root: str, **options) -> TrackPlan:
     return TrackPlan(replace(tables(spark, root), etl_meta=empty_etl_meta(spark)), **options)
 
 
+def all_packets(spark: SparkSession, root: str) -> DataFrame:
+    """The packets of every track message, loaded before or not."""
+    return history_plan(spark, root, default_mark=BEFORE_ALL).packets
+
+
+def named_cases(spark: SparkSession, root: str, lo: int = SPAN_FROM, hi: int = SPAN_UNTIL) -> DataFrame:
+    """All cases with an id that were reported in the time span, computed once."""
+    t = tables(spark, root)
+    return cut_lineage(cases.named_cases(t.ts_kv, t.dictionary, lo, hi))
+
+
 def materialized_plan(spark: SparkSession, root: str, points: bool = False, **options) -> TrackPlan:
     """:func:`joined_plan` with its case summary (and with ``points`` its joined packets) computed once."""
     return joined_plan(spark, root, **options).materialize(points=points)
@@ -326,6 +345,26 @@ def track_signal_coverage(spark: SparkSession, root: str) -> DataFrame:
     return coverage.track_signal_coverage(cut_lineage(coverage.waveform_spans(joined_plan(spark, root).points)))
 
 
+def vital_limit_episodes(spark: SparkSession, root: str, limits: episodes.Limits = episodes.NORMAL_LIMITS) -> DataFrame:
+    """Episodes of each case in which a vital sign stayed outside its normal limits."""
+    values = episodes.limited_values(all_packets(spark, root), limits)
+    return episodes.vital_limit_episodes(intervals.points_in_cases(values, named_cases(spark, root)), limits)
+
+
+def monitor_occupancy(spark: SparkSession, root: str, lo: int = SPAN_FROM, hi: int = SPAN_UNTIL) -> DataFrame:
+    """How many monitors each tenant has in use at once, hour by hour."""
+    return occupancy.monitor_occupancy(named_cases(spark, root, lo, hi), tables(spark, root).device)
+
+
+def research_release(spark: SparkSession, root: str, secret: str = "release-1") -> DataFrame:
+    """Write a de-identified copy of all cases to a folder of its own and return it."""
+    folder = f"{job_root(spark, root, 'release')}/{uuid.uuid4().hex}"
+    packets = release.distinct_packets(all_packets(spark, root))
+    released = release.research_release(packets, named_cases(spark, root), secret)
+    release.write_release(released, folder)
+    return spark.read.schema(released.schema).parquet(folder)
+
+
 # --- ranking and state --------------------------------------------------------------------------
 
 def case_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -485,6 +524,13 @@ def meter_daily_usage(spark: SparkSession, root: str, lo: int = SPAN_FROM, hi: i
     return meters.meter_daily_usage(t.ts_kv, t.dictionary, lo, hi)
 
 
+def meter_leak_suspects(spark: SparkSession, root: str, factor: float = 2) -> DataFrame:
+    """Days on which a meter used far more than it usually does."""
+    t = tables(spark, root)
+    usage = meters.meter_daily_usage(t.ts_kv, t.dictionary, SPAN_FROM, SPAN_UNTIL)
+    return meters.meter_leak_suspects(usage, t.ts_kv, t.dictionary, factor)
+
+
 def meta_bootstrap(spark: SparkSession, root: str, ds: str = RUN_DATE,
                    default_mark: int = DEFAULT_MARK) -> DataFrame:
     """First run of the track job with no state: etl_meta starts empty and the default mark applies.
@@ -567,3 +613,13 @@ def telemetry_archive(spark: SparkSession, root: str) -> DataFrame:
     archive = TelemetryArchive(spark, job_root(spark, root, "archive"))
     archive.add(t.ts_kv)
     return archive.inventory(t.dictionary, t.ts_kv.schema)
+
+
+def telemetry_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Add the telemetry to the archive, bring its hourly and daily summaries up to date, and return them."""
+    t = tables(spark, root)
+    archive = TelemetryArchive(spark, job_root(spark, root, "archive"))
+    archive.add(t.ts_kv)
+    rollup = TelemetryRollup(spark, job_root(spark, root, "archive"), archive)
+    rollup.refresh(t.ts_kv.schema)
+    return rollup.read(t.dictionary)
