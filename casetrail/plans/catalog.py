@@ -16,6 +16,7 @@ import hashlib
 import uuid
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from casetrail.operators import (
     coverage,
     episodes,
     export,
+    forecast,
     incremental,
     intervals,
     meters,
@@ -65,6 +67,10 @@ BEFORE_ALL = -(1 << 63)
 """A mark that lies before every reading."""
 
 
+LEARN_UNTIL = 1768176000000
+"""Default end of the time that the alarm forecast learns from: 2026-01-12 UTC (ms)."""
+
+
 def tables(spark: SparkSession, root: str) -> TelemetryTables:
     """The input tables below ``root``."""
     return TelemetryTables.from_folder(spark, root)
@@ -351,6 +357,23 @@ def vital_limit_episodes(spark: SparkSession, root: str, limits: episodes.Limits
     return episodes.vital_limit_episodes(intervals.points_in_cases(values, named_cases(spark, root)), limits)
 
 
+def alarm_forecast(spark: SparkSession, root: str, lo: int = SPAN_FROM, split: int = LEARN_UNTIL,
+                   hi: int = SPAN_UNTIL) -> DataFrame:
+    """The risk of an alarm within ten minutes, for each monitor and minute from ``split`` to ``hi``.
+
+    It is learned from the time between ``lo`` and ``split``. The model is stored,
+    and new minutes can be scored with :func:`casetrail.operators.forecast.alarm_forecast`.
+    """
+    t = tables(spark, root)
+    packets = all_packets(spark, root).where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    alarm_rows = vitals.alarms(t.ts_kv, t.dictionary).where(F.col("alarm_ts") >= F.lit(lo))
+    minutes = cut_lineage(forecast.with_alarms(forecast.monitored_minutes(packets), alarm_rows))
+    known_until = split - (forecast.AHEAD_MIN + 1) * vitals.MINUTE_MS
+    path = f"{job_root(spark, root, 'forecast')}/model"
+    forecast.learn_alarm_risk(minutes.where(F.col("minute_ts") <= F.lit(known_until))).write().overwrite().save(path)
+    return forecast.alarm_forecast(minutes.where(F.col("minute_ts") >= F.lit(split)), PipelineModel.load(path))
+
+
 def monitor_occupancy(spark: SparkSession, root: str, lo: int = SPAN_FROM, hi: int = SPAN_UNTIL) -> DataFrame:
     """How many monitors each tenant has in use at once, hour by hour."""
     return occupancy.monitor_occupancy(named_cases(spark, root, lo, hi), tables(spark, root).device)
