@@ -25,8 +25,8 @@ BACK_MIN = 60
 """Minutes for which an alarm is remembered, that of the alarm included."""
 
 FEATURES = ["share_outside", "alarms_lately", "alarms_in_hour"]
-RESTRAINT = 0.1
-"""Default L2 penalty on the weights of the standardised features."""
+PRIOR_MINUTES = 1_000
+"""How many minutes of evidence the assumption weighs that the features say nothing."""
 
 
 def minute_of(ts: Column) -> Column:
@@ -57,16 +57,20 @@ def with_alarms(minutes: DataFrame, alarm_rows: DataFrame) -> DataFrame:
         .fillna({"alarms_lately": 0, "alarms_in_hour": 0, "alarm_follows": False})
 
 
-def learn_alarm_risk(minutes: DataFrame, restraint: float = RESTRAINT) -> PipelineModel:
+def learn_alarm_risk(minutes: DataFrame, prior_minutes: float = PRIOR_MINUTES) -> PipelineModel:
     """The model fitted to ``minutes`` from :func:`with_alarms`, whose ten minutes ahead must be over.
 
+    The penalty on the weights is ``prior_minutes`` over the number of minutes, so
+    it fades as recordings grow.
+
     Half a quiet minute with an alarm ahead and half a one without are added, so
     the risk is never quite 0 or 1, also when there is nothing to learn from.
     """
     rows = minutes.select(*(F.col(name).cast("double").alias(name) for name in FEATURES),
                           F.col("alarm_follows").cast("double").alias("label"), F.lit(1.0).alias("weight"))
     added = minutes.sparkSession.createDataFrame([(0.0, 0.0, 0.0, label, 0.5) for label in (0.0, 1.0)], rows.schema)
-    regression = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=restraint)
+    regression = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                    regParam=prior_minutes / (minutes.count() + 1))
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]) \
         .fit(rows.unionByName(added))
 

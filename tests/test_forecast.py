@@ -45,7 +45,7 @@ def test_risk_follows_a_signal_and_is_never_certain(spark):
     minutes = spark.createDataFrame(
         rows, "device_id string, minute_ts bigint, share_outside double, alarms_lately bigint, alarms_in_hour bigint, "
               "alarm_follows boolean")
-    risk = dict(forecast.alarm_forecast(minutes, forecast.learn_alarm_risk(minutes, restraint=0.001))
+    risk = dict(forecast.alarm_forecast(minutes, forecast.learn_alarm_risk(minutes, prior_minutes=3))
                 .groupBy(F.col("minute_ts").isin([r[1] for r in rows if r[2]])).agg(F.avg("risk")).collect())
     assert risk[True] == pytest.approx(0.7, abs=0.05) and risk[False] == pytest.approx(0.1, abs=0.05)
     for known in (minutes.limit(0), minutes.where("NOT alarm_follows")):
@@ -64,5 +64,4 @@ def test_forecast_is_no_worse_than_the_general_share(spark, data_dir, folder):
         return F.avg(-F.log(F.when(F.col("alarm_follows"), risk).otherwise(1 - risk)))
 
     learned, plain = found.agg(loss(F.col("risk")), loss(F.lit(share))).first()
-    print("log loss", learned, plain, "share", share)
     assert math.isfinite(learned) and learned <= 1.05 * plain
