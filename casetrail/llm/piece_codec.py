@@ -8,79 +8,58 @@ row's key columns, so reruns give equal ids.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.llm.pieces import NO_SKIPS, REMEMBERED, PieceModel, load_pieces
+from casetrail.llm.part_merging import GOLDEN, NOTHING, PartMerger, merge_gaps, mixed
+from casetrail.llm.pieces import REMEMBERED, PieceModel, load_pieces
+
+#: Characters of text that are cut into parts at a time.
+GROUP_CHARS = 2 << 20
 
 
 class PieceEncoder:
     """Encoder that skips each merge with probability ``dropout``.
 
-    A draw says how many merges are made before one is skipped. ``known`` has
-    what becomes of a part after given skips when no further merge is skipped:
-    the merges that this takes, and the ids. Its keys are the part and the draws
-    of its skips, a line each. So equal draws for equal parts are seldom merged
-    again, and what is remembered changes no result. When ``known`` is full it
-    becomes ``older``, from where outcomes in use come back, so frequent parts
-    are never forgotten.
+    What a part becomes without skips is remembered, with the number of merges
+    that this takes. Only occurrences that skip one of these are merged anew.
     """
 
     def __init__(self, model: PieceModel, dropout: float):
         self.model, self.dropout = model, dropout
-        self.known: dict[str, tuple[int, bytes]] = {}
-        self.older: dict[str, tuple[int, bytes]] = {}
-
-    def _gaps(self, key: int, expected: int) -> Iterator[int]:
-        """Merges made before each skip: the endless draws of one text."""
-        if not self.dropout:
-            return NO_SKIPS
-        draws = np.random.Generator(np.random.PCG64(key))
-        sizes = chain([expected + expected // 2 + 8], repeat(expected // 4 + 8))
-        return chain.from_iterable((draws.geometric(self.dropout, size) - 1).tolist() for size in sizes)
-
-    def encode(self, text: str, key: int) -> array:
-        """Ids of ``text``; the word-start sign itself is written as bytes, so that decoding gives it back."""
-        parts = self.model.parts(text)
-        gaps, known, found = self._gaps(key, len(parts)), self.known.get, []
-        for part, gap in zip(parts, gaps):
-            outcome = known(part)
-            found.append(outcome[1] if outcome and gap >= outcome[0] else self._merged(part, gap, gaps))
-        ids = array("i")
-        ids.frombytes(b"".join(found))
-        return ids
-
-    def _remember(self, key: str, outcome: tuple[int, bytes]) -> None:
-        if len(self.known) >= REMEMBERED // 2:
-            self.known, self.older = {}, self.known
-        self.known[key] = outcome
-
-    def _outcome(self, key: str) -> tuple[int, bytes] | None:
-        outcome = self.known.get(key)
-        if not outcome and (outcome := self.older.get(key)):
-            self._remember(key, outcome)
-        return outcome
-
-    def _merged(self, part: str, gap: int, gaps: Iterator[int]) -> bytes:
-        """Ids of ``part`` for the draw ``gap`` and as many more of ``gaps`` as it has skips."""
-        skips, at = [], part
-        while outcome := self._outcome(at):
-            if gap >= outcome[0]:
-                return outcome[1]
-            skips.append(gap)
-            at, gap = f"{at}\n{gap}", next(gaps)
-        symbols, runs = self.model.merged(part, chain(skips, [gap], gaps))
-        ids = array("i", self.model.piece_ids(symbols)).tobytes()
-        if len(runs) == len(skips) + 1:
-            self._remember(at, (runs[-1], ids))
-        return ids
+        self.merger = PartMerger(model)
+        self.known: dict[str, int] = {}
+        self.outcomes = NOTHING
+
+    def _rows(self, parts: list[str]) -> np.ndarray:
+        """The row of each part in ``outcomes``."""
+        if len(self.known) > REMEMBERED:
+            self.known, self.outcomes = {}, NOTHING
+        new = list(set(parts).difference(self.known))
+        self.outcomes = self.outcomes.joined(self.merger.merge(new))
+        self.known.update(zip(new, count(len(self.known))))
+        return np.fromiter(map(self.known.__getitem__, parts), dtype=np.int64, count=len(parts))
+
+    def encode(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
+        """Ids of each text; the word-start sign itself is written as bytes, so that decoding gives it back."""
+        cut = [self.model.parts(text) for text in texts]
+        parts, sizes = list(chain.from_iterable(cut)), np.array([len(c) for c in cut], dtype=np.int64)
+        ends = np.cumsum(sizes)
+        rows = self._rows(parts)
+        places = np.arange(len(parts)) - np.repeat(ends - sizes, sizes)
+        part_keys = mixed(np.repeat(keys, sizes) + places.astype(np.uint64) * GOLDEN)
+        skipping = np.flatnonzero(merge_gaps(part_keys, 0, self.dropout) < self.outcomes.merges[rows])
+        anew = self.merger.merge([parts[k] for k in skipping], part_keys[skipping], self.dropout)
+        rows[skipping] = len(self.known) + np.arange(len(skipping))
+        found = self.outcomes.joined(anew)
+        id_ends = np.concatenate([[0], np.cumsum(found.lengths[rows])])[ends]
+        return np.split(found.take(rows), id_ends[:-1])
 
 
 @lru_cache(maxsize=2)
@@ -93,13 +72,21 @@ def _row_keys(text_column: str, key_columns: Iterable[str], seed: int) -> Column
     return F.xxhash64(F.lit(seed), F.col(text_column).cast("string"), *key_columns)
 
 
-def _id_lists(encoded: Iterable[array]) -> pa.ListArray:
-    """The ids of all texts of a batch, gathered in one growing array."""
-    ids, ends = array("i"), [0]
-    for text_ids in encoded:
-        ids.extend(text_ids)
-        ends.append(len(ids))
-    return pa.ListArray.from_arrays(np.array(ends, dtype=np.int32), np.frombuffer(ids, dtype=np.int32))
+def _encoded(texts: pa.Array, keys: pa.Array, encoder: PieceEncoder) -> Iterator[tuple[str, np.ndarray]]:
+    """Each text of a batch with its ids; null is an empty text."""
+    group, first, held = [], 0, 0
+    numbers = keys.to_numpy().view(np.uint64)
+    for at, text in enumerate(texts, 1):
+        group.append(text.as_py() or "")
+        held += len(group[-1])
+        if held >= GROUP_CHARS or at == len(texts):
+            yield from zip(group, encoder.encode(group, numbers[first:at]), strict=True)
+            group, first, held = [], at, 0
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([NOTHING.ids, *ids]))
 
 
 def encode_pieces(
@@ -119,9 +106,7 @@ def encode_pieces(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        encoder = _encoder(model, dropout)
-        rows = zip(texts, keys.to_numpy().view(np.uint64).tolist(), strict=True)
-        return _id_lists(encoder.encode(text.as_py() or "", key) for text, key in rows)
+        return _id_lists([ids for _, ids in _encoded(texts, keys, _encoder(model, dropout))])
 
     return docs.withColumn("token_ids", encode(F.col(text_column).cast("string"), _row_keys(text_column, key_columns, seed)))
 
@@ -143,16 +128,11 @@ def encode_checked(
 
     @F.arrow_udf("struct<token_ids: array<int>, lossless: boolean>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        encoder, lossless = _encoder(model, dropout), []
-
-        def checked() -> Iterator[array]:
-            for text, key in zip(texts, keys.to_numpy().view(np.uint64).tolist(), strict=True):
-                ids = encoder.encode(text.as_py() or "", key)
-                lossless.append(encoder.model.decode(ids) == (text.as_py() or ""))
-                yield ids
-
-        id_lists = _id_lists(checked())
-        return pa.StructArray.from_arrays([id_lists, pa.array(lossless, pa.bool_())], names=["token_ids", "lossless"])
+        encoder, id_lists, lossless = _encoder(model, dropout), [], []
+        for text, ids in _encoded(texts, keys, encoder):
+            id_lists.append(ids)
+            lossless.append(encoder.model.decode(ids.tolist()) == text)
+        return pa.StructArray.from_arrays([_id_lists(id_lists), pa.array(lossless, pa.bool_())], names=["token_ids", "lossless"])
 
     encoded = docs.withColumn("token_ids", encode(F.col(text_column).cast("string"), _row_keys(text_column, key_columns, seed)))
     return encoded.withColumns({"token_ids": F.col("token_ids")["token_ids"], "lossless": F.col("token_ids")["lossless"]})

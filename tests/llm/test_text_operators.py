@@ -22,7 +22,9 @@ from casetrail.llm.exact_dedup import exact_duplicates, grace_groups
 from casetrail.llm.imatch import edit_robustness
 from casetrail.llm.interpolated_lm import mixture_weights, score_texts
 from casetrail.llm.mixing import mix_sources, repeated
+from casetrail.llm.part_merging import PartMerger, gaps_of
 from casetrail.llm.piece_codec import decode_pieces, encode_checked, encode_pieces
+from casetrail.llm.pieces import load_pieces
 from casetrail.llm.quality import learn_quality, score_quality
 from casetrail.llm.repeated_spans import _block_places, drop_repeated_spans
 from casetrail.llm.simhash import close_links, near_duplicates
@@ -256,6 +258,18 @@ def test_merge_dropout_decodes_losslessly_and_varies(docs, texts, model, empty):
     assert encode_checked(empty, model).count() == 0
 
 
+@pytest.mark.parametrize("dropout", [0.0, 0.1, 0.6, 1.0])
+def test_merging_many_parts_equals_merging_them_one_by_one(model, dropout):
+    pieces, rng = load_pieces(model), random.Random(21)
+    parts = [part for part in pieces.parts("Übermäßig  lange information ▁x 심박 abc\U0001f600d" + " " * 20) for _ in range(30)]
+    parts += [" " * rng.randrange(5) + "".join(rng.choices("etaonis", k=rng.choice([1, 2, 5, 9, 30, 90]))) for _ in range(300)]
+    keys = np.array([rng.getrandbits(64) for _ in parts], dtype=np.uint64)
+    found = PartMerger(pieces).merge(parts, keys, dropout)
+    for k, (part, key) in enumerate(zip(parts, keys, strict=True)):
+        symbols, runs = pieces.merged(part, gaps_of(key, dropout))
+        assert (found.take(np.array([k])).tolist(), found.merges[k]) == (pieces.piece_ids(symbols), sum(runs))
+
+
 def test_every_occurrence_draws_its_own_merge_skips(spark, model):
     word, n = "information", 3000
     docs = spark.createDataFrame([(k, f"\n{word}" * n) for k in (1, 2)], "doc_id bigint, text string")
