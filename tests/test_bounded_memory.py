@@ -50,3 +50,9 @@ def test_track_arrays_pass_one_group_at_a_time(points, capsys):
     got = {(r.case_id, r.type): (r.ts, r.val) for r in found.collect()}
     assert got[("c1", "A")] == (list(range(25_000)), [[float(ts)] * (ts % 3) for ts in range(25_000)])
     assert got[(None, "A")] == ([7], [[1.0]]) and got[("c1", "B")] == ([4, 5], [[2.0], [None]])
+
+
+def test_flattened_tracks_count_their_samples(points):
+    got = {r.case_id: (r.n_packets, r.n_samples, len(r.samples))
+           for r in arrays.track_flatten(arrays.track_arrays_per_case(points)).collect()}
+    assert got == {"c1": (25_000, 24_999, 24_999), None: (1, 1, 1)}
