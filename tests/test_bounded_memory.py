@@ -56,3 +56,21 @@ def test_flattened_tracks_count_their_samples(points):
     got = {r.case_id: (r.n_packets, r.n_samples, len(r.samples))
            for r in arrays.track_flatten(arrays.track_arrays_per_case(points)).collect()}
     assert got == {"c1": (25_000, 24_999, 24_999), None: (1, 1, 1)}
+
+
+def test_records_pass_one_case_at_a_time(spark, points, capsys):
+    cases = spark.createDataFrame([("d1", "c1", "s1", "p1"), ("d1", None, "s2", "p2")],
+                                  "device_id string, case_id string, start_stamp string, path string")
+    records = export.case_records(points, cases)
+    records.explain()
+    assert "collect_list(_kept" not in capsys.readouterr().out
+    by_case = {r.case_id: r for r in records.collect()}
+    assert [t.type for t in by_case["c1"].track] == ["A"] and by_case[None].path == "p2"
+    sizes = Counter(export.case_record_sizes(records).collect())
+    assert sizes == Counter(export.case_record_sizes(export.plain_case_records(points, cases)).collect())
+
+
+def test_only_last_loaded_cases_can_have_grown(spark):
+    cases = spark.createDataFrame([("d1", "a"), ("d1", "b"), ("d2", "a"), ("d1", None)], "device_id string, case_id string")
+    meta = spark.createDataFrame([("d1", "b"), ("d3", "a")], "device_id string, last_case_id string")
+    assert [tuple(r) for r in export.last_loaded_cases(cases, meta).collect()] == [("d1", "b")]
