@@ -70,6 +70,14 @@ def test_records_pass_one_case_at_a_time(spark, points, capsys):
     assert sizes == Counter(export.case_record_sizes(export.plain_case_records(points, cases)).collect())
 
 
+def test_repeated_rows_are_found_without_shuffling_texts(ts_kv, capsys):
+    found = telemetry.raw_duplicate_rows(ts_kv)
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert [(r.ts, r.json_v, r.n) for r in found.collect()] == [(5, "[1]", 2)]
+    assert telemetry.ts_kv_dedup(ts_kv).count() == 4
+
+
 def test_only_last_loaded_cases_can_have_grown(spark):
     cases = spark.createDataFrame([("d1", "a"), ("d1", "b"), ("d2", "a"), ("d1", None)], "device_id string, case_id string")
     meta = spark.createDataFrame([("d1", "b"), ("d3", "a")], "device_id string, last_case_id string")
