@@ -78,6 +78,14 @@ def test_repeated_rows_are_found_without_shuffling_texts(ts_kv, capsys):
     assert telemetry.ts_kv_dedup(ts_kv).count() == 4
 
 
+def test_latest_values_sort_no_older_texts(spark, ts_kv, capsys):
+    names = spark.createDataFrame([("x", 1)], "key string, key_id int")
+    found = telemetry.attribute_latest_values(ts_kv, names)
+    found.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert {(r.entity_id, r.attr, r.ts, r.json_v) for r in found.collect()} == {("e", "x", 5, "[2]"), (None, "x", 3, None)}
+
+
 def test_only_last_loaded_cases_can_have_grown(spark):
     cases = spark.createDataFrame([("d1", "a"), ("d1", "b"), ("d2", "a"), ("d1", None)], "device_id string, case_id string")
     meta = spark.createDataFrame([("d1", "b"), ("d3", "a")], "device_id string, last_case_id string")
