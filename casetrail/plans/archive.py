@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from casetrail.functions.timefmt import utc_day
-from casetrail.operators.telemetry import VALUE_COLUMNS, by_reading
+from casetrail.operators.telemetry import VALUE_COLUMNS, ts_kv_dedup
 from casetrail.plans.storage import cut_lineage
 from casetrail.sources.tables import TELEMETRY_COLUMNS
 
@@ -68,8 +68,9 @@ class TelemetryArchive:
 
     def add(self, ts_kv: DataFrame) -> None:
         """Archive every row of ``ts_kv`` that the archive does not hold yet."""
-        rows = by_reading(ts_kv).distinct().withColumn("day", utc_day(F.col("ts")))
-        fresh = cut_lineage(self.missing(rows))
+        rows = ts_kv_dedup(ts_kv).withColumn("day", utc_day(F.col("ts")))
+        # Into an empty archive all rows go as they are read; only a comparison is worth storing.
+        fresh = rows if self.read(rows.schema) is None else cut_lineage(self.missing(rows))
         if fresh.isEmpty():
             return
         # A range per task: a busy day of one attribute spreads over several files, a quiet one has one.

@@ -86,6 +86,14 @@ def test_latest_values_sort_no_older_texts(spark, ts_kv, capsys):
     assert {(r.entity_id, r.attr, r.ts, r.json_v) for r in found.collect()} == {("e", "x", 5, "[2]"), (None, "x", 3, None)}
 
 
+def test_first_archive_run_stores_readings_once(spark, ts_kv, scratch, monkeypatch):
+    stored = []
+    monkeypatch.setattr(archive, "cut_lineage", lambda frame: stored.append(frame) or frame)
+    kept = archive.TelemetryArchive(spark, scratch)
+    kept.add(ts_kv)
+    assert not stored and kept.read(ts_kv.schema).count() == 4
+
+
 def test_only_last_loaded_cases_can_have_grown(spark):
     cases = spark.createDataFrame([("d1", "a"), ("d1", "b"), ("d2", "a"), ("d1", None)], "device_id string, case_id string")
     meta = spark.createDataFrame([("d1", "b"), ("d3", "a")], "device_id string, last_case_id string")
