@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from casetrail.functions.runs import run_offsets, whole_runs
 from casetrail.operators import arrays, export, telemetry
 from casetrail.plans import archive
+from casetrail.sources import record_files
 
 POINTS_SCHEMA = ("case_id string, start_ts bigint, end_ts bigint, device_id string, type string, name string, "
                  "format string, unit string, srate string, ts bigint, val array<double>")
@@ -70,6 +73,25 @@ def test_records_pass_one_case_at_a_time(spark, points, capsys):
     assert sizes == Counter(export.case_record_sizes(export.plain_case_records(points, cases)).collect())
 
 
+def test_long_records_are_stored_in_parts(spark, points, scratch):
+    """No part or file row holds a whole long record, and together they hold all of it."""
+    cases = spark.createDataFrame([("d1", "c1", "s1", "p1"), ("d1", "c1", "s1", "p1"), ("d1", None, "s2", "p2")],
+                                  "device_id string, case_id string, start_stamp string, path string")
+    points = points.union(points.where("type = 'B'").withColumn("case_id", F.lit("c2")))
+    cases = cases.union(spark.createDataFrame([("d1", "c2", "s3", "p3")], cases.schema))
+    parts = export.record_parts(points, cases, arrays.group_quarantine_of_cases(points, cases)).localCheckpoint()
+    assert parts.agg(F.max(F.size("val") + F.size("ts"))).first()[0] <= export.PART_SAMPLES + 2
+    whole = sorted(map(str, export.case_records(points, cases).collect()))
+    assert sorted(map(str, export.joined_records(parts).collect())) == whole and len(whole) == 4
+
+    record_files.write_sorted_record_files(export.joined_records(parts.where("copy = 0"), 9_000), scratch)
+    rows = pq.read_table(f"{scratch}/p1").to_pylist()
+    tracks = [track for row in rows for track in row["track"]]
+    assert len(rows) > 1 and {t["type"] for t in tracks} == {"A"} and sum(len(row["tag"]) for row in rows) == 1
+    assert [ts for t in tracks for ts in t["ts"]] == list(range(25_000))
+    assert [x["v"] for t in tracks for x in t["val"]] == [[float(ts)] for ts in range(25_000) for _ in range(ts % 3)]
+
+
 def test_repeated_rows_are_found_without_shuffling_texts(ts_kv, capsys):
     found = telemetry.raw_duplicate_rows(ts_kv)
     found.explain()
