@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from casetrail.functions.runs import run_offsets, whole_runs
 from casetrail.operators import arrays, export, telemetry
 from casetrail.plans import archive
+from casetrail.plans.track_job import TrackJob
 from casetrail.sources import record_files
 
 POINTS_SCHEMA = ("case_id string, start_ts bigint, end_ts bigint, device_id string, type string, name string, "
@@ -92,6 +94,21 @@ def test_long_records_are_stored_in_parts(spark, points, scratch):
     assert [x["v"] for t in tracks for x in t["val"]] == [[float(ts)] for ts in range(25_000) for _ in range(ts % 3)]
 
 
+def test_job_writes_record_files_from_parts(spark, points, scratch, monkeypatch):
+    """No row that Spark hands to the files holds a whole long record; the file does."""
+    cases = spark.createDataFrame([("d1", "c1", "s1", "p1"), ("d1", None, "s2", "p2")],
+                                  "device_id string, case_id string, start_stamp string, path string")
+    plan = SimpleNamespace(points=points, export_cases=cases, unknown_device_cases=cases.limit(0))
+    job, written, write = TrackJob(spark, None, scratch), [], type(points).write
+    monkeypatch.setattr(type(points), "write", property(lambda frame: written.append(frame) or write.fget(frame)))
+    job.export(plan, "20260126", lambda name, compute, partition_by=(): compute().localCheckpoint())
+    longest = [frame.agg(F.max(F.length(F.to_json(F.struct("*"))))).first()[0] for frame in written]
+    assert len(longest) == 1 and longest[0] < 30 * export.PART_SAMPLES
+
+    files = [record_files.read_record_file(spark, job.record_folder, path).collect() for path in ("p1", "p2")]
+    assert sorted(map(str, export.case_records(points, cases).collect())) == sorted(str(row) for rows in files for row in rows)
+
+
 def test_repeated_rows_are_found_without_shuffling_texts(ts_kv, capsys):
     found = telemetry.raw_duplicate_rows(ts_kv)
     found.explain()
