@@ -137,3 +137,24 @@ def test_only_last_loaded_cases_can_have_grown(spark):
     cases = spark.createDataFrame([("d1", "a"), ("d1", "b"), ("d2", "a"), ("d1", None)], "device_id string, case_id string")
     meta = spark.createDataFrame([("d1", "b"), ("d3", "a")], "device_id string, last_case_id string")
     assert [tuple(r) for r in export.last_loaded_cases(cases, meta).collect()] == [("d1", "b")]
+
+
+def test_long_cases_are_spread_over_days_and_tracks(spark, points, monkeypatch):
+    """No task gets a whole long case, and packets of dropped tracks are not sorted at all."""
+    cases = spark.createDataFrame([("d1", "c1", "s1", "p1"), ("d1", None, "s2", "p2")],
+                                  "device_id string, case_id string, start_stamp string, path string")
+    daily = points.withColumn("ts", F.when(F.col("type") == "A", F.col("ts") * 100_000).otherwise(F.col("ts")))
+    sorted_packets, sort = [], type(points).sortWithinPartitions
+    monkeypatch.setattr(type(points), "sortWithinPartitions",
+                        lambda frame, *keys: sorted_packets.append(frame) or sort(frame, *keys))
+    parts = export.record_parts(daily, cases, arrays.group_quarantine_of_cases(daily, cases)).localCheckpoint()
+    assert {r.type for r in sorted_packets[0].select("type").distinct().collect()} == {"A"}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = sorted_packets[0].groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and max(r["count"] for r in tasks) < 25_000
+
+    whole = sorted(map(str, export.case_records(daily, cases).collect()))
+    assert sorted(map(str, export.joined_records(parts).collect())) == whole and len(whole) == 2
