@@ -70,8 +70,9 @@ class TelemetryArchive:
         """Archive every row of ``ts_kv`` that the archive does not hold yet."""
         rows = ts_kv_dedup(ts_kv).withColumn("day", utc_day(F.col("ts")))
         # Into an empty archive all rows go as they are read; only a comparison is worth storing.
-        fresh = rows if self.read(rows.schema) is None else cut_lineage(self.missing(rows))
-        if fresh.isEmpty():
+        is_first = self.read(rows.schema) is None
+        fresh = rows if is_first else cut_lineage(self.missing(rows))
+        if (ts_kv if is_first else fresh).isEmpty():
             return
         # A range per task: a busy day of one attribute spreads over several files, a quiet one has one.
         fresh.repartitionByRange("day", "key", "entity_id", "ts").sortWithinPartitions("day", "key", "entity_id", "ts") \

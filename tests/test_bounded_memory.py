@@ -133,6 +133,19 @@ def test_first_archive_run_stores_readings_once(spark, ts_kv, scratch, monkeypat
     assert not stored and kept.read(ts_kv.schema).count() == 4
 
 
+def test_first_archive_run_finds_repeated_rows_once(spark, ts_kv, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    archive.TelemetryArchive(spark, scratch).add(ts_kv.coalesce(1).mapInArrow(counted, ts_kv.schema))
+    # Once to see if there are rows, once for their hashes, and twice each to find the ranges and to write.
+    assert seen.value <= 6 * ts_kv.count()
+
+
 def test_only_last_loaded_cases_can_have_grown(spark):
     cases = spark.createDataFrame([("d1", "a"), ("d1", "b"), ("d2", "a"), ("d1", None)], "device_id string, case_id string")
     meta = spark.createDataFrame([("d1", "b"), ("d3", "a")], "device_id string, last_case_id string")
