export_reconciliation: parse the track messages once for both case lists

Symptom: The report needs the cases of the whole history and those of the next daily run, and parsed the track messages separately for each.
Evidence: At 0.10 GB the two passes that explode messages took 54 and 28 of the run's seconds of JVM CPU, and each read all 2,225,025 telemetry rows.
Fix: The messages are exploded once, and their packets meet the cases of both loads in one join. A case takes only packets of messages after the mark of its load.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1899 -> 1498 s, shuffle 0.01 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.46 GB, longest task 70 -> 61 s, peak JVM execution memory of a task 109 -> 68 MB; at 6 GB of input CPU 13107 -> 8969 s, shuffle 3.07 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 26.67 -> 14.58 GB, longest task 80 -> 86 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 2550 -> 1867 s, shuffle 0.20 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.46 GB, longest task 68 -> 66 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -65,7 +65,7 @@ def case_buckets(cases: DataFrame, bucket_ms: int, coarse_ms: int, max_buckets:
     short, long = split_by_span(cases, bucket_ms, max_buckets)
 
     def listed(frame: DataFrame, width: int, level: int) -> DataFrame:
-        side = frame.select(F.col("device_id").alias("_case_device"), "case_id", "start_ts", "end_ts")
+        side = frame.withColumnRenamed("device_id", "_case_device")
         return covering_buckets(side, "start_ts", "end_ts", width).withColumn("_level", F.lit(level))
 
     return listed(short, bucket_ms, 0).unionByName(listed(long, coarse_ms, 1))
@@ -105,8 +105,9 @@ def points_in_cases(packets: DataFrame, cases: DataFrame, bucket_ms: int = DEFAU
                     broadcast_rows: int = MAX_BROADCAST_CASE_ROWS) -> DataFrame:
     """Each (case, packet) pair of one device with start_ts <= ts <= end_ts.
 
-    Columns: case_id, start_ts, end_ts, then the packet's columns. A packet in
-    two overlapping cases appears twice; repeated packets stay repeated.
+    Columns: those of the case (case_id, start_ts, end_ts and any others), then
+    the packet's. A packet in two overlapping cases appears twice; repeated
+    packets stay repeated.
 
     The bucketed case rows are counted first (one small action). Within
     ``broadcast_rows`` they are broadcast and met by one pass over the
@@ -116,7 +117,9 @@ def points_in_cases(packets: DataFrame, cases: DataFrame, bucket_ms: int = DEFAU
     """
     side = case_buckets(cases, bucket_ms, coarse_ms, max_buckets)
     rows = _level_rows(side)
-    out = [F.col("case_id"), F.col("start_ts"), F.col("end_ts"), *[F.col(f"_p.{n}") for n in packets.columns]]
+    of_case = ["case_id", "start_ts", "end_ts"]
+    of_case += [n for n in cases.columns if n not in ("device_id", *of_case)]
+    out = [*map(F.col, of_case), *[F.col(f"_p.{n}") for n in packets.columns]]
     if sum(rows.values()) <= broadcast_rows:
         p = _keyed_packets(packets, bucket_ms, coarse_ms).alias("_p")
         c = F.broadcast(side)
@@ -201,9 +204,9 @@ def case_gap_report(packets: DataFrame, cases: DataFrame, bucket_ms: int = DEFAU
     )
 
 
-def device_case_summary(points: DataFrame) -> DataFrame:
-    """Per (device_id, case_id) of the joined packets: least and greatest packet ts."""
-    return points.groupBy("device_id", "case_id").agg(
+def device_case_summary(points: DataFrame, *by: str) -> DataFrame:
+    """Per (device_id, case_id), and ``by`` if given, of the joined packets: least and greatest packet ts."""
+    return points.groupBy("device_id", "case_id", *by).agg(
         F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts")
     )
 

@@ -23,22 +23,23 @@ from casetrail.functions.tracks import (
 PACKET_COLUMNS = ("device_id", *TRACK_ATTRIBUTES, "ts", "val")
 
 
-def explode_tracks(raw_tracks: DataFrame) -> DataFrame:
+def explode_tracks(raw_tracks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per data packet of every track of every message that is a JSON array.
 
     Columns: device_id, type, name, format, unit, srate (text), ts (ms, floored
     from packet seconds) and val (ARRAY<DOUBLE>). Packets without a numeric ts
-    are left out; tracks with empty, null or absent data give no rows.
+    are left out; tracks with empty, null or absent data give no rows. ``keep``
+    names further columns of the messages that each packet carries.
     """
     # The array check sits inside the generator rather than in a filter, so it
     # runs after any repartition of the input instead of being pushed below it.
     text = F.col("track_data")
-    tracks = raw_tracks.select("device_id", F.explode(F.when(looks_like_array(text), parse_message(text))).alias("t"))
+    tracks = raw_tracks.select("device_id", *keep, F.explode(F.when(looks_like_array(text), parse_message(text))).alias("t"))
     packets = tracks.select(
-        "device_id", *[F.col(f"t.{a}").alias(a) for a in TRACK_ATTRIBUTES], F.explode(F.col("t.data")).alias("p"),
+        "device_id", *keep, *[F.col(f"t.{a}").alias(a) for a in TRACK_ATTRIBUTES], F.explode(F.col("t.data")).alias("p"),
     )
     return packets.select(
-        "device_id", *TRACK_ATTRIBUTES,
+        "device_id", *keep, *TRACK_ATTRIBUTES,
         packet_ts_ms(F.col("p.ts")).alias("ts"),
         parse_samples(F.col("p.val")).alias("val"),
     ).where(F.col("ts").isNotNull())

@@ -482,6 +482,26 @@ def single_case_export(spark: SparkSession, root: str, device_id: str | None = N
     return records
 
 
+def history_and_due(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Summaries of all cases ever recorded, and of those that the next daily run loads.
+
+    Both loads have their own mark and case intervals. The messages are parsed
+    once, from the earlier mark on, and their packets meet the cases of both
+    loads together; a case takes only packets of messages after its load's mark.
+    """
+    loads = {"history": history_plan(spark, root).materialize_cases(), "due": joined_plan(spark, root)}
+    marks = {name: incremental.incremental_mark(p.tables.etl_meta, p.default_mark).first().mark
+             for name, p in loads.items()}
+    listed = [p.cases.withColumns({"load": F.lit(name), "mark": F.lit(marks[name])}) for name, p in loads.items()]
+    both = history_plan(spark, root, default_mark=min(marks.values()))
+    both.cases = listed[0].unionByName(listed[1])
+    both.packets = tracks.explode_tracks(both.raw_tracks.withColumn("message_ts", F.col("ts")), keep=("message_ts",))
+    both.summary = intervals.device_case_summary(both.points.where(F.col("message_ts") > F.col("mark")), "load")
+    both.materialize()
+    history, due = (both.summary.where(F.col("load") == F.lit(name)).drop("load") for name in loads)
+    return history, due
+
+
 def export_reconciliation(spark: SparkSession, root: str, ledger_csv: str | None = None,
                           ds: str = RUN_DATE) -> DataFrame:
     """Match the whole case history with the old ledger, and write a ledger by device and case from it.
@@ -490,10 +510,10 @@ def export_reconciliation(spark: SparkSession, root: str, ledger_csv: str | None
     the header ``datetimestring``. The new ledger holds the exported cases; the
     daily job reads such rows as its own.
     """
-    history = history_plan(spark, root).materialize_cases().materialize()
-    due = joined_plan(spark, root).summary
-    uploaded = read_ledger_csv(spark, ledger_csv) if ledger_csv else history.tables.uploaded
-    found = cut_lineage(export.reconcile_ledger(history.summary, due, history.tables.device, uploaded))
+    t = tables(spark, root)
+    history, due = history_and_due(spark, root)
+    uploaded = read_ledger_csv(spark, ledger_csv) if ledger_csv else t.uploaded
+    found = cut_lineage(export.reconcile_ledger(history, due, t.device, uploaded))
     exported = found.where("status = 'exported'") \
         .select("device_id", "case_id", F.col("start_stamp").alias("datetimestring"))
     DatedStore(spark, job_root(spark, root, "reconciliation")).write("ledger", exported, ds)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import defaultdict
 
 import pytest
 
-from casetrail.operators import coverage, export, vitals
+from casetrail import DEFAULT_MARK
+from casetrail.operators import coverage, export, tracks, vitals
 from casetrail.operators.asof import asof_join
+from casetrail.plans import catalog
+from casetrail.sources.tables import ETL_META_SCHEMA
 
 HOUR = 3_600_000
 PACKETS = "device_id string, case_id string, start_ts bigint, end_ts bigint, type string, format string, srate string, " \
@@ -123,3 +127,34 @@ def test_reconciliation_names_what_became_of_each_case(spark):
         ("a", None, "19700101_000001", "due"), ("a", "3", "19700101_000002", "missed"),
         ("gone", "4", "19700101_000003", "unknown_device"),
         (None, None, "elsewhere", "no_case"), (None, None, "", "no_case")]))
+
+
+@pytest.mark.parametrize("state_mark", [100, DEFAULT_MARK + 40_000])
+def test_history_and_due_cases_come_from_one_explode(spark, scratch, monkeypatch, state_mark):
+    """Made-up messages on both sides of both marks; their packets can be older or newer than the message."""
+    rng = random.Random(4)
+    times = [50, 20_000, *range(DEFAULT_MARK, DEFAULT_MARK + 90_000, 5_000)]
+    rows = []
+    for device in ("a", "b", None):
+        for ts in times:
+            sent = [{"ts": (ts + rng.choice([0, -30_000, 10_000])) / 1000, "val": [1]} for _ in range(3)]
+            text = rng.choice([json.dumps([{"type": "HR", "data": sent}])] * 5 + [None, "[]", "odd"])
+            rows += [(device, 1, ts, None, None, None, None, text)] * rng.choice([1, 2])
+            rows.append((device, 2, ts, None, rng.choice([None, "x", "y", ""]), None, None, None))
+    frames = {
+        "ts_kv": spark.createDataFrame(rows, "entity_id string, key int, ts bigint, bool_v boolean, str_v string, "
+                                             "long_v bigint, dbl_v double, json_v string"),
+        "ts_kv_dictionary": spark.createDataFrame([("tracks", 1), ("caseid", 2)], "key string, key_id int"),
+        "device": spark.createDataFrame([("a", "one")], "id string, name string"),
+        "etl_meta": spark.createDataFrame([("a", state_mark, "x", "one", state_mark)], ETL_META_SCHEMA),
+        "uploaded": spark.createDataFrame([], "datetimestring string"),
+    }
+    for name, frame in frames.items():
+        frame.write.parquet(f"{scratch}/{name}.parquet")
+    expected = [sorted(map(str, p(spark, scratch).summary.collect())) for p in (catalog.history_plan, catalog.plan)]
+    assert expected[0] != expected[1] and all(expected)
+    explode, calls = tracks.explode_tracks, []
+    monkeypatch.setattr(tracks, "explode_tracks", lambda *a, **k: calls.append(1) or explode(*a, **k))
+    found = catalog.export_reconciliation(spark, scratch).collect()
+    assert len(calls) == 1 and len(found) == len(expected[0])
+    assert [sorted(map(str, frame.collect())) for frame in catalog.history_and_due(spark, scratch)] == expected
